@@ -1,0 +1,15 @@
+, company_year AS (
+    SELECT pc.company_id, p.year, count(DISTINCT p.patent_id) AS n
+    FROM patents p JOIN patent_company pc ON pc.patent_id = p.patent_id
+    WHERE p.year IS NOT NULL
+    GROUP BY pc.company_id, p.year
+),
+stats AS (
+    SELECT company_id, count(*) AS years_active, CAST(sum(n) AS BIGINT) AS total_patents
+    FROM company_year GROUP BY company_id
+)
+SELECT s.company_id, c.name AS company, s.years_active, s.total_patents,
+    ((200 * s.total_patents + s.years_active) // (2 * s.years_active)) / 100.0 AS avg_patents_per_year
+FROM stats s JOIN companies c ON c.company_id = s.company_id
+ORDER BY avg_patents_per_year DESC, total_patents DESC, company_id
+LIMIT 10

@@ -1,0 +1,4 @@
+SELECT s.section_code, s.description, count(DISTINCT pc.patent_id) AS patent_count
+FROM patent_cpc pc JOIN cpc_sections s ON s.section_code = pc.section_code
+GROUP BY s.section_code, s.description
+ORDER BY patent_count DESC, section_code

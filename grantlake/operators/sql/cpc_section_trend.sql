@@ -1,0 +1,7 @@
+SELECT p.year, s.section_code, s.description, count(DISTINCT p.patent_id) AS patent_count
+FROM patents p
+JOIN patent_cpc pc ON pc.patent_id = p.patent_id
+JOIN cpc_sections s ON s.section_code = pc.section_code
+WHERE p.year IS NOT NULL
+GROUP BY p.year, s.section_code, s.description
+ORDER BY p.year, patent_count DESC, section_code

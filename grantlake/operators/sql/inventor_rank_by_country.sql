@@ -1,0 +1,16 @@
+, counts AS (
+    SELECT i.inventor_id, i.name AS inventor, i.country, count(DISTINCT pi.patent_id) AS patent_count
+    FROM patent_inventor pi JOIN inventors i ON i.inventor_id = pi.inventor_id
+    WHERE i.country IS NOT NULL AND i.country <> ''
+    GROUP BY i.inventor_id, i.name, i.country
+),
+ranked AS (
+    SELECT inventor_id, country, inventor, patent_count,
+        rank() OVER (PARTITION BY country ORDER BY patent_count DESC) AS country_rank,
+        dense_rank() OVER (PARTITION BY country ORDER BY patent_count DESC) AS country_dense_rank,
+        row_number() OVER (ORDER BY patent_count DESC, country, inventor_id) AS global_row
+    FROM counts
+)
+SELECT country, inventor, patent_count, country_rank, country_dense_rank, global_row
+FROM ranked ORDER BY country, country_rank, inventor_id
+LIMIT 50

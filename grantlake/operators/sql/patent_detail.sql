@@ -1,0 +1,8 @@
+SELECT p.patent_id, p.title, p.year, i.name AS inventor, i.country, c.name AS company
+FROM patents p
+LEFT JOIN patent_inventor pi ON pi.patent_id = p.patent_id
+LEFT JOIN inventors i ON i.inventor_id = pi.inventor_id
+LEFT JOIN patent_company pc ON pc.patent_id = p.patent_id
+LEFT JOIN companies c ON c.company_id = pc.company_id
+ORDER BY p.year DESC NULLS LAST, p.patent_id NULLS FIRST, pi.inventor_id NULLS FIRST, pc.company_id NULLS FIRST
+LIMIT 50

@@ -1,0 +1,5 @@
+SELECT c.company_id, c.name AS company, count(DISTINCT pc.patent_id) AS patent_count
+FROM patent_company pc JOIN companies c ON c.company_id = pc.company_id
+GROUP BY c.company_id, c.name
+ORDER BY patent_count DESC, company, company_id
+LIMIT 10

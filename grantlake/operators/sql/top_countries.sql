@@ -1,0 +1,6 @@
+SELECT i.country, count(DISTINCT pi.patent_id) AS patent_count
+FROM patent_inventor pi JOIN inventors i ON i.inventor_id = pi.inventor_id
+WHERE i.country IS NOT NULL AND i.country <> ''
+GROUP BY i.country
+ORDER BY patent_count DESC, country
+LIMIT 15

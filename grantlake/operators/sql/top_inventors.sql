@@ -1,0 +1,5 @@
+SELECT i.inventor_id, i.name AS inventor, i.country, count(DISTINCT pi.patent_id) AS patent_count
+FROM patent_inventor pi JOIN inventors i ON i.inventor_id = pi.inventor_id
+GROUP BY i.inventor_id, i.name, i.country
+ORDER BY patent_count DESC, inventor, inventor_id
+LIMIT 10
