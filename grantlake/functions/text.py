@@ -22,10 +22,12 @@ WHITESPACE = (
 GRANT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 # An indexable term: a lower-case ASCII letter that starts a word, followed by
-# at least two letters, digits or hyphens, ending on a word boundary.  ``(?U)``
-# makes the boundary Unicode-aware (letters, digits and underscore are word
-# characters), as the text is multilingual.
-TERM_PATTERN = r"(?U)\b[a-z][a-z0-9\-]{2,}\b"
+# at least two letters, digits or hyphens, ending on a word boundary.  Word
+# characters are Unicode letters, digits and underscore; the text is first
+# folded so that ASCII word boundaries give exactly those (see term_text).
+TERM_PATTERN = r"\b[a-z][a-z0-9\-]{2,}\b"
+NON_WORD_NON_ASCII = r"[^\x00-\x7F\p{L}\p{N}]"
+NON_ASCII = r"[^\x00-\x7F]"
 
 # Runs of letters and runs of non-letters, used for title-casing.
 LETTER_RUNS = r"(\p{L}+|\P{L}+)"
@@ -81,3 +83,21 @@ def patent_label(patent_id: str | Column, title: str | Column, width: int = 68)
     t = strip_ws(F.replace(F.coalesce(col_(title), F.lit("")), F.lit("\n"), F.lit(" ")))
     cut = F.when(F.length(t) > width, F.concat(F.substring(t, 1, width), F.lit("…"))).otherwise(t)
     return F.concat(col_(patent_id), F.lit("  |  "), cut)
+
+
+def term_text(c: str | Column) -> Column:
+    """Lower-case text folded for ASCII word boundaries.
+
+    Non-ASCII characters that are not letters or digits become spaces and
+    the remaining non-ASCII letters and digits become ``_``: both keep the
+    word/non-word class they have in Unicode, and neither can be part of a
+    term, so :data:`TERM_PATTERN` then finds exactly the Unicode-aware terms.
+    """
+    t = F.lower(col_(c))
+    t = F.regexp_replace(t, NON_WORD_NON_ASCII, " ")
+    return F.regexp_replace(t, NON_ASCII, "_")
+
+
+def extract_terms(c: str | Column) -> Column:
+    """Array of the indexable terms of a text, in order, repeats kept."""
+    return F.regexp_extract_all(term_text(c), F.lit(TERM_PATTERN), 0)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
+from grantlake.operators import text as X
+from grantlake.operators import views as V
 from grantlake.plans.warehouse import candidate_tables, warehouse_from_raw
 from grantlake.sources.raw import read_raw_tables
 from grantlake.warehouse import Warehouse
@@ -153,3 +155,112 @@ def clean_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
 def clean_cpc(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Classification sections of kept patents, one row per subclass."""
     return candidate_tables(spark, _raw(spark, raw_dir)).patent_cpc
+
+
+# ---- derived views ----------------------------------------------------------
+
+
+def country_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top fifteen countries with their share of that list's patents."""
+    return V.country_share(_wh(spark, raw_dir))
+
+
+def cpc_section_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each section's fraction of all section counts."""
+    return V.cpc_section_share(_wh(spark, raw_dir))
+
+
+def warehouse_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Table sizes and the span of grant years."""
+    return V.warehouse_totals(_wh(spark, raw_dir))
+
+
+def filter_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Years and countries offered as filters."""
+    return V.filter_domains(_wh(spark, raw_dir))
+
+
+def country_iso3(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Inventor countries with patent counts and ISO alpha-3 codes, for maps."""
+    return V.country_iso3(_wh(spark, raw_dir))
+
+
+def recent_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 500 most recently granted patents by year."""
+    return V.recent_patents(_wh(spark, raw_dir))
+
+
+def trend_in_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly counts for 2021-2023."""
+    return V.trend_in_range(_wh(spark, raw_dir))
+
+
+def ranking_for_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The US part of the per-country inventor ranking."""
+    return V.ranking_for_country(_wh(spark, raw_dir))
+
+
+def leaderboard_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First five inventors of the leaderboard."""
+    return V.leaderboard_top_n(_wh(spark, raw_dir))
+
+
+def approx_country_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct patents per inventor country."""
+    return V.approx_country_patent_counts(_wh(spark, raw_dir))
+
+
+def approx_company_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct patents per company."""
+    return V.approx_company_patent_counts(_wh(spark, raw_dir))
+
+
+# ---- text analytics ----------------------------------------------------------
+
+def _patents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.clean_patents(_raw(spark, raw_dir)["grants"])
+
+
+def text_corpus(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every patent with usable text, with its combined text."""
+    return X.text_corpus(_patents(spark, raw_dir))
+
+
+def tokenize_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Indexable term counts per patent text."""
+    return X.tokenize_terms(X.text_corpus(_patents(spark, raw_dir)))
+
+
+def term_vocabulary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 120-term vocabulary with document frequencies and idf."""
+    corpus = X.text_corpus(_patents(spark, raw_dir))
+    return X.term_vocabulary(X.tokenize_terms(corpus), X.corpus_size(corpus))
+
+
+def _weights(spark: SparkSession, raw_dir: str):
+    corpus = X.text_corpus(_patents(spark, raw_dir))
+    n = X.corpus_size(corpus)
+    tokens = X.tokenize_terms(corpus)
+    return corpus, n, X.tfidf_weights(tokens, X.term_vocabulary(tokens, n), n)
+
+
+def tfidf_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """TF-IDF weight of every vocabulary term in every patent text."""
+    return _weights(spark, raw_dir)[2]
+
+
+def corpus_top_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Twenty terms with the highest mean weight over the corpus."""
+    _, n, w = _weights(spark, raw_dir)
+    return X.corpus_top_terms(w, n)
+
+
+def document_top_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each patent's twenty strongest terms, with a readable label."""
+    corpus, _, w = _weights(spark, raw_dir)
+    return X.document_top_terms(w, corpus)
+
+
+def tfidf_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top terms of the first 150 usable patents by id."""
+    return X.tfidf_explorer(_patents(spark, raw_dir))

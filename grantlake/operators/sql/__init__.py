@@ -2,7 +2,8 @@
 
 ``warehouse.sql`` derives the cleaned warehouse tables from the raw
 extracts as common table expressions; every other file is the query body
-that follows it.  Tests run these over the same raw tables and compare.
+that follows it.  Text queries name the stop-word list with a
+``/*STOP_WORDS*/`` marker, filled in with the list the operators use.  Tests run these over the same raw tables and compare.
 """
 
 from __future__ import annotations
@@ -20,4 +21,9 @@ def load(name: str) -> str:
     """Full statement for ``name``: the warehouse prefix, then the query."""
     body = (_HERE / f"{name}.sql").read_text()
     prefix = (_HERE / "warehouse.sql").read_text()
+    if "/*STOP_WORDS*/" in body:
+        from grantlake.operators.text import default_stop_words
+
+        words = ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words())
+        body = body.replace("/*STOP_WORDS*/", words)
     return prefix + "\n" + body
