@@ -7,14 +7,27 @@ DataFrame; jobs that write say so in their docstring.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grantlake.operators import checks as K
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.operators import text as X
 from grantlake.operators import views as V
+from grantlake.plans import reports as R
+from grantlake.plans import warehouse as W
 from grantlake.plans.warehouse import candidate_tables, warehouse_from_raw
-from grantlake.sources.raw import read_raw_tables
+from grantlake.schemas import CLEAN_TABLES
+from grantlake.session import warehouse_root
+from grantlake.sources import sinks as S
+from grantlake.sources.columns import resolved_columns
+from grantlake.sources.raw import raw_file_summary, read_raw_tables
+from grantlake.sources.sinks import export_csv_reports as export_reports_to
+from grantlake.sources.sinks import write_clean_tables as write_clean_tables_to
+from grantlake.sources.store import WarehouseStore, new_build_id
 from grantlake.warehouse import Warehouse
 
 
@@ -264,3 +277,109 @@ def document_top_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
 def tfidf_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top terms of the first 150 usable patents by id."""
     return X.tfidf_explorer(_patents(spark, raw_dir))
+
+
+# ---- checks, storage and reports ---------------------------------------------
+
+def _candidates(spark: SparkSession, raw_dir: str) -> Warehouse:
+    return candidate_tables(spark, _raw(spark, raw_dir))
+
+
+def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated primary keys in the cleaned (candidate) tables."""
+    return K.check_primary_keys(_candidates(spark, raw_dir))
+
+
+def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing required values in the cleaned (candidate) tables."""
+    return K.check_not_null(_candidates(spark, raw_dir))
+
+
+def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Link values of the cleaned (candidate) tables with no parent row."""
+    return K.check_foreign_keys(_candidates(spark, raw_dir))
+
+
+def read_raw_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row and column counts of the raw tables as read."""
+    return raw_file_summary(_raw(spark, raw_dir))
+
+
+def resolve_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which raw column plays each role the cleaning needs."""
+    return resolved_columns(spark, _raw(spark, raw_dir))
+
+
+def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean, validate and publish the warehouse (writes a new build).
+
+    Tables go under ``spark.sql.warehouse.dir``; returns their row counts.
+    """
+    return W.write_warehouse(spark, _raw(spark, raw_dir), warehouse_root(spark, raw_dir))
+
+
+def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the warehouse from the current raw tables; safe to stop and rerun.
+
+    Each run publishes a complete build at once; an interrupted run is
+    never visible.  Returns the row counts as stored after the run.
+    """
+    root = warehouse_root(spark, raw_dir)
+    W.write_warehouse(spark, _raw(spark, raw_dir), root)
+    return WarehouseStore(spark, root).counts()
+
+
+def _run_dir(spark: SparkSession, raw_dir: str, kind: str) -> str:
+    return posixpath.join(warehouse_root(spark, raw_dir), kind, new_build_id())
+
+
+def write_clean_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the six cleaned tables as delimited text for a later load."""
+    w = _wh(spark, raw_dir)
+    tables = {name: df for name, df in w.tables().items() if name in CLEAN_TABLES}
+    return write_clean_tables_to(tables, _run_dir(spark, raw_dir, "clean"))
+
+
+def load_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the cleaned tables as text, then load, validate and publish them."""
+    w = _wh(spark, raw_dir)
+    clean_dir = _run_dir(spark, raw_dir, "clean")
+    write_clean_tables_to({n: df for n, df in w.tables().items() if n in CLEAN_TABLES}, clean_dir)
+    return W.load_warehouse(spark, clean_dir, warehouse_root(spark, raw_dir))
+
+
+def export_csv_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the six report files; returns their data row counts."""
+    results = R.named_results(_wh(spark, raw_dir))
+    return export_reports_to(results, _run_dir(spark, raw_dir, "reports"))
+
+
+def json_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The one-row summary document (also written as JSON)."""
+    w = _wh(spark, raw_dir)
+    report = S.json_report(
+        spark,
+        w.patents.agg(F.count(F.lit(1)).alias("n")),
+        Q.top_inventors(w), Q.top_companies(w), V.country_share(w), Q.patents_per_year(w),
+    )
+    S.write_json_report(report, posixpath.join(_run_dir(spark, raw_dir, "reports"), "report.json"))
+    return report
+
+
+def run_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the nine named queries once; write report files and the summary."""
+    return R.run_reports(spark, _wh(spark, raw_dir), _run_dir(spark, raw_dir, "reports"))
+
+
+def full_batch_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw tables to a published warehouse, then every report, in one run.
+
+    Stops at the first failing step.  Returns (step, name, row_count).
+    """
+    root = warehouse_root(spark, raw_dir)
+    loaded = W.write_warehouse(spark, _raw(spark, raw_dir), root)
+    stored = W.stored_warehouse(spark, root)
+    reported = R.run_reports(spark, stored, _run_dir(spark, raw_dir, "reports"))
+    return loaded.select(F.lit("load").alias("step"), F.col("table_name").alias("name"), "row_count").unionByName(
+        reported.select(F.lit("report").alias("step"), F.col("query_name").alias("name"), "row_count")
+    )

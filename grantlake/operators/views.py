@@ -22,8 +22,12 @@ def country_share(w: Warehouse, limit: int = 15) -> DataFrame:
     share = count / sum of the returned rows' counts, to 4 decimals with
     exact halves to the even digit; 0.0 when the sum is 0.
     """
-    top = Q.top_countries(w, limit)
-    total = F.sum("patent_count").over(Window.partitionBy())  # at most `limit` rows
+    return country_share_of(Q.top_countries(w, limit))
+
+
+def country_share_of(top: DataFrame) -> DataFrame:
+    """Shares within an already limited (country, patent_count) list."""
+    total = F.sum("patent_count").over(Window.partitionBy())  # a bounded top list
     share = F.when(total == 0, F.lit(0.0)).otherwise(F.bround(F.col("patent_count") / total, 4))
     return top.select("country", "patent_count", share.cast("double").alias("share")).orderBy(
         F.desc("patent_count"), "country"

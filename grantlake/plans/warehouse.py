@@ -80,3 +80,133 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------------------
+# Writing the warehouse
+# --------------------------------------------------------------------------
+
+def _publish(
+    spark: SparkSession, store, build_id: str, w: Warehouse, notes: dict[str, str] | None = None
+) -> DataFrame:
+    """Validate an uncommitted build's tables, then commit them together.
+
+    On any violation the build's folder is removed and nothing becomes
+    visible.  Returns (table_name, row_count) of the committed build.
+    """
+    from grantlake.operators.checks import IntegrityError, validate
+
+    try:
+        validate(w)
+    except IntegrityError:
+        store.discard(build_id)
+        raise
+    counts = {name: df.count() for name, df in w.tables().items()}  # Parquet footers: cheap
+    store.commit(build_id, counts, notes)
+    w.register()
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def write_warehouse(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str,
+    lo: int = C.YEAR_LO, hi: int = C.YEAR_HI, notes: dict[str, str] | None = None,
+) -> DataFrame:
+    """Clean the raw tables, validate and publish a complete warehouse build.
+
+    Tables are written in dependency order and each is read back before
+    its dependants are computed, so every step starts from stored Parquet
+    rather than from a growing lineage (and a lost executor only redoes
+    the current step).  Nothing is visible until the commit.
+    """
+    from grantlake.sources.store import WarehouseStore, new_build_id
+
+    _need(raw)
+    store = WarehouseStore(spark, root)
+    build = new_build_id()
+    try:
+        patents = store.write_table(build, "patents", C.clean_patents(raw["grants"], lo, hi), partition_by="year")
+        links = store.write_table(build, "stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
+        locations = C.clean_locations(raw["locations"])
+        inventors = store.write_table(build, "inventors", C.clean_inventors(raw["inventor_names"], links, locations))
+        cmp_links = store.write_table(build, "stage_company_links", C.company_links(raw["assignee_mentions"], patents))
+        companies = store.write_table(build, "companies", C.clean_companies(raw["assignee_names"], cmp_links))
+        final = consistent(Warehouse(
+            patents=patents,
+            inventors=inventors,
+            companies=companies,
+            patent_inventor=links.select("patent_id", "inventor_id"),
+            patent_company=cmp_links,
+            cpc_sections=C.cpc_sections(spark),
+            patent_cpc=C.clean_cpc(raw.get("cpc_current"), patents, spark),
+        ))
+        stored = Warehouse(
+            patents=patents,
+            inventors=inventors,
+            companies=companies,
+            patent_inventor=store.write_table(build, "patent_inventor", final.patent_inventor),
+            patent_company=store.write_table(build, "patent_company", final.patent_company),
+            cpc_sections=store.write_table(build, "cpc_sections", final.cpc_sections.coalesce(1)),
+            patent_cpc=store.write_table(build, "patent_cpc", final.patent_cpc),
+        )
+    except BaseException:
+        store.discard(build)
+        raise
+    return _publish(spark, store, build, stored, notes)
+
+
+def stored_warehouse(spark: SparkSession, root: str, build_id: str | None = None) -> Warehouse:
+    """The newest committed warehouse under ``root`` (or a given build)."""
+    from grantlake.schemas import WAREHOUSE_SCHEMAS
+    from grantlake.sources.store import WarehouseStore
+
+    store = WarehouseStore(spark, root)
+    build_id = build_id or store.current_build()
+    if build_id is None:
+        raise FileNotFoundError(f"no committed warehouse under {root}")
+    return Warehouse(**{
+        t: store.read_table(t, build_id, schema=WAREHOUSE_SCHEMAS[t]) for t in WAREHOUSE_SCHEMAS
+    })
+
+
+def load_warehouse(spark: SparkSession, clean_dir: str, root: str) -> DataFrame:
+    """Load clean delimited tables (as written by ``write_clean_tables``).
+
+    Each table is read with its declared schema; a missing one becomes an
+    empty table of that schema, with a warning unless it is the
+    classification table.  The tables are validated and published as one
+    build; (table_name, row_count) is returned.
+    """
+    import posixpath
+    import warnings
+
+    from grantlake.schemas import CLEAN_TABLES, WAREHOUSE_SCHEMAS
+    from grantlake.sources.paths import path_exists
+    from grantlake.sources.sinks import read_clean_table
+    from grantlake.sources.store import WarehouseStore, new_build_id
+
+    tables: dict[str, DataFrame] = {}
+    for name in CLEAN_TABLES:
+        path = posixpath.join(clean_dir, name)
+        if path_exists(path):
+            tables[name] = read_clean_table(spark, path, WAREHOUSE_SCHEMAS[name])
+        else:
+            if name != "patent_cpc":
+                warnings.warn(f"clean table {name} is missing; loading it empty")
+            tables[name] = spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+    # NULL and '' read back alike from delimited text; these columns hold ''.
+    tables["inventors"] = tables["inventors"].withColumn("country", F.coalesce("country", F.lit("")))
+    tables["patents"] = tables["patents"].withColumns(
+        {c: F.coalesce(c, F.lit("")) for c in ("title", "abstract")}
+    )
+    tables["cpc_sections"] = C.cpc_sections(spark)
+    store = WarehouseStore(spark, root)
+    build = new_build_id()
+    try:
+        stored = {
+            name: store.write_table(build, name, tables[name], partition_by="year" if name == "patents" else None)
+            for name in WAREHOUSE_SCHEMAS
+        }
+    except BaseException:
+        store.discard(build)
+        raise
+    return _publish(spark, store, build, Warehouse(**stored))

@@ -15,7 +15,6 @@ trimming, no type inference, '' distinct from NULL, leading zeros kept.
 
 from __future__ import annotations
 
-import os
 import posixpath
 import uuid
 import zipfile
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantlake.schemas import RAW_SCHEMAS, RAW_TABLES
+from grantlake.sources.paths import path_exists, qualified
 
 
 class NoTsvMemberError(FileNotFoundError):
@@ -52,7 +52,7 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, names=RAW_TABLES) -> dict
     out: dict[str, DataFrame] = {}
     for name in names:
         path = posixpath.join(raw_dir, f"{name}.parquet")
-        if _exists(spark, path):
+        if path_exists(path):
             out[name] = read_raw_table(spark, raw_dir, name)
     return out
 
@@ -117,10 +117,6 @@ def _stage_members(staging_dir: str):
     return run
 
 
-def _qualified(path: str) -> str:
-    return path if "://" in path else "file://" + os.path.abspath(path)
-
-
 def stage_zipped_tsv(
     spark: SparkSession, archives: dict[str, str], staging_dir: str
 ) -> dict[str, str]:
@@ -129,8 +125,8 @@ def stage_zipped_tsv(
     One executor task per archive does the copy (zip members are not
     splittable); returns the staged TSV folder of each table.
     """
-    staging_dir = _qualified(staging_dir)
-    rows = [(name, _qualified(path)) for name, path in archives.items()]
+    staging_dir = qualified(staging_dir)
+    rows = [(name, qualified(path)) for name, path in archives.items()]
     paths = spark.createDataFrame(rows, "table_name string, path string")
     paths = paths.repartition(max(1, len(rows)), "table_name")
     staged = paths.mapInPandas(
@@ -172,13 +168,3 @@ def ingest_zipped_tsv(
         df = scan_tsv(spark, folder, keep_long_rows=(name == "grants"))
         df.write.mode("overwrite").parquet(posixpath.join(raw_dir, f"{name}.parquet"))
     return read_raw_tables(spark, raw_dir, names=tuple(staged))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    try:
-        fs, p = pafs.FileSystem.from_uri(_qualified(path))
-        return fs.get_file_info(p).type != pafs.FileType.NotFound
-    except Exception:
-        return True
