@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators import checks as K
+from grantlake.operators import generate as G
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.operators import text as X
 from grantlake.operators import views as V
+from grantlake.operators.sampling import stratified_sample
 from grantlake.plans import reports as R
 from grantlake.plans import warehouse as W
 from grantlake.plans.warehouse import candidate_tables, warehouse_from_raw
@@ -383,3 +385,43 @@ def full_batch_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     return loaded.select(F.lit("load").alias("step"), F.col("table_name").alias("name"), "row_count").unionByName(
         reported.select(F.lit("report").alias("step"), F.col("query_name").alias("name"), "row_count")
     )
+
+
+# ---- sampling and generated data ---------------------------------------------
+
+def stratified_sample_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean patents capped at 100,000 by an equal random quota per year."""
+    return stratified_sample(_patents(spark, raw_dir), "year", "patent_id", cap=100_000, seed=42)
+
+
+def generate_inventors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """5,000 stand-in inventors with countries following the location rows."""
+    return G.generate_inventors(spark, _raw(spark, raw_dir)["locations"], n=5000, seed=42)
+
+
+def generate_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """800 stand-in companies with unique names."""
+    return G.generate_companies(spark, n=800, seed=43)
+
+
+def _sampled_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stratified_sample(_patents(spark, raw_dir), "year", "patent_id", cap=100_000, seed=42)
+
+
+def generate_inventor_links(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Skewed links from every sampled patent to 1-3 stand-in inventors."""
+    inventors = G.generate_inventors(spark, _raw(spark, raw_dir)["locations"], n=5000, seed=42)
+    return G.generate_inventor_links(_sampled_patents(spark, raw_dir), inventors)
+
+
+def generate_company_links(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Skewed links from sampled patents to 0-2 stand-in companies."""
+    companies = G.generate_companies(spark, n=800, seed=43)
+    return G.generate_company_links(_sampled_patents(spark, raw_dir), companies)
+
+
+def build_synthetic_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the default warehouse: sampled real patents and classes,
+    stand-in inventors, companies and links.  Returns row counts."""
+    root = posixpath.join(warehouse_root(spark, raw_dir), "synthetic")
+    return W.write_synthetic_warehouse(spark, _raw(spark, raw_dir), root)

@@ -210,3 +210,44 @@ def load_warehouse(spark: SparkSession, clean_dir: str, root: str) -> DataFrame:
         store.discard(build)
         raise
     return _publish(spark, store, build, Warehouse(**stored))
+
+
+def write_synthetic_warehouse(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str,
+    cap: int | None = 100_000, n_inventors: int = 5000, n_companies: int = 800, seed: int = 42,
+    lo: int = C.YEAR_LO, hi: int = C.YEAR_HI,
+) -> DataFrame:
+    """Publish the default warehouse: real (sampled) patents and classes,
+    generated inventors, companies and links.  Returns row counts."""
+    from grantlake.operators import generate as G
+    from grantlake.operators.sampling import stratified_sample
+    from grantlake.sources.store import WarehouseStore, new_build_id
+
+    store = WarehouseStore(spark, root)
+    build = new_build_id()
+    try:
+        patents = C.clean_patents(raw["grants"], lo, hi)
+        if cap is not None:
+            patents = stratified_sample(patents, "year", "patent_id", cap=cap, seed=seed)
+        patents = store.write_table(build, "patents", patents, partition_by="year")
+        inventors = store.write_table(
+            build, "inventors", G.generate_inventors(spark, raw["locations"], n=n_inventors, seed=seed)
+        )
+        companies = store.write_table(build, "companies", G.generate_companies(spark, n=n_companies, seed=seed + 1))
+        stored = Warehouse(
+            patents=patents,
+            inventors=inventors,
+            companies=companies,
+            patent_inventor=store.write_table(
+                build, "patent_inventor", G.generate_inventor_links(patents, inventors, seed=seed + 2)
+            ),
+            patent_company=store.write_table(
+                build, "patent_company", G.generate_company_links(patents, companies, seed=seed + 2)
+            ),
+            cpc_sections=store.write_table(build, "cpc_sections", C.cpc_sections(spark).coalesce(1)),
+            patent_cpc=store.write_table(build, "patent_cpc", C.clean_cpc(raw.get("cpc_current"), patents, spark)),
+        )
+    except BaseException:
+        store.discard(build)
+        raise
+    return _publish(spark, store, build, stored)
