@@ -75,6 +75,7 @@ class WarehouseStore:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commits_path)
 
     def notes(self) -> DataFrame:
+        """(build_id, table_name=key, note=value) records of committed builds."""
         return self.commits().filter(F.col("kind") == "note")
 
     # ---- tables ---------------------------------------------------------------
