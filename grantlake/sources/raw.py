@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,10 +28,6 @@ from grantlake.schemas import RAW_SCHEMAS, RAW_TABLES
 from grantlake.sources.paths import path_exists, qualified
 
 
-class NoTsvMemberError(FileNotFoundError):
-    """An archive holds no member ending in ``.tsv``."""
-
-
 def as_strings(df: DataFrame) -> DataFrame:
     """Cast every column to string, keeping names and values."""
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
@@ -81,38 +76,40 @@ def raw_file_summary(raw: dict[str, DataFrame]) -> DataFrame:
 # Zipped TSV deliveries
 # --------------------------------------------------------------------------
 
-def _first_tsv_member(zf: zipfile.ZipFile) -> zipfile.ZipInfo:
-    for info in zf.infolist():
-        if not info.is_dir() and info.filename.lower().endswith(".tsv"):
-            return info
-    raise NoTsvMemberError(f"no .tsv member in {zf.filename}")
-
-
 def _stage_members(staging_dir: str):
-    """Build the task function that streams each archive's TSV member."""
+    """Build the task function that streams each archive's first TSV member.
+
+    The function is self-contained (it refers to no module-level name of
+    this package), so executors can run it without the package installed.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import posixpath as pp
+        import zipfile as zf_mod
+
+        import pandas as pd_mod
         from pyarrow import fs as pafs
 
+        dst_fs, dst_root = pafs.FileSystem.from_uri(staging_dir)
         for pdf in batches:
             staged = []
-            for src in pdf["path"]:
+            for table, src in zip(pdf["table_name"], pdf["path"]):
                 src_fs, src_path = pafs.FileSystem.from_uri(src)
-                dst_fs, dst_root = pafs.FileSystem.from_uri(staging_dir)
-                table = pdf.loc[pdf["path"] == src, "table_name"].iloc[0]
-                dst_dir = posixpath.join(dst_root, table)
+                dst_dir = pp.join(dst_root, table)
                 dst_fs.create_dir(dst_dir, recursive=True)
-                dst_path = posixpath.join(dst_dir, "part-0.tsv")
-                with src_fs.open_input_file(src_path) as raw, zipfile.ZipFile(raw) as zf:
-                    member = _first_tsv_member(zf)
-                    with zf.open(member) as inp, dst_fs.open_output_stream(dst_path) as out:
+                dst_path = pp.join(dst_dir, "part-0.tsv")
+                with src_fs.open_input_file(src_path) as raw, zf_mod.ZipFile(raw) as zf:
+                    members = [i for i in zf.infolist() if not i.is_dir() and i.filename.lower().endswith(".tsv")]
+                    if not members:
+                        raise FileNotFoundError(f"no .tsv member in {src}")
+                    with zf.open(members[0]) as inp, dst_fs.open_output_stream(dst_path) as out:
                         while True:
                             chunk = inp.read(8 << 20)
                             if not chunk:
                                 break
                             out.write(chunk)
                 staged.append(dst_path)
-            yield pd.DataFrame({"table_name": pdf["table_name"], "staged": staged})
+            yield pd_mod.DataFrame({"table_name": list(pdf["table_name"]), "staged": staged})
 
     return run
 
@@ -135,14 +132,20 @@ def stage_zipped_tsv(
     return {r.table_name: posixpath.dirname(r.staged) for r in staged}
 
 
-def scan_tsv(spark: SparkSession, path: str, keep_long_rows: bool = False) -> DataFrame:
+def scan_tsv(spark: SparkSession, path: str, keep_long_rows: bool = False, multi_line: bool = True) -> DataFrame:
     """Scan a tab-separated file with a header, every column a string.
 
     Short rows are padded with NULL.  Over-long rows are skipped unless
     ``keep_long_rows``, in which case their extra fields are dropped.
-    Quotes are doubled inside quoted values (``"x ""q"" y"``).
+    Quotes are doubled inside quoted values (``"x ""q"" y"``).  With
+    ``multi_line`` quoted values may hold line breaks; such a scan reads
+    each file in one task, which is why raw files are staged to Parquet
+    once and never scanned again.
     """
-    opts = dict(sep="\t", header=True, quote='"', escape='"', mode="PERMISSIVE", multiLine=False)
+    opts = dict(
+        sep="\t", header=True, quote='"', escape='"', mode="PERMISSIVE", multiLine=multi_line,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue=None, emptyValue="",
+    )
     header = spark.read.options(**opts).csv(path).columns
     spare = "__spare__"
     while spare in header:
