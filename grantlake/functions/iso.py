@@ -13,6 +13,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.functions.rows import literal_rows
+
 DEFAULT_ISO_3166_PATH = "/usr/share/iso-codes/json/iso_3166-1.json"
 
 
@@ -21,4 +23,4 @@ def iso_3166_codes(spark: SparkSession, path: str = DEFAULT_ISO_3166_PATH) -> Da
     with open(path, encoding="utf-8") as f:
         entries = json.load(f)["3166-1"]
     rows = sorted({(e["alpha_2"].upper(), e["alpha_3"].upper()) for e in entries})
-    return spark.createDataFrame(rows, "alpha_2 string, alpha_3 string")
+    return literal_rows(spark, rows, "alpha_2 string, alpha_3 string")

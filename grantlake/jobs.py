@@ -254,9 +254,8 @@ def term_vocabulary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _weights(spark: SparkSession, raw_dir: str):
     corpus = X.text_corpus(_patents(spark, raw_dir))
-    n = X.corpus_size(corpus)
-    tokens = X.tokenize_terms(corpus)
-    return corpus, n, X.tfidf_weights(tokens, X.term_vocabulary(tokens, n), n)
+    _, _, weights, n = X.tfidf(corpus)
+    return corpus, n, weights
 
 
 def tfidf_weights(spark: SparkSession, raw_dir: str) -> DataFrame:

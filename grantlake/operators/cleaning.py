@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
 from grantlake.functions.text import (
     as_long,
     blank_to_empty,
@@ -48,7 +49,7 @@ CPC_SECTION_ROWS = (
 
 def cpc_sections(spark: SparkSession) -> DataFrame:
     """The fixed nine-row section lookup (safe to broadcast)."""
-    return spark.createDataFrame(list(CPC_SECTION_ROWS), "section_code string, description string")
+    return literal_rows(spark, list(CPC_SECTION_ROWS), "section_code string, description string")
 
 
 # --------------------------------------------------------------------------
@@ -285,7 +286,7 @@ def clean_cpc(cpc: DataFrame | None, patents: DataFrame, spark: SparkSession | N
     """
     if cpc is None:
         spark = spark or patents.sparkSession
-        return spark.createDataFrame([], "patent_id string, section_code string, subclass string")
+        return literal_rows(spark, [], "patent_id string, section_code string, subclass string")
     c = canonical(cpc, "cpc_current").filter(F.col("section").isNotNull())
     c = c.join(patents.select("patent_id"), "patent_id", "left_semi")
     seq = as_long("sequence")

@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
 from grantlake.operators import queries as Q
 from grantlake.operators import views as V
 from grantlake.sources.sinks import export_csv_reports, json_report, write_json_report
@@ -49,4 +50,4 @@ def run_reports(spark: SparkSession, w: Warehouse, out_dir: str, generated_at: s
         results["patents_per_year"], generated_at,
     )
     write_json_report(report, posixpath.join(out_dir, "report.json"))
-    return spark.createDataFrame(counts, "query_name string, row_count bigint")
+    return literal_rows(spark, counts, "query_name string, row_count bigint")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
 from grantlake.operators import cleaning as C
 from grantlake.warehouse import Warehouse
 
@@ -104,7 +105,7 @@ def _publish(
     counts = {name: df.count() for name, df in w.tables().items()}  # Parquet footers: cheap
     store.commit(build_id, counts, notes)
     w.register()
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    return literal_rows(spark, list(counts.items()), "table_name string, row_count bigint")
 
 
 def write_warehouse(
@@ -192,7 +193,7 @@ def load_warehouse(spark: SparkSession, clean_dir: str, root: str) -> DataFrame:
         else:
             if name != "patent_cpc":
                 warnings.warn(f"clean table {name} is missing; loading it empty")
-            tables[name] = spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+            tables[name] = literal_rows(spark, [], WAREHOUSE_SCHEMAS[name])
     # NULL and '' read back alike from delimited text; these columns hold ''.
     tables["inventors"] = tables["inventors"].withColumn("country", F.coalesce("country", F.lit("")))
     tables["patents"] = tables["patents"].withColumns(

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
+
 
 class MissingColumnError(ValueError):
     """A required role has no matching column."""
@@ -120,4 +122,4 @@ def resolved_columns(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFram
         for rule in RULES[table]:
             if rule.reported and rule.role in found:
                 rows.append((table, rule.role, found[rule.role]))
-    return spark.createDataFrame(rows, "table_name string, role string, source_column string")
+    return literal_rows(spark, rows, "table_name string, role string, source_column string")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grantlake.functions.rows import literal_rows
 from grantlake.schemas import RAW_SCHEMAS, RAW_TABLES
 from grantlake.sources.paths import path_exists, qualified
 
@@ -53,7 +54,7 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, names=RAW_TABLES) -> dict
 
 
 def empty_raw(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], RAW_SCHEMAS[name])
+    return literal_rows(spark, [], RAW_SCHEMAS[name])
 
 
 def raw_file_summary(raw: dict[str, DataFrame]) -> DataFrame:

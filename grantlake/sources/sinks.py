@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grantlake.functions.rows import literal_rows
+
 # Options that make delimited text round-trip exactly.
 CSV_WRITE = {
     "header": "true",
@@ -69,7 +71,7 @@ def write_clean_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         write_delimited(df, path)
         n = spark.read.options(**CSV_READ).csv(path).count()
         counts.append((name, n))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return literal_rows(spark, counts, "table_name string, row_count bigint")
 
 
 # Report files: file name, the query whose result it holds.
@@ -97,7 +99,7 @@ def export_csv_reports(results: dict[str, DataFrame], out_dir: str) -> DataFrame
         path = posixpath.join(out_dir, file_name)
         write_delimited(results[query], path, single_file=True)
         counts.append((file_name, spark.read.options(**CSV_READ).csv(path).count()))
-    return spark.createDataFrame(counts, "file_name string, row_count bigint")
+    return literal_rows(spark, counts, "file_name string, row_count bigint")
 
 
 def utc_now_iso() -> str:

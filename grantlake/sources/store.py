@@ -25,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
 from grantlake.sources.paths import delete_own_dir
 
 COMMIT_SCHEMA = "build_id string, kind string, table_name string, row_count bigint, note string"
@@ -60,7 +61,7 @@ class WarehouseStore:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
         except Exception as e:  # no commit log yet
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+                return literal_rows(self.spark, [], COMMIT_SCHEMA)
             raise
 
     def current_build(self) -> str | None:
@@ -72,7 +73,7 @@ class WarehouseStore:
         """Publish a build: one append of its records, atomic per job commit."""
         rows = [(build_id, "table", t, int(n), None) for t, n in counts.items()]
         rows += [(build_id, "note", k, None, v) for k, v in (notes or {}).items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commits_path)
+        literal_rows(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commits_path)
 
     def notes(self) -> DataFrame:
         """(build_id, table_name=key, note=value) records of committed builds."""

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
 from grantlake.functions.text import as_long, blank_to_empty, is_filled, parse_grant_date, strip_ws
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
@@ -30,8 +31,8 @@ class KeyedTable:
     def current(self) -> DataFrame:
         build = self.store.current_build()
         if build is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.store.read_table(self.name, build, schema=self.spark.createDataFrame([], self.schema).schema)
+            return literal_rows(self.spark, [], self.schema)
+        return self.store.read_table(self.name, build, schema=literal_rows(self.spark, [], self.schema).schema)
 
     def applied(self, batch_key: str) -> bool:
         return self.store.notes().filter(F.col("note") == batch_key).limit(1).count() > 0
@@ -213,11 +214,11 @@ class GrantStreams:
 
 def _only_patents(patents: DataFrame, patent_cpc: DataFrame | None = None) -> Warehouse:
     spark = patents.sparkSession
-    empty = spark.createDataFrame([], "patent_id string")
+    empty = literal_rows(spark, [], "patent_id string")
     return Warehouse(
         patents=patents, inventors=empty, companies=empty, patent_inventor=empty, patent_company=empty,
         cpc_sections=C.cpc_sections(spark),
-        patent_cpc=patent_cpc if patent_cpc is not None else spark.createDataFrame([], "patent_id string, section_code string, subclass string"),
+        patent_cpc=patent_cpc if patent_cpc is not None else literal_rows(spark, [], "patent_id string, section_code string, subclass string"),
     )
 
 
