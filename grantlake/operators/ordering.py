@@ -24,6 +24,9 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     numbers to be deterministic.  Requires a checkpoint directory, read
     from the session (``spark.checkpoint.dir``).
     """
+    from grantlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
     numbered = df.orderBy(*order).select(*cols, F.monotonically_increasing_id().alias("_mid"))
     numbered = numbered.checkpoint(eager=True)

@@ -40,6 +40,9 @@ def run_reports(spark: SparkSession, w: Warehouse, out_dir: str, generated_at: s
     summary are built from the checkpointed results.  Returns
     (query_name, row_count).
     """
+    from grantlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     results = {name: df.checkpoint(eager=True) for name, df in named_results(w).items()}
     counts = [(name, df.count()) for name, df in results.items()]
     export_csv_reports(results, out_dir)

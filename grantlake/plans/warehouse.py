@@ -217,9 +217,18 @@ def write_synthetic_warehouse(
     spark: SparkSession, raw: dict[str, DataFrame], root: str,
     cap: int | None = 100_000, n_inventors: int = 5000, n_companies: int = 800, seed: int = 42,
     lo: int = C.YEAR_LO, hi: int = C.YEAR_HI,
+    real_inventors: bool = False, real_companies: bool = False, use_cpc: bool = True,
 ) -> DataFrame:
-    """Publish the default warehouse: real (sampled) patents and classes,
-    generated inventors, companies and links.  Returns row counts."""
+    """Publish a warehouse of real (optionally sampled) patents with real or
+    generated inventors and companies, chosen independently.
+
+    The default is the standard stand-in build: patents capped by a yearly
+    stratified sample, generated inventors, companies and skewed links, real
+    classifications.  With ``real_inventors`` / ``real_companies`` the
+    cleaned entities and links of the raw tables are used instead (for the
+    kept patents); ``use_cpc=False`` leaves the classification table empty.
+    Returns row counts.
+    """
     from grantlake.operators import generate as G
     from grantlake.operators.sampling import stratified_sample
     from grantlake.sources.store import WarehouseStore, new_build_id
@@ -231,22 +240,33 @@ def write_synthetic_warehouse(
         if cap is not None:
             patents = stratified_sample(patents, "year", "patent_id", cap=cap, seed=seed)
         patents = store.write_table(build, "patents", patents, partition_by="year")
-        inventors = store.write_table(
-            build, "inventors", G.generate_inventors(spark, raw["locations"], n=n_inventors, seed=seed)
-        )
-        companies = store.write_table(build, "companies", G.generate_companies(spark, n=n_companies, seed=seed + 1))
+        if real_inventors:
+            links = store.write_table(build, "stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
+            inventors = store.write_table(
+                build, "inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"]))
+            )
+            pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
+        else:
+            inventors = store.write_table(
+                build, "inventors", G.generate_inventors(spark, raw["locations"], n=n_inventors, seed=seed)
+            )
+            pi = G.generate_inventor_links(patents, inventors, seed=seed + 2)
+        if real_companies:
+            cl = store.write_table(build, "stage_company_links", C.company_links(raw["assignee_mentions"], patents))
+            companies = store.write_table(build, "companies", C.clean_companies(raw["assignee_names"], cl))
+            pc = cl.join(companies.select("company_id"), "company_id", "left_semi")
+        else:
+            companies = store.write_table(build, "companies", G.generate_companies(spark, n=n_companies, seed=seed + 1))
+            pc = G.generate_company_links(patents, companies, seed=seed + 2)
+        cpc = C.clean_cpc(raw.get("cpc_current") if use_cpc else None, patents, spark)
         stored = Warehouse(
             patents=patents,
             inventors=inventors,
             companies=companies,
-            patent_inventor=store.write_table(
-                build, "patent_inventor", G.generate_inventor_links(patents, inventors, seed=seed + 2)
-            ),
-            patent_company=store.write_table(
-                build, "patent_company", G.generate_company_links(patents, companies, seed=seed + 2)
-            ),
+            patent_inventor=store.write_table(build, "patent_inventor", pi.select("patent_id", "inventor_id")),
+            patent_company=store.write_table(build, "patent_company", pc.select("patent_id", "company_id")),
             cpc_sections=store.write_table(build, "cpc_sections", C.cpc_sections(spark).coalesce(1)),
-            patent_cpc=store.write_table(build, "patent_cpc", C.clean_cpc(raw.get("cpc_current"), patents, spark)),
+            patent_cpc=store.write_table(build, "patent_cpc", cpc),
         )
     except BaseException:
         store.discard(build)

@@ -38,13 +38,21 @@ def get_session(app: str = "grantlake", master: str | None = None, conf: dict |
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only if none is set."""
+    """The session's checkpoint folder.
+
+    Uses the folder already set on the context or ``spark.checkpoint.dir``.
+    Only a local-mode session with neither gets a fresh local folder; on a
+    cluster a missing setting is an error, since checkpoints must live in
+    storage that every executor (and a restarted driver) can reach.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="grantlake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -91,3 +91,21 @@ def test_generated_companies_unique_even_past_the_name_space(spark):
     c = G.generate_companies(spark, n=5000, seed=1, oversample=1)
     assert c.count() == 5000 and c.select("name").distinct().count() == 5000
     assert c.agg(F.min("company_id"), F.max("company_id")).first() == ("CMP000000", "CMP004999")
+
+
+def test_warehouse_options_mix_real_and_generated(spark, scratch):
+    import os
+
+    from grantlake.plans.warehouse import stored_warehouse, write_synthetic_warehouse
+    from grantlake.sources.raw import read_raw_tables
+
+    raw = read_raw_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    root = os.path.join(scratch, "wh")
+    counts = {r.table_name: r.row_count for r in write_synthetic_warehouse(
+        spark, raw, root, cap=60, n_inventors=40, n_companies=12, real_companies=True, use_cpc=False
+    ).collect()}
+    assert counts["inventors"] == 40 and counts["patent_cpc"] == 0
+    assert counts["patents"] <= 60 and counts["patents"] >= 5
+    w = stored_warehouse(spark, root)
+    assert w.companies.filter(F.col("company_id").startswith("CMP")).count() == 0
+    assert counts["patents"] <= counts["patent_inventor"] <= 3 * counts["patents"]
