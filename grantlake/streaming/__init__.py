@@ -1,14 +1,17 @@
 """Continuous ingest with Structured Streaming.
 
 Raw rows arrive as new files in source folders.  Each stream reads its
-folder with a declared schema; every micro-batch is folded into a stored,
-keyed table by a *min-merge*: the table keeps, per key, the smallest row
-under the cleaning's ordering, and ``min`` is associative and commutative,
-so the stored table after any sequence of batches equals the batch
-cleaning over all rows read, whatever their order or split.
+folder with a declared schema; every micro-batch appends its rows, reduced
+to one row per key, to a keyed log.  The current table is the per-key
+*minimum* under the cleaning's ordering over the log; ``min`` is
+associative, commutative and idempotent, so after any sequence of batches
+the table equals the batch cleaning over all rows read, whatever their
+order or split, and a batch replayed after a failure (its folder is
+rewritten whole) cannot double anything.  Batches cost work in proportion
+to their own size; result tables are republished, and logs compacted,
+after each run of available files.
 
-Exactly-once: the stream checkpoint (in the shared checkpoint folder)
-records which files each batch read, and every stored version is committed
-together with its batch id; a batch replayed after a failure finds its id
-already committed and is skipped.  Readers always see complete versions.
+The stream checkpoints (in the shared checkpoint folder) record which
+files each batch read, so a restarted stream neither skips nor rereads a
+file.  Result tables are published as complete versions.
 """

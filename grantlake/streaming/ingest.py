@@ -13,6 +13,7 @@ from grantlake.functions.text import as_long, blank_to_empty, is_filled, parse_g
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.schemas import RAW_SCHEMAS
+from grantlake.sources.paths import path_exists
 from grantlake.sources.store import WarehouseStore
 from grantlake.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ YEAR_LO, YEAR_HI = C.YEAR_LO, C.YEAR_HI
 
 
 class KeyedTable:
-    """A stored table with one row per key, replaced version by version."""
+    """A stored result table, replaced whole, version by version."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
         self.spark = spark
@@ -34,20 +35,73 @@ class KeyedTable:
             return literal_rows(self.spark, [], self.schema)
         return self.store.read_table(self.name, build, schema=literal_rows(self.spark, [], self.schema).schema)
 
-    def applied(self, batch_key: str) -> bool:
-        return self.store.notes().filter(F.col("note") == batch_key).limit(1).count() > 0
-
-    def publish(self, df: DataFrame, batch_key: str) -> None:
+    def publish(self, df: DataFrame, note: str) -> None:
         from grantlake.sources.store import new_build_id
 
         build = new_build_id()
         written = self.store.write_table(build, self.name, df)
-        self.store.commit(build, {self.name: written.count()}, {"batch": batch_key})
+        self.store.commit(build, {self.name: written.count()}, {"run": note})
+
+
+class KeyedLog:
+    """A keyed table kept as a log of per-batch minima.
+
+    Each micro-batch appends only its own rows, reduced to one row per key
+    (``batch=<id>`` folder, rewritten whole if the batch is replayed), so a
+    batch costs work in proportion to its size.  The current table is the
+    per-key minimum over the log, which is idempotent and independent of
+    batch order, so a replayed or reordered batch cannot double anything.
+    :meth:`compact` folds the log into a base version that later reads
+    start from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str]):
+        self.spark = spark
+        self.schema = literal_rows(spark, [], schema).schema
+        self.keys, self.order = keys, order
+        self.path = posixpath.join(root, name)
+        self.bases = WarehouseStore(spark, posixpath.join(self.path, "base"))
+
+    def _log(self) -> str:
+        return posixpath.join(self.path, "log")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        minima = _min_merge(rows.select(*self.schema.fieldNames()), None, self.keys, self.order)
+        minima.write.mode("overwrite").parquet(posixpath.join(self._log(), f"batch={batch_id:012d}"))
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        build = self.bases.current_build()
+        if build is None:
+            return None, -1
+        upto = self.bases.notes().filter(F.col("build_id") == build).select("note").first()
+        return self.bases.read_table("base", build, schema=self.schema), int(upto.note)
+
+    def current(self) -> DataFrame:
+        base, upto = self._base()
+        parts = [] if base is None else [base]
+        if path_exists(self._log()):
+            log = self.spark.read.parquet(self._log())
+            parts.append(log.filter(F.col("batch") > upto).select(*self.schema.fieldNames()))
+        if not parts:
+            return literal_rows(self.spark, [], self.schema)
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return _min_merge(merged, None, self.keys, self.order)
+
+    def compact(self) -> None:
+        """Fold every logged batch into a new base version."""
+        from grantlake.sources.store import new_build_id
+
+        if not path_exists(self._log()):
+            return
+        last = self.spark.read.parquet(self._log()).agg(F.max("batch")).first()[0]
+        build = new_build_id()
+        written = self.bases.write_table(build, "base", self.current())
+        self.bases.commit(build, {"base": written.count()}, {"upto": str(int(last))})
 
 
-def _min_merge(current: DataFrame, delta: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def _min_merge(current: DataFrame, delta: DataFrame | None, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the smallest row of ``current`` and ``delta`` under ``order``."""
-    both = current.unionByName(delta)
+    both = current if delta is None else current.unionByName(delta)
     best = F.min(F.struct(*order)).alias("_m")
     return both.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_m.{c}").alias(c) for c in order])
 
@@ -126,17 +180,26 @@ def cpc_from(cpc_best: DataFrame, patents: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 class GrantStreams:
-    """The stored state shared by the streaming jobs under one root folder."""
+    """The stored state shared by the streaming jobs under one root folder.
+
+    Keyed logs: ``patents`` (per patent id), ``mention_pairs`` (per patent
+    and inventor) and ``cpc_best`` (per patent and subclass).  Result
+    tables (inventor links, yearly counts, section trend) are republished
+    from the logs after each run of available files, or every
+    ``publish_every`` batches of a continuous stream.
+    """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint_root: str,
-                 derived: tuple[str, ...] = ("links", "per_year", "trend")):
+                 derived: tuple[str, ...] = ("links", "per_year", "trend"), publish_every: int = 20):
         self.spark = spark
         self.derived = set(derived)
+        self.publish_every = publish_every
         self.root = root
         self.checkpoints = checkpoint_root
-        self.patents = KeyedTable(spark, root, "patents", PATENTS_SCHEMA)
-        self.pairs = KeyedTable(spark, root, "mention_pairs", PAIRS_SCHEMA)
-        self.cpc = KeyedTable(spark, root, "cpc_best", CPC_SCHEMA)
+        self.patents = KeyedLog(spark, root, "patents", PATENTS_SCHEMA, ["patent_id"], ["title", "abstract", "filing_date", "year"])
+        self.pairs = KeyedLog(spark, root, "mention_pairs", PAIRS_SCHEMA, ["patent_id", "inventor_id"],
+                              ["seq_missing", "seq", "loc_missing", "location_id"])
+        self.cpc = KeyedLog(spark, root, "cpc_best", CPC_SCHEMA, ["patent_id", "subclass"], ["seq_missing", "seq", "section"])
         self.links = KeyedTable(spark, root, "inventor_links", "patent_id string, inventor_id string, location_id string")
         self.per_year = KeyedTable(spark, root, "patents_per_year", "year int, patent_count bigint")
         self.trend = KeyedTable(
@@ -144,48 +207,41 @@ class GrantStreams:
         )
         self.quarantine = posixpath.join(root, "grant_quarantine")
 
-    # ---- derived results, recomputed from the stored keyed tables -------------
-    def refresh_derived(self, batch_key: str) -> None:
+    # ---- results, recomputed from the keyed logs --------------------------------
+    def publish(self, note: str) -> None:
+        """Compact the logs and republish the result tables."""
+        for log in (self.patents, self.pairs, self.cpc):
+            log.compact()
         patents = self.patents.current()
-        if "links" in self.derived and not self.links.applied(batch_key):
-            self.links.publish(links_from(self.pairs.current(), patents), batch_key)
-        if "per_year" in self.derived and not self.per_year.applied(batch_key):
-            self.per_year.publish(Q.patents_per_year(_only_patents(patents)), batch_key)
-        if "trend" in self.derived and not self.trend.applied(batch_key):
+        if "links" in self.derived:
+            self.links.publish(links_from(self.pairs.current(), patents), note)
+        if "per_year" in self.derived:
+            self.per_year.publish(Q.patents_per_year(_only_patents(patents)), note)
+        if "trend" in self.derived:
             w = _only_patents(patents, patent_cpc=cpc_from(self.cpc.current(), patents))
-            self.trend.publish(Q.cpc_section_trend(w), batch_key)
+            self.trend.publish(Q.cpc_section_trend(w), note)
 
-    # ---- per-source batch handlers ----------------------------------------------
+    # ---- per-source batch handlers: work in proportion to the batch ---------------
     def _grant_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"grants:{batch_id}"
-        grant_rejects(batch).write.mode("overwrite").parquet(posixpath.join(self.quarantine, f"batch={batch_id}"))
-        if not self.patents.applied(key):
-            merged = _min_merge(
-                self.patents.current(), grant_candidates(batch), ["patent_id"], ["title", "abstract", "filing_date", "year"]
-            )
-            self.patents.publish(merged, key)
-        self.refresh_derived(key)
+        grant_rejects(batch).write.mode("overwrite").parquet(posixpath.join(self.quarantine, f"batch={batch_id:012d}"))
+        self.patents.append(grant_candidates(batch), batch_id)
+        self._maybe_publish(batch_id)
 
     def _mention_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"mentions:{batch_id}"
-        if not self.pairs.applied(key):
-            merged = _min_merge(
-                self.pairs.current(), mention_pairs(batch), ["patent_id", "inventor_id"],
-                ["seq_missing", "seq", "loc_missing", "location_id"],
-            )
-            self.pairs.publish(merged, key)
-        self.refresh_derived(key)
+        self.pairs.append(mention_pairs(batch), batch_id)
+        self._maybe_publish(batch_id)
 
     def _cpc_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"cpc:{batch_id}"
-        if not self.cpc.applied(key):
-            merged = _min_merge(
-                self.cpc.current(), cpc_rows(batch), ["patent_id", "subclass"], ["seq_missing", "seq", "section"]
-            )
-            self.cpc.publish(merged, key)
-        self.refresh_derived(key)
+        self.cpc.append(cpc_rows(batch), batch_id)
+        self._maybe_publish(batch_id)
+
+    def _maybe_publish(self, batch_id: int) -> None:
+        if self.continuous and (batch_id + 1) % self.publish_every == 0:
+            self.publish(f"batch:{batch_id}")
 
     # ---- running ------------------------------------------------------------------
+    continuous = False
+
     def start(self, table: str, source_dir: str, files_per_batch: int | None = None, available_now: bool = True):
         """Start the stream of one raw table (``grants``, ``inventor_mentions`` or ``cpc_current``)."""
         handlers: dict[str, Callable] = {
@@ -193,6 +249,7 @@ class GrantStreams:
             "inventor_mentions": self._mention_batch,
             "cpc_current": self._cpc_batch,
         }
+        self.continuous = not available_now
         reader = self.spark.readStream.schema(RAW_SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -204,12 +261,13 @@ class GrantStreams:
         return writer.start()
 
     def run_available(self, sources: dict[str, str], files_per_batch: int | None = None) -> None:
-        """Process every file now in the source folders, one stream after another."""
+        """Process every file now in the source folders, then republish results."""
         for table, source_dir in sources.items():
             q = self.start(table, source_dir, files_per_batch)
             q.awaitTermination()
             if q.exception() is not None:
                 raise q.exception()
+        self.publish("available-now")
 
 
 def _only_patents(patents: DataFrame, patent_cpc: DataFrame | None = None) -> Warehouse:
@@ -230,7 +288,7 @@ def stream_grant_ingest(spark, grants_dir: str, root: str, checkpoint_root: str,
     """Upsert arriving grant files into the patents table; returns the table."""
     s = GrantStreams(spark, root, checkpoint_root, derived=())
     s.run_available({"grants": grants_dir}, files_per_batch)
-    return s.patents.current()
+    return s.patents.current().select("patent_id", "title", "abstract", "filing_date", "year")
 
 
 def stream_inventor_links(spark, grants_dir: str, mentions_dir: str, root: str, checkpoint_root: str,
