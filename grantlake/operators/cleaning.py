@@ -72,7 +72,27 @@ def filter_year_window(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI)
     return out.filter(F.col("year").between(lo, hi))
 
 
-def _grant_candidates(grants: DataFrame, lo: int, hi: int) -> DataFrame:
+def keep_smallest(df: DataFrame, keys: list[str], order: list[str], largest: bool = False) -> DataFrame:
+    """One row per key: the smallest (or largest) row under ``order``.
+
+    A ``groupBy`` with ``min``/``max`` of a struct: partial aggregation runs
+    before the shuffle, so a key repeated millions of times costs one row
+    per task.  ``min`` is also idempotent and order-free, which lets
+    incremental jobs fold new rows into stored results.
+    """
+    if not order:
+        return df.select(*keys).distinct()
+    pick = (F.max if largest else F.min)(F.struct(*order)).alias("_k")
+    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_k.{c}").alias(c) for c in order])
+
+
+# Orderings that decide which row of a key is kept.
+PATENT_ORDER = ["title", "abstract", "filing_date", "year"]
+MENTION_ORDER = ["seq_missing", "seq", "loc_missing", "location_id"]
+CPC_ORDER = ["seq_missing", "seq", "section"]
+
+
+def patent_candidates(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
     """Typed, trimmed grant rows that pass the date, window and id tests."""
     g = canonical(grants, "grants")
     d = parse_grant_date(F.col("date"))
@@ -95,13 +115,27 @@ def clean_patents(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> Da
     order.  The output is hash-partitioned by ``patent_id``, which later
     joins and per-patent aggregations reuse.
     """
-    c = _grant_candidates(grants, lo, hi)
-    best = F.min(F.struct("title", "abstract", "filing_date", "year")).alias("r")
-    return c.groupBy("patent_id").agg(best).select(
-        "patent_id", "r.title", "r.abstract", "r.filing_date", F.col("r.year").cast("int").alias("year")
+    out = keep_smallest(patent_candidates(grants, lo, hi), ["patent_id"], PATENT_ORDER)
+    return out.withColumn("year", F.col("year").cast("int"))
+
+
+def _reject_reason(date: F.Column, pid: F.Column, lo: int, hi: int) -> F.Column:
+    return (
+        F.when(date.isNull(), "bad_date")
+        .when(~F.year(date).between(lo, hi), "out_of_window")
+        .when(~is_filled(pid), "blank_id")
     )
 
 
+def early_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
+    """Grant rows rejected on their own values (bad date, out of window, blank id)."""
+    g = canonical(grants, "grants")
+    reason = _reject_reason(parse_grant_date(F.col("date")), strip_ws("patent_id"), lo, hi)
+    return g.select(
+        "patent_id", F.col("date").alias("patent_date"), F.col("title").alias("patent_title"), reason.alias("reason")
+    ).filter(F.col("reason").isNotNull())
+
+
 def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
     """Every raw grant row that :func:`clean_patents` does not keep, with why.
 
@@ -116,12 +150,7 @@ def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
     g = canonical(grants, "grants")
     d = parse_grant_date(F.col("date"))
     pid = strip_ws("patent_id")
-    year = F.year(d)
-    reason = (
-        F.when(d.isNull(), "bad_date")
-        .when(~year.between(lo, hi), "out_of_window")
-        .when(~is_filled(pid), "blank_id")
-    )
+    reason = _reject_reason(d, pid, lo, hi)
     rows = g.select(
         F.col("patent_id").alias("raw_id"),
         F.col("date").alias("raw_date"),
@@ -162,6 +191,15 @@ def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
 # Locations and inventors
 # --------------------------------------------------------------------------
 
+def location_candidates(locations: DataFrame) -> DataFrame:
+    """(location_id, country) rows with a usable, upper-cased country code."""
+    loc = canonical(locations, "locations")
+    if "location_id" not in locations.columns:
+        loc = loc.withColumn("location_id", F.monotonically_increasing_id().cast("string"))
+    c = F.upper(strip_ws("country"))
+    return loc.select("location_id", c.alias("country")).filter(is_filled("country"))
+
+
 def clean_locations(locations: DataFrame) -> DataFrame:
     """One upper-case country code per location key.
 
@@ -169,12 +207,17 @@ def clean_locations(locations: DataFrame) -> DataFrame:
     greatest in code-point order wins.  Without an id column the row
     position stands in for it.
     """
-    loc = canonical(locations, "locations")
-    if "location_id" not in locations.columns:
-        loc = loc.withColumn("location_id", F.monotonically_increasing_id().cast("string"))
-    c = F.upper(strip_ws("country"))
-    out = loc.select("location_id", c.alias("country")).filter(is_filled("country"))
-    return out.groupBy("location_id").agg(F.max("country").alias("country"))
+    return keep_smallest(location_candidates(locations), ["location_id"], ["country"], largest=True)
+
+
+def mention_candidates(mentions: DataFrame) -> DataFrame:
+    """Inventor mentions with an inventor, as (pair, ordering) rows."""
+    m = canonical(mentions, "inventor_mentions").filter(F.col("inventor_id").isNotNull())
+    seq = as_long("sequence")
+    return m.select(
+        "patent_id", "inventor_id", seq.isNull().alias("seq_missing"), seq.alias("seq"),
+        F.col("location_id").isNull().alias("loc_missing"), "location_id",
+    )
 
 
 def inventor_links(mentions: DataFrame, patents: DataFrame) -> DataFrame:
@@ -184,15 +227,9 @@ def inventor_links(mentions: DataFrame, patents: DataFrame) -> DataFrame:
     the pair's mention with the smallest sequence number, then the smallest
     non-NULL location id.
     """
-    m = canonical(mentions, "inventor_mentions").filter(F.col("inventor_id").isNotNull())
-    m = m.join(patents.select("patent_id"), "patent_id", "left_semi")
-    seq = as_long("sequence")
-    pick = F.min(F.struct(
-        seq.isNull().alias("a"), seq.alias("b"),
-        F.col("location_id").isNull().alias("c"), F.col("location_id").alias("location_id"),
-    )).alias("k")
-    return m.groupBy("patent_id", "inventor_id").agg(pick).select(
-        "patent_id", "inventor_id", "k.location_id"
+    m = mention_candidates(mentions).join(patents.select("patent_id"), "patent_id", "left_semi")
+    return keep_smallest(m, ["patent_id", "inventor_id"], MENTION_ORDER).select(
+        "patent_id", "inventor_id", "location_id"
     )
 
 
@@ -225,31 +262,45 @@ def referenced_inventors(names: DataFrame, links: DataFrame) -> DataFrame:
     return names.join(ids, "inventor_id", "left_semi")
 
 
+def inventor_name_candidates(names: DataFrame) -> DataFrame:
+    """(inventor_id, name): title-cased, stripped ``first + ' ' + last``, non-empty."""
+    n = canonical(names, "inventor_names")
+    full = F.concat(F.coalesce("first", F.lit("")), F.lit(" "), F.coalesce("last", F.lit("")))
+    return n.select("inventor_id", title_case(strip_ws(full)).alias("name")).filter(is_filled("name"))
+
+
+def inventors_from(names: DataFrame, modal: DataFrame) -> DataFrame:
+    """Named inventors (smallest name per id) with their modal country, '' if none."""
+    one = keep_smallest(names, ["inventor_id"], ["name"])
+    return one.join(modal, "inventor_id", "left").select(
+        "inventor_id", "name", F.coalesce("country", F.lit("")).alias("country")
+    )
+
+
 def clean_inventors(names: DataFrame, links: DataFrame, locations: DataFrame) -> DataFrame:
     """One named row per linked inventor, with their modal country ('' if none).
 
     name = title-cased, stripped ``first + ' ' + last``; empty names are
     dropped and a repeated id keeps its smallest name.
     """
-    n = canonical(referenced_inventors(names, links), "inventor_names")
-    full = F.concat(F.coalesce("first", F.lit("")), F.lit(" "), F.coalesce("last", F.lit("")))
-    named = n.select("inventor_id", title_case(strip_ws(full)).alias("name")).filter(is_filled("name"))
-    one = named.groupBy("inventor_id").agg(F.min("name").alias("name"))
-    modal = inventor_modal_country(link_countries(links, locations))
-    return one.join(modal, "inventor_id", "left").select(
-        "inventor_id", "name", F.coalesce("country", F.lit("")).alias("country")
-    )
+    named = inventor_name_candidates(referenced_inventors(names, links))
+    return inventors_from(named, inventor_modal_country(link_countries(links, locations)))
 
 
 # --------------------------------------------------------------------------
 # Assignees
 # --------------------------------------------------------------------------
 
+def company_link_candidates(mentions: DataFrame) -> DataFrame:
+    """(patent_id, company_id) of assignee mentions with an assignee."""
+    m = canonical(mentions, "assignee_mentions").filter(F.col("assignee_id").isNotNull())
+    return m.select("patent_id", F.col("assignee_id").alias("company_id"))
+
+
 def company_links(mentions: DataFrame, patents: DataFrame) -> DataFrame:
     """One row per (patent, assignee) of kept patents; assignee id becomes company_id."""
-    m = canonical(mentions, "assignee_mentions").filter(F.col("assignee_id").isNotNull())
-    m = m.join(patents.select("patent_id"), "patent_id", "left_semi")
-    return m.select("patent_id", F.col("assignee_id").alias("company_id")).distinct()
+    m = company_link_candidates(mentions).join(patents.select("patent_id"), "patent_id", "left_semi")
+    return m.distinct()
 
 
 def referenced_companies(names: DataFrame, links: DataFrame) -> DataFrame:
@@ -258,6 +309,19 @@ def referenced_companies(names: DataFrame, links: DataFrame) -> DataFrame:
     return names.join(ids, "assignee_id", "left_semi")
 
 
+def organisation_candidates(names: DataFrame) -> DataFrame:
+    """(assignee_id, name) rows with a raw organisation name (individuals have none)."""
+    return canonical(names, "assignee_names").filter(F.col("name").isNotNull()).select("assignee_id", "name")
+
+
+def companies_from(organisations: DataFrame) -> DataFrame:
+    """Per id the smallest raw name, then stripped; empty names dropped."""
+    one = keep_smallest(organisations, ["assignee_id"], ["name"])
+    return one.select(
+        F.col("assignee_id").alias("company_id"), strip_ws("name").alias("name")
+    ).filter(is_filled("name"))
+
+
 def clean_companies(names: DataFrame, links: DataFrame) -> DataFrame:
     """One named row per linked organisation.
 
@@ -265,18 +329,28 @@ def clean_companies(names: DataFrame, links: DataFrame) -> DataFrame:
     stripped, so a blank value can hide a good one; empty results and
     individuals (NULL organisation) are dropped.
     """
-    a = canonical(referenced_companies(names, links), "assignee_names")
-    a = a.filter(F.col("name").isNotNull())
-    one = a.groupBy("assignee_id").agg(F.min("name").alias("name"))
-    return one.select(
-        F.col("assignee_id").alias("company_id"), strip_ws("name").alias("name")
-    ).filter(is_filled("name"))
+    return companies_from(organisation_candidates(referenced_companies(names, links)))
 
 
 # --------------------------------------------------------------------------
 # Classification
 # --------------------------------------------------------------------------
 
+def cpc_candidates(cpc: DataFrame) -> DataFrame:
+    """Classification rows with a section, as (patent, subclass, ordering) rows."""
+    c = canonical(cpc, "cpc_current").filter(F.col("section").isNotNull())
+    seq = as_long("sequence")
+    return c.select("patent_id", "subclass", seq.isNull().alias("seq_missing"), seq.alias("seq"), "section")
+
+
+def valid_sections(kept: DataFrame) -> DataFrame:
+    """Upper-case, stripped section codes of the kept rows; invalid codes dropped."""
+    code = F.upper(strip_ws("section"))
+    return kept.select("patent_id", code.alias("section_code"), "subclass").filter(
+        F.col("section_code").isin(*CPC_SECTION_CODES)
+    )
+
+
 def clean_cpc(cpc: DataFrame | None, patents: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """One row per (patent, subclass) of kept patents, with a valid section.
 
@@ -287,14 +361,5 @@ def clean_cpc(cpc: DataFrame | None, patents: DataFrame, spark: SparkSession | N
     if cpc is None:
         spark = spark or patents.sparkSession
         return literal_rows(spark, [], "patent_id string, section_code string, subclass string")
-    c = canonical(cpc, "cpc_current").filter(F.col("section").isNotNull())
-    c = c.join(patents.select("patent_id"), "patent_id", "left_semi")
-    seq = as_long("sequence")
-    pick = F.min(F.struct(
-        seq.isNull().alias("a"), seq.alias("b"), F.col("section").alias("section")
-    )).alias("k")
-    one = c.groupBy("patent_id", "subclass").agg(pick)
-    code = F.upper(strip_ws("k.section"))
-    return one.select("patent_id", code.alias("section_code"), "subclass").filter(
-        F.col("section_code").isin(*CPC_SECTION_CODES)
-    )
+    c = cpc_candidates(cpc).join(patents.select("patent_id"), "patent_id", "left_semi")
+    return valid_sections(keep_smallest(c, ["patent_id", "subclass"], CPC_ORDER))

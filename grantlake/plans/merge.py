@@ -1,16 +1,27 @@
-"""Merging new raw deliveries into the warehouse.
-
-Every delivery's raw rows are kept, by table, under
-``<root>/raw/<table>/delivery=<id>/``; the warehouse after a merge is the
-build over all deliveries received, published as one new committed build
-whose commit record names the delivery.  Hence:
-
-* a delivery is applied at most once (its id is checked against the
-  commit log before anything is done);
-* a merge stopped at any point leaves the previous build visible and is
-  simply rerun (the delivery's raw folder is rewritten whole);
-* corrected patents, late grants whose mentions came earlier, new names,
-  locations and classes all take effect exactly as in a full build.
+"""Merging new raw deliveries into the warehouse, incrementally.
+
+Every raw table is kept as a keyed log of per-key reductions: the
+smallest candidate row per patent, per (patent, inventor) mention pair,
+per (patent, subclass) classification, per inventor name and per
+organisation, the greatest country per location, and the distinct
+(patent, company) links.  These reductions are exactly what the cleaning
+keeps, and they fold: the reduction of earlier rows and new rows together
+is the reduction of the two reductions.  A delivery therefore only appends
+its own reduced rows (work in proportion to the delivery), and the
+warehouse is rebuilt from the small reduced logs, never from the raw
+history.  The result equals a full build over every row received:
+corrected patents replace earlier ones, mentions that came before their
+grant link up, entities and countries follow their inputs, nothing doubles.
+
+Delivery bookkeeping goes through the warehouse commit log:
+
+* a delivery first claims a sequence number; its reduced rows go to
+  ``batch=<seq>`` folders of each log (rewritten whole on a retry);
+* the new build is published with a commit naming the delivery, so a
+  delivery is applied at most once;
+* reads only use sequence numbers of committed deliveries (plus the one
+  being merged), so rows of an abandoned, uncommitted delivery never leak
+  into a build.
 """
 
 from __future__ import annotations
@@ -20,25 +31,91 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.plans.warehouse import write_warehouse
-from grantlake.schemas import RAW_SCHEMAS
-from grantlake.sources.paths import path_exists
-from grantlake.sources.raw import as_strings
-from grantlake.sources.store import WarehouseStore
+from grantlake.operators import cleaning as C
+from grantlake.plans.warehouse import _publish, consistent
+from grantlake.sources.keyed import KeyedLog
+from grantlake.sources.store import WarehouseStore, new_build_id
+from grantlake.warehouse import Warehouse
+
+PATENTS_SCHEMA = "patent_id string, title string, abstract string, filing_date date, year int"
+PAIRS_SCHEMA = "patent_id string, inventor_id string, seq_missing boolean, seq bigint, loc_missing boolean, location_id string"
+CPC_SCHEMA = "patent_id string, subclass string, seq_missing boolean, seq bigint, section string"
+
 
+class RawLogs:
+    """Reduced, foldable forms of the seven raw tables."""
 
-def _raw_path(root: str, table: str) -> str:
-    return posixpath.join(root, "raw", table)
+    def __init__(self, spark: SparkSession, root: str):
+        base = posixpath.join(root, "logs")
+        self.spark = spark
+        self.patents = KeyedLog(spark, base, "patents", PATENTS_SCHEMA, ["patent_id"], C.PATENT_ORDER)
+        self.pairs = KeyedLog(spark, base, "mention_pairs", PAIRS_SCHEMA, ["patent_id", "inventor_id"], C.MENTION_ORDER)
+        self.locations = KeyedLog(spark, base, "locations", "location_id string, country string",
+                                  ["location_id"], ["country"], largest=True)
+        self.names = KeyedLog(spark, base, "inventor_names", "inventor_id string, name string", ["inventor_id"], ["name"])
+        self.company_links = KeyedLog(spark, base, "company_links", "patent_id string, company_id string",
+                                      ["patent_id", "company_id"], [])
+        self.organisations = KeyedLog(spark, base, "organisations", "assignee_id string, name string",
+                                      ["assignee_id"], ["name"])
+        self.cpc = KeyedLog(spark, base, "cpc_best", CPC_SCHEMA, ["patent_id", "subclass"], C.CPC_ORDER)
 
+    def append(self, rows: dict[str, DataFrame], seq: int) -> None:
+        """Fold one delivery's raw rows into the logs under ``seq``."""
+        folds = {
+            "grants": (self.patents, C.patent_candidates),
+            "inventor_mentions": (self.pairs, C.mention_candidates),
+            "locations": (self.locations, C.location_candidates),
+            "inventor_names": (self.names, C.inventor_name_candidates),
+            "assignee_mentions": (self.company_links, C.company_link_candidates),
+            "assignee_names": (self.organisations, C.organisation_candidates),
+            "cpc_current": (self.cpc, C.cpc_candidates),
+        }
+        for table, df in rows.items():
+            log, candidates = folds[table]
+            log.append(candidates(df), seq)
 
-def delivered(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All raw rows received so far, by table (tables never delivered are absent)."""
-    out = {}
-    for table, schema in RAW_SCHEMAS.items():
-        path = _raw_path(root, table)
-        if path_exists(path):
-            out[table] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return out
+    def warehouse(self, seqs: list[int], patents: DataFrame | None = None) -> Warehouse:
+        """The warehouse over the deliveries ``seqs`` (lazy)."""
+        if patents is None:
+            patents = self.patents.current(seqs)
+        pids = patents.select("patent_id")
+        links = self.pairs.current(seqs).join(pids, "patent_id", "left_semi").select(
+            "patent_id", "inventor_id", "location_id"
+        )
+        linked = links.select("inventor_id").distinct()
+        named = self.names.current(seqs).join(linked, "inventor_id", "left_semi")
+        modal = C.inventor_modal_country(C.link_countries(links, self.locations.current(seqs)))
+        cmp_links = self.company_links.current(seqs).join(pids, "patent_id", "left_semi")
+        owners = cmp_links.select(F.col("company_id").alias("assignee_id")).distinct()
+        organisations = self.organisations.current(seqs).join(owners, "assignee_id", "left_semi")
+        cpc = C.valid_sections(self.cpc.current(seqs).join(pids, "patent_id", "left_semi"))
+        return consistent(Warehouse(
+            patents=patents,
+            inventors=C.inventors_from(named, modal),
+            companies=C.companies_from(organisations),
+            patent_inventor=links.select("patent_id", "inventor_id"),
+            patent_company=cmp_links,
+            cpc_sections=C.cpc_sections(self.spark),
+            patent_cpc=cpc,
+        ))
+
+
+def _deliveries(store: WarehouseStore) -> tuple[dict[str, int], dict[str, int]]:
+    """(claimed, committed): delivery id -> sequence number."""
+    notes = [(r.build_id, r.table_name, r.note) for r in store.notes().collect()]  # one row per delivery step
+    claimed: dict[str, int] = {}
+    committed: dict[str, int] = {}
+    for build, key, value in notes:
+        if key == "claim":
+            seq, delivery = value.split(":", 1)
+            claimed[delivery] = int(seq)
+    by_build: dict[str, dict[str, str]] = {}
+    for build, key, value in notes:
+        by_build.setdefault(build, {})[key] = value
+    for values in by_build.values():
+        if "delivery" in values and "seq" in values:
+            committed[values["delivery"]] = int(values["seq"])
+    return claimed, committed
 
 
 def merge_delivery(spark: SparkSession, root: str, delivery_id: str, rows: dict[str, DataFrame]) -> DataFrame:
@@ -48,13 +125,26 @@ def merge_delivery(spark: SparkSession, root: str, delivery_id: str, rows: dict[
     delivery already merged changes nothing.
     """
     store = WarehouseStore(spark, root)
-    note = f"delivery:{delivery_id}"
-    done = store.notes().filter(F.col("note") == note).limit(1).count() > 0
-    if done:
+    claimed, committed = _deliveries(store)
+    if delivery_id in committed:
         return store.counts()
-    for table, df in rows.items():
-        cols = RAW_SCHEMAS[table].fieldNames()
-        as_strings(df).select(*cols).write.mode("overwrite").parquet(
-            posixpath.join(_raw_path(root, table), f"delivery={delivery_id}")
-        )
-    return write_warehouse(spark, delivered(spark, root), root, notes={"delivery": note})
+    seq = claimed.get(delivery_id)
+    if seq is None:
+        seq = max(claimed.values(), default=-1) + 1
+        store.commit(f"claim-{seq:012d}", {}, {"claim": f"{seq}:{delivery_id}"})
+    logs = RawLogs(spark, root)
+    logs.append(rows, seq)
+    seqs = sorted(set(committed.values()) | {seq})
+
+    build = new_build_id()
+    try:
+        patents = store.write_table(build, "patents", logs.patents.current(seqs), partition_by="year")
+        w = logs.warehouse(seqs, patents)
+        stored = Warehouse(**{
+            name: (patents if name == "patents" else store.write_table(build, name, df))
+            for name, df in w.tables().items()
+        })
+    except BaseException:
+        store.discard(build)
+        raise
+    return _publish(spark, store, build, stored, notes={"delivery": delivery_id, "seq": str(seq)})

@@ -9,156 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.rows import literal_rows
-from grantlake.functions.text import as_long, blank_to_empty, is_filled, parse_grant_date, strip_ws
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.schemas import RAW_SCHEMAS
-from grantlake.sources.paths import path_exists
-from grantlake.sources.store import WarehouseStore
+from grantlake.sources.keyed import KeyedLog, KeyedTable
 from grantlake.warehouse import Warehouse
 
-YEAR_LO, YEAR_HI = C.YEAR_LO, C.YEAR_HI
-
-
-class KeyedTable:
-    """A stored result table, replaced whole, version by version."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
-        self.spark = spark
-        self.name = name
-        self.schema = schema
-        self.store = WarehouseStore(spark, posixpath.join(root, name))
-
-    def current(self) -> DataFrame:
-        build = self.store.current_build()
-        if build is None:
-            return literal_rows(self.spark, [], self.schema)
-        return self.store.read_table(self.name, build, schema=literal_rows(self.spark, [], self.schema).schema)
-
-    def publish(self, df: DataFrame, note: str) -> None:
-        from grantlake.sources.store import new_build_id
-
-        build = new_build_id()
-        written = self.store.write_table(build, self.name, df)
-        self.store.commit(build, {self.name: written.count()}, {"run": note})
-
-
-class KeyedLog:
-    """A keyed table kept as a log of per-batch minima.
-
-    Each micro-batch appends only its own rows, reduced to one row per key
-    (``batch=<id>`` folder, rewritten whole if the batch is replayed), so a
-    batch costs work in proportion to its size.  The current table is the
-    per-key minimum over the log, which is idempotent and independent of
-    batch order, so a replayed or reordered batch cannot double anything.
-    :meth:`compact` folds the log into a base version that later reads
-    start from.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str]):
-        self.spark = spark
-        self.schema = literal_rows(spark, [], schema).schema
-        self.keys, self.order = keys, order
-        self.path = posixpath.join(root, name)
-        self.bases = WarehouseStore(spark, posixpath.join(self.path, "base"))
-
-    def _log(self) -> str:
-        return posixpath.join(self.path, "log")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        minima = _min_merge(rows.select(*self.schema.fieldNames()), None, self.keys, self.order)
-        minima.write.mode("overwrite").parquet(posixpath.join(self._log(), f"batch={batch_id:012d}"))
-
-    def _base(self) -> tuple[DataFrame | None, int]:
-        build = self.bases.current_build()
-        if build is None:
-            return None, -1
-        upto = self.bases.notes().filter(F.col("build_id") == build).select("note").first()
-        return self.bases.read_table("base", build, schema=self.schema), int(upto.note)
-
-    def current(self) -> DataFrame:
-        base, upto = self._base()
-        parts = [] if base is None else [base]
-        if path_exists(self._log()):
-            log = self.spark.read.parquet(self._log())
-            parts.append(log.filter(F.col("batch") > upto).select(*self.schema.fieldNames()))
-        if not parts:
-            return literal_rows(self.spark, [], self.schema)
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return _min_merge(merged, None, self.keys, self.order)
-
-    def compact(self) -> None:
-        """Fold every logged batch into a new base version."""
-        from grantlake.sources.store import new_build_id
-
-        if not path_exists(self._log()):
-            return
-        last = self.spark.read.parquet(self._log()).agg(F.max("batch")).first()[0]
-        build = new_build_id()
-        written = self.bases.write_table(build, "base", self.current())
-        self.bases.commit(build, {"base": written.count()}, {"upto": str(int(last))})
-
-
-def _min_merge(current: DataFrame, delta: DataFrame | None, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the smallest row of ``current`` and ``delta`` under ``order``."""
-    both = current if delta is None else current.unionByName(delta)
-    best = F.min(F.struct(*order)).alias("_m")
-    return both.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_m.{c}").alias(c) for c in order])
-
-
-# --------------------------------------------------------------------------
-# Batch folds (plain DataFrame functions, also usable without a stream)
-# --------------------------------------------------------------------------
-
 PATENTS_SCHEMA = "patent_id string, title string, abstract string, filing_date date, year int"
 PAIRS_SCHEMA = "patent_id string, inventor_id string, seq_missing boolean, seq bigint, loc_missing boolean, location_id string"
 CPC_SCHEMA = "patent_id string, subclass string, seq_missing boolean, seq bigint, section string"
 
 
-def grant_candidates(rows: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
-    """Typed candidate rows of a grant batch (those clean_patents may keep)."""
-    d = parse_grant_date(F.col("patent_date"))
-    out = rows.select(
-        strip_ws("patent_id").alias("patent_id"),
-        blank_to_empty("patent_title").alias("title"),
-        blank_to_empty("patent_abstract").alias("abstract"),
-        d.alias("filing_date"),
-        F.year(d).alias("year"),
-    )
-    return out.filter(F.col("year").between(lo, hi) & is_filled("patent_id"))
-
-
-def grant_rejects(rows: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
-    """Grant rows rejected on their own values, with the reason."""
-    d = parse_grant_date(F.col("patent_date"))
-    reason = (
-        F.when(d.isNull(), "bad_date")
-        .when(~F.year(d).between(lo, hi), "out_of_window")
-        .when(~is_filled(strip_ws("patent_id")), "blank_id")
-    )
-    return rows.select("patent_id", "patent_date", "patent_title", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
-
-
-def mention_pairs(rows: DataFrame) -> DataFrame:
-    """Inventor mentions as (pair, ordering) rows; the smallest per pair wins."""
-    seq = as_long("inventor_sequence")
-    return rows.filter(F.col("inventor_id").isNotNull()).select(
-        "patent_id", "inventor_id", seq.isNull().alias("seq_missing"), seq.alias("seq"),
-        F.col("location_id").isNull().alias("loc_missing"), "location_id",
-    )
-
-
-def cpc_rows(rows: DataFrame) -> DataFrame:
-    """Classification rows as (patent, subclass, ordering) rows."""
-    seq = as_long("cpc_sequence")
-    return rows.filter(F.col("cpc_section").isNotNull()).select(
-        "patent_id", F.col("cpc_subclass").alias("subclass"), seq.isNull().alias("seq_missing"), seq.alias("seq"),
-        F.col("cpc_section").alias("section"),
-    )
-
-
 def links_from(pairs: DataFrame, patents: DataFrame) -> DataFrame:
     """inventor_links from stored pair minima and stored patents."""
     return pairs.join(patents.select("patent_id"), "patent_id", "left_semi").select(
@@ -168,17 +29,9 @@ def links_from(pairs: DataFrame, patents: DataFrame) -> DataFrame:
 
 def cpc_from(cpc_best: DataFrame, patents: DataFrame) -> DataFrame:
     """clean_cpc from stored (patent, subclass) minima and stored patents."""
-    kept = cpc_best.join(patents.select("patent_id"), "patent_id", "left_semi")
-    code = F.upper(strip_ws("section"))
-    return kept.select("patent_id", code.alias("section_code"), "subclass").filter(
-        F.col("section_code").isin(*C.CPC_SECTION_CODES)
-    )
+    return C.valid_sections(cpc_best.join(patents.select("patent_id"), "patent_id", "left_semi"))
 
 
-# --------------------------------------------------------------------------
-# Streaming jobs
-# --------------------------------------------------------------------------
-
 class GrantStreams:
     """The stored state shared by the streaming jobs under one root folder.
 
@@ -196,10 +49,9 @@ class GrantStreams:
         self.publish_every = publish_every
         self.root = root
         self.checkpoints = checkpoint_root
-        self.patents = KeyedLog(spark, root, "patents", PATENTS_SCHEMA, ["patent_id"], ["title", "abstract", "filing_date", "year"])
-        self.pairs = KeyedLog(spark, root, "mention_pairs", PAIRS_SCHEMA, ["patent_id", "inventor_id"],
-                              ["seq_missing", "seq", "loc_missing", "location_id"])
-        self.cpc = KeyedLog(spark, root, "cpc_best", CPC_SCHEMA, ["patent_id", "subclass"], ["seq_missing", "seq", "section"])
+        self.patents = KeyedLog(spark, root, "patents", PATENTS_SCHEMA, ["patent_id"], C.PATENT_ORDER)
+        self.pairs = KeyedLog(spark, root, "mention_pairs", PAIRS_SCHEMA, ["patent_id", "inventor_id"], C.MENTION_ORDER)
+        self.cpc = KeyedLog(spark, root, "cpc_best", CPC_SCHEMA, ["patent_id", "subclass"], C.CPC_ORDER)
         self.links = KeyedTable(spark, root, "inventor_links", "patent_id string, inventor_id string, location_id string")
         self.per_year = KeyedTable(spark, root, "patents_per_year", "year int, patent_count bigint")
         self.trend = KeyedTable(
@@ -223,16 +75,16 @@ class GrantStreams:
 
     # ---- per-source batch handlers: work in proportion to the batch ---------------
     def _grant_batch(self, batch: DataFrame, batch_id: int) -> None:
-        grant_rejects(batch).write.mode("overwrite").parquet(posixpath.join(self.quarantine, f"batch={batch_id:012d}"))
-        self.patents.append(grant_candidates(batch), batch_id)
+        C.early_rejections(batch).write.mode("overwrite").parquet(posixpath.join(self.quarantine, f"batch={batch_id:012d}"))
+        self.patents.append(C.patent_candidates(batch), batch_id)
         self._maybe_publish(batch_id)
 
     def _mention_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.append(mention_pairs(batch), batch_id)
+        self.pairs.append(C.mention_candidates(batch), batch_id)
         self._maybe_publish(batch_id)
 
     def _cpc_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.cpc.append(cpc_rows(batch), batch_id)
+        self.cpc.append(C.cpc_candidates(batch), batch_id)
         self._maybe_publish(batch_id)
 
     def _maybe_publish(self, batch_id: int) -> None:
