@@ -70,12 +70,13 @@ class IntegrityError(RuntimeError):
 
 
 def violations_summary(w: Warehouse) -> dict[str, int]:
-    """Violation counts per check (three small aggregate jobs)."""
-    return {
-        "primary_keys": check_primary_keys(w).count(),
-        "not_null": check_not_null(w).filter(F.col("n") > 0).count(),
-        "foreign_keys": check_foreign_keys(w).count(),
-    }
+    """Violation counts per check, computed together in one job (three rows back)."""
+    parts = [
+        check_primary_keys(w).agg(F.count(F.lit(1)).alias("n")).select(F.lit("primary_keys").alias("check"), "n"),
+        check_not_null(w).agg(F.count_if(F.col("n") > 0).alias("n")).select(F.lit("not_null").alias("check"), "n"),
+        check_foreign_keys(w).agg(F.count(F.lit(1)).alias("n")).select(F.lit("foreign_keys").alias("check"), "n"),
+    ]
+    return {r.check: r.n for r in _union(parts).collect()}
 
 
 def validate(w: Warehouse) -> None:

@@ -102,7 +102,7 @@ def _publish(
     except IntegrityError:
         store.discard(build_id)
         raise
-    counts = {name: df.count() for name, df in w.tables().items()}  # Parquet footers: cheap
+    counts = {r.table_name: r.row_count for r in table_counts(w.tables()).collect()}  # one job, seven rows
     store.commit(build_id, counts, notes)
     w.register()
     return literal_rows(spark, list(counts.items()), "table_name string, row_count bigint")
