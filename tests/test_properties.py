@@ -58,3 +58,32 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<patent_id:string,patent_date:string,patent_title:string,patent_abstract:string>" in plan
     plan = _plan(jobs.top_companies(spark, raw_dir("sf0.001")))
     assert "patent_type" not in plan and "raw_assignee_organization" not in plan
+
+
+counts = st.lists(st.tuples(st.sampled_from(["US", "DE", "JP", "", None]), st.integers(1, 4)), min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(counts)
+def test_rankings_match_plain_windows(spark, data):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from grantlake.operators import queries as Q
+    from grantlake.warehouse import Warehouse
+
+    inv = spark.createDataFrame([(f"i{k:03d}", f"N{k}", c) for k, (c, _) in enumerate(data)],
+                                "inventor_id string, name string, country string")
+    links = spark.createDataFrame([(f"p{j}", f"i{k:03d}") for k, (_, n) in enumerate(data) for j in range(n)],
+                                  "patent_id string, inventor_id string")
+    e = spark.createDataFrame([], "x string")
+    got = sorted(map(tuple, Q.inventor_rank_full(Warehouse(e, inv, e, links, e, e, e)).collect()))
+    base = links.groupBy("inventor_id").agg(F.countDistinct("patent_id").alias("patent_count")).join(inv, "inventor_id")
+    base = base.filter(F.col("country").isNotNull() & (F.col("country") != ""))
+    by_country = Window.partitionBy("country").orderBy(F.desc("patent_count"))
+    want = base.select(
+        "inventor_id", "country", F.col("name").alias("inventor"), "patent_count",
+        F.rank().over(by_country).cast("long"), F.dense_rank().over(by_country).cast("long"),
+        F.row_number().over(Window.orderBy(F.desc("patent_count"), "country", "inventor_id")).cast("long"),
+    )
+    assert got == sorted(map(tuple, want.collect()))
