@@ -43,7 +43,10 @@ def run_reports(spark: SparkSession, w: Warehouse, out_dir: str, generated_at: s
     from grantlake.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    results = {name: df.checkpoint(eager=True) for name, df in named_results(w).items()}
+    from grantlake.plans.warehouse import run_parallel
+
+    plans = named_results(w)
+    results = run_parallel({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in plans.items()})
     counts = [(name, df.count()) for name, df in results.items()]
     export_csv_reports(results, out_dir)
     share = V.country_share_of(results["top_countries"])

@@ -9,6 +9,9 @@ lazy: nothing runs until an action or a write.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +111,20 @@ def _publish(
     return literal_rows(spark, list(counts.items()), "table_name string, row_count bigint")
 
 
+def run_parallel(steps: dict[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run independent driver-side steps (each submits its own Spark jobs) at once.
+
+    Spark schedules jobs from several threads side by side, so independent
+    table writes share the executors instead of queueing; the first error
+    is raised after all steps have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def write_warehouse(
     spark: SparkSession, raw: dict[str, DataFrame], root: str,
     lo: int = C.YEAR_LO, hi: int = C.YEAR_HI, notes: dict[str, str] | None = None,
@@ -117,37 +134,47 @@ def write_warehouse(
     Tables are written in dependency order and each is read back before
     its dependants are computed, so every step starts from stored Parquet
     rather than from a growing lineage (and a lost executor only redoes
-    the current step).  Nothing is visible until the commit.
+    the current step).  After the patents, the inventor, company and
+    classification branches are independent and are written concurrently.
+    Nothing is visible until the commit.
     """
     from grantlake.sources.store import WarehouseStore, new_build_id
 
     _need(raw)
     store = WarehouseStore(spark, root)
     build = new_build_id()
+
+    def write(name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return store.write_table(build, name, df, partition_by=partition_by)
+
     try:
-        patents = store.write_table(build, "patents", C.clean_patents(raw["grants"], lo, hi), partition_by="year")
-        links = store.write_table(build, "stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
-        locations = C.clean_locations(raw["locations"])
-        inventors = store.write_table(build, "inventors", C.clean_inventors(raw["inventor_names"], links, locations))
-        cmp_links = store.write_table(build, "stage_company_links", C.company_links(raw["assignee_mentions"], patents))
-        companies = store.write_table(build, "companies", C.clean_companies(raw["assignee_names"], cmp_links))
-        final = consistent(Warehouse(
-            patents=patents,
-            inventors=inventors,
-            companies=companies,
-            patent_inventor=links.select("patent_id", "inventor_id"),
-            patent_company=cmp_links,
-            cpc_sections=C.cpc_sections(spark),
-            patent_cpc=C.clean_cpc(raw.get("cpc_current"), patents, spark),
-        ))
+        patents = write("patents", C.clean_patents(raw["grants"], lo, hi), partition_by="year")
+
+        def inventor_branch():
+            links = write("stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
+            inventors = write("inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"])))
+            pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
+            return inventors, write("patent_inventor", pi.select("patent_id", "inventor_id"))
+
+        def company_branch():
+            cmp_links = write("stage_company_links", C.company_links(raw["assignee_mentions"], patents))
+            companies = write("companies", C.clean_companies(raw["assignee_names"], cmp_links))
+            pc = cmp_links.join(companies.select("company_id"), "company_id", "left_semi")
+            return companies, write("patent_company", pc.select("patent_id", "company_id"))
+
+        def class_branch():
+            sections = write("cpc_sections", C.cpc_sections(spark).coalesce(1))
+            return sections, write("patent_cpc", C.clean_cpc(raw.get("cpc_current"), patents, spark))
+
+        out = run_parallel({"inventors": inventor_branch, "companies": company_branch, "classes": class_branch})
         stored = Warehouse(
             patents=patents,
-            inventors=inventors,
-            companies=companies,
-            patent_inventor=store.write_table(build, "patent_inventor", final.patent_inventor),
-            patent_company=store.write_table(build, "patent_company", final.patent_company),
-            cpc_sections=store.write_table(build, "cpc_sections", final.cpc_sections.coalesce(1)),
-            patent_cpc=store.write_table(build, "patent_cpc", final.patent_cpc),
+            inventors=out["inventors"][0],
+            companies=out["companies"][0],
+            patent_inventor=out["inventors"][1],
+            patent_company=out["companies"][1],
+            cpc_sections=out["classes"][0],
+            patent_cpc=out["classes"][1],
         )
     except BaseException:
         store.discard(build)
@@ -203,10 +230,12 @@ def load_warehouse(spark: SparkSession, clean_dir: str, root: str) -> DataFrame:
     store = WarehouseStore(spark, root)
     build = new_build_id()
     try:
-        stored = {
-            name: store.write_table(build, name, tables[name], partition_by="year" if name == "patents" else None)
+        stored = run_parallel({
+            name: (lambda name=name: store.write_table(
+                build, name, tables[name], partition_by="year" if name == "patents" else None
+            ))
             for name in WAREHOUSE_SCHEMAS
-        }
+        })
     except BaseException:
         store.discard(build)
         raise
@@ -240,33 +269,44 @@ def write_synthetic_warehouse(
         if cap is not None:
             patents = stratified_sample(patents, "year", "patent_id", cap=cap, seed=seed)
         patents = store.write_table(build, "patents", patents, partition_by="year")
-        if real_inventors:
-            links = store.write_table(build, "stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
-            inventors = store.write_table(
-                build, "inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"]))
-            )
-            pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
-        else:
-            inventors = store.write_table(
-                build, "inventors", G.generate_inventors(spark, raw["locations"], n=n_inventors, seed=seed)
-            )
-            pi = G.generate_inventor_links(patents, inventors, seed=seed + 2)
-        if real_companies:
-            cl = store.write_table(build, "stage_company_links", C.company_links(raw["assignee_mentions"], patents))
-            companies = store.write_table(build, "companies", C.clean_companies(raw["assignee_names"], cl))
-            pc = cl.join(companies.select("company_id"), "company_id", "left_semi")
-        else:
-            companies = store.write_table(build, "companies", G.generate_companies(spark, n=n_companies, seed=seed + 1))
-            pc = G.generate_company_links(patents, companies, seed=seed + 2)
-        cpc = C.clean_cpc(raw.get("cpc_current") if use_cpc else None, patents, spark)
+        def inventor_branch():
+            if real_inventors:
+                links = store.write_table(build, "stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
+                inventors = store.write_table(
+                    build, "inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"]))
+                )
+                pi = links.join(inventors.select("inventor_id"), "inventor_id", "left_semi")
+            else:
+                inventors = store.write_table(
+                    build, "inventors", G.generate_inventors(spark, raw["locations"], n=n_inventors, seed=seed)
+                )
+                pi = G.generate_inventor_links(patents, inventors, seed=seed + 2)
+            return inventors, store.write_table(build, "patent_inventor", pi.select("patent_id", "inventor_id"))
+
+        def company_branch():
+            if real_companies:
+                cl = store.write_table(build, "stage_company_links", C.company_links(raw["assignee_mentions"], patents))
+                companies = store.write_table(build, "companies", C.clean_companies(raw["assignee_names"], cl))
+                pc = cl.join(companies.select("company_id"), "company_id", "left_semi")
+            else:
+                companies = store.write_table(build, "companies", G.generate_companies(spark, n=n_companies, seed=seed + 1))
+                pc = G.generate_company_links(patents, companies, seed=seed + 2)
+            return companies, store.write_table(build, "patent_company", pc.select("patent_id", "company_id"))
+
+        def class_branch():
+            cpc = C.clean_cpc(raw.get("cpc_current") if use_cpc else None, patents, spark)
+            sections = store.write_table(build, "cpc_sections", C.cpc_sections(spark).coalesce(1))
+            return sections, store.write_table(build, "patent_cpc", cpc)
+
+        out = run_parallel({"inventors": inventor_branch, "companies": company_branch, "classes": class_branch})
         stored = Warehouse(
             patents=patents,
-            inventors=inventors,
-            companies=companies,
-            patent_inventor=store.write_table(build, "patent_inventor", pi.select("patent_id", "inventor_id")),
-            patent_company=store.write_table(build, "patent_company", pc.select("patent_id", "company_id")),
-            cpc_sections=store.write_table(build, "cpc_sections", C.cpc_sections(spark).coalesce(1)),
-            patent_cpc=store.write_table(build, "patent_cpc", cpc),
+            inventors=out["inventors"][0],
+            companies=out["companies"][0],
+            patent_inventor=out["inventors"][1],
+            patent_company=out["companies"][1],
+            cpc_sections=out["classes"][0],
+            patent_cpc=out["classes"][1],
         )
     except BaseException:
         store.discard(build)
