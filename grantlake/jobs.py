@@ -351,13 +351,13 @@ def load_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def export_csv_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the six report files; returns their data row counts."""
-    results = R.named_results(_wh(spark, raw_dir))
+    results = R.named_results(W.checkpointed_warehouse(spark, _raw(spark, raw_dir)))
     return export_reports_to(results, _run_dir(spark, raw_dir, "reports"))
 
 
 def json_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The one-row summary document (also written as JSON)."""
-    w = _wh(spark, raw_dir)
+    w = W.checkpointed_warehouse(spark, _raw(spark, raw_dir))
     report = S.json_report(
         spark,
         w.patents.agg(F.count(F.lit(1)).alias("n")),
@@ -369,7 +369,7 @@ def json_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the nine named queries once; write report files and the summary."""
-    return R.run_reports(spark, _wh(spark, raw_dir), _run_dir(spark, raw_dir, "reports"))
+    return R.run_reports(spark, W.checkpointed_warehouse(spark, _raw(spark, raw_dir)), _run_dir(spark, raw_dir, "reports"))
 
 
 def full_batch_run(spark: SparkSession, raw_dir: str) -> DataFrame:

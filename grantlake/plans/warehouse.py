@@ -125,56 +125,65 @@ def run_parallel(steps: dict[str, Callable[[], Any]]) -> dict[str, Any]:
     return {name: f.result() for name, f in futures.items()}
 
 
+def _build_tables(
+    spark: SparkSession, raw: dict[str, DataFrame], save: Callable[..., DataFrame], lo: int, hi: int
+) -> Warehouse:
+    """Clean the raw tables into the warehouse, saving each table as it is made.
+
+    ``save(name, df, partition_by)`` stores a table and returns it read back,
+    so dependants start from stored data rather than from a growing
+    lineage (and a lost executor only redoes the current step).  After the
+    patents, the inventor, company and classification branches are
+    independent and are saved concurrently.
+    """
+    patents = save("patents", C.clean_patents(raw["grants"], lo, hi), "year")
+
+    def inventor_branch():
+        links = save("stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents), None)
+        inventors = save("inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"])), None)
+        pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
+        return inventors, save("patent_inventor", pi.select("patent_id", "inventor_id"), None)
+
+    def company_branch():
+        cmp_links = save("stage_company_links", C.company_links(raw["assignee_mentions"], patents), None)
+        companies = save("companies", C.clean_companies(raw["assignee_names"], cmp_links), None)
+        pc = cmp_links.join(companies.select("company_id"), "company_id", "left_semi")
+        return companies, save("patent_company", pc.select("patent_id", "company_id"), None)
+
+    def class_branch():
+        sections = save("cpc_sections", C.cpc_sections(spark).coalesce(1), None)
+        return sections, save("patent_cpc", C.clean_cpc(raw.get("cpc_current"), patents, spark), None)
+
+    out = run_parallel({"inventors": inventor_branch, "companies": company_branch, "classes": class_branch})
+    return Warehouse(
+        patents=patents,
+        inventors=out["inventors"][0],
+        companies=out["companies"][0],
+        patent_inventor=out["inventors"][1],
+        patent_company=out["companies"][1],
+        cpc_sections=out["classes"][0],
+        patent_cpc=out["classes"][1],
+    )
+
+
 def write_warehouse(
     spark: SparkSession, raw: dict[str, DataFrame], root: str,
     lo: int = C.YEAR_LO, hi: int = C.YEAR_HI, notes: dict[str, str] | None = None,
 ) -> DataFrame:
     """Clean the raw tables, validate and publish a complete warehouse build.
 
-    Tables are written in dependency order and each is read back before
-    its dependants are computed, so every step starts from stored Parquet
-    rather than from a growing lineage (and a lost executor only redoes
-    the current step).  After the patents, the inventor, company and
-    classification branches are independent and are written concurrently.
-    Nothing is visible until the commit.
+    Each table is written into the new build's folder as it is made (see
+    :func:`_build_tables`); nothing is visible until the commit, and a
+    failed or invalid build is removed.  Returns (table_name, row_count).
     """
     from grantlake.sources.store import WarehouseStore, new_build_id
 
     _need(raw)
     store = WarehouseStore(spark, root)
     build = new_build_id()
-
-    def write(name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        return store.write_table(build, name, df, partition_by=partition_by)
-
     try:
-        patents = write("patents", C.clean_patents(raw["grants"], lo, hi), partition_by="year")
-
-        def inventor_branch():
-            links = write("stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
-            inventors = write("inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"])))
-            pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
-            return inventors, write("patent_inventor", pi.select("patent_id", "inventor_id"))
-
-        def company_branch():
-            cmp_links = write("stage_company_links", C.company_links(raw["assignee_mentions"], patents))
-            companies = write("companies", C.clean_companies(raw["assignee_names"], cmp_links))
-            pc = cmp_links.join(companies.select("company_id"), "company_id", "left_semi")
-            return companies, write("patent_company", pc.select("patent_id", "company_id"))
-
-        def class_branch():
-            sections = write("cpc_sections", C.cpc_sections(spark).coalesce(1))
-            return sections, write("patent_cpc", C.clean_cpc(raw.get("cpc_current"), patents, spark))
-
-        out = run_parallel({"inventors": inventor_branch, "companies": company_branch, "classes": class_branch})
-        stored = Warehouse(
-            patents=patents,
-            inventors=out["inventors"][0],
-            companies=out["companies"][0],
-            patent_inventor=out["inventors"][1],
-            patent_company=out["companies"][1],
-            cpc_sections=out["classes"][0],
-            patent_cpc=out["classes"][1],
+        stored = _build_tables(
+            spark, raw, lambda name, df, part: store.write_table(build, name, df, partition_by=part), lo, hi
         )
     except BaseException:
         store.discard(build)
@@ -182,6 +191,21 @@ def write_warehouse(
     return _publish(spark, store, build, stored, notes)
 
 
+def checkpointed_warehouse(
+    spark: SparkSession, raw: dict[str, DataFrame], lo: int = C.YEAR_LO, hi: int = C.YEAR_HI
+) -> Warehouse:
+    """The warehouse with every table checkpointed, for running many queries once.
+
+    Checkpoints go to the session's shared checkpoint folder; nothing is
+    published.
+    """
+    from grantlake.session import ensure_checkpoint_dir
+
+    _need(raw)
+    ensure_checkpoint_dir(spark)
+    return _build_tables(spark, raw, lambda name, df, part: df.checkpoint(eager=True), lo, hi)
+
+
 def stored_warehouse(spark: SparkSession, root: str, build_id: str | None = None) -> Warehouse:
     """The newest committed warehouse under ``root`` (or a given build)."""
     from grantlake.schemas import WAREHOUSE_SCHEMAS
