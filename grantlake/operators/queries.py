@@ -125,20 +125,15 @@ def company_yearly_average(w: Warehouse, limit: int | None = 10) -> DataFrame:
     return _limit(out, limit)
 
 
-def inventor_rank_full(w: Warehouse) -> DataFrame:
-    """Every inventor with a country, ranked within the country and globally.
-
-    country_rank = 1 + inventors of the country with a higher count;
-    country_dense_rank = 1 + distinct higher counts in the country;
-    global_row = position over all by (count desc, country, inventor_id).
-
-    The ranks come from a histogram of (country, count) pairs, which is
-    small (bounded by the distinct counts per country), so no window ever
-    holds all inventors of one country.  global_row comes from
-    :func:`global_row_number`, a range-partitioned global sort, so a
-    (count, country) group holding a third of all inventors is still spread
-    over many tasks.  This materialises the numbered inventors (a
-    checkpoint) when called.
+def _ranked_base(w: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """(inventors with a country and their counts, the (country, count) histogram with ranks).
+
+    country_rank = 1 + inventors of the country with a higher count and
+    country_dense_rank = 1 + distinct higher counts in the country, both
+    read off the histogram, which is small (bounded by the distinct counts
+    per country), so no window ever holds all inventors of one country.
+    The histogram also carries ``_before``: the inventors ahead of the
+    (count, country) group in the global order (count desc, country).
     """
     inv = w.inventors.filter(is_filled("country"))
     counts = w.patent_inventor.groupBy("inventor_id").agg(F.countDistinct("patent_id").alias("patent_count"))
@@ -148,25 +143,62 @@ def inventor_rank_full(w: Warehouse) -> DataFrame:
     hist = base.groupBy("country", "patent_count").agg(F.count(F.lit(1)).alias("n"))
     by_country = Window.partitionBy("country").orderBy(F.desc("patent_count"))
     above = by_country.rowsBetween(Window.unboundedPreceding, -1)
+    globally = Window.orderBy(F.desc("patent_count"), "country").rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(
         "country", "patent_count",
-        (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("country_rank"),
+        (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("long").alias("country_rank"),
         F.row_number().over(by_country).cast("long").alias("country_dense_rank"),
+        F.coalesce(F.sum("n").over(globally), F.lit(0)).alias("_before"),
     )
+    return base, ranks
+
+
+def inventor_rank_full(w: Warehouse) -> DataFrame:
+    """Every inventor with a country, ranked within the country and globally.
+
+    country_rank = 1 + inventors of the country with a higher count;
+    country_dense_rank = 1 + distinct higher counts in the country;
+    global_row = position over all by (count desc, country, inventor_id).
+
+    Ranks come from the small (country, count) histogram.  global_row comes
+    from :func:`global_row_number`, a range-partitioned global sort, so a
+    (count, country) group holding a third of all inventors is still spread
+    over many tasks.  This materialises the numbered inventors (a
+    checkpoint) when called.
+    """
+    base, ranks = _ranked_base(w)
     rowed = global_row_number(
         base, [F.desc("patent_count"), F.col("country"), F.col("inventor_id")], "global_row"
     )
-    return rowed.join(ranks, ["country", "patent_count"]).select(
-        "inventor_id", "country", "inventor", "patent_count",
-        F.col("country_rank").cast("long"), "country_dense_rank", F.col("global_row").cast("long"),
+    return rowed.join(ranks.drop("_before"), ["country", "patent_count"]).select(
+        "inventor_id", "country", "inventor", "patent_count", "country_rank", "country_dense_rank",
+        F.col("global_row").cast("long"),
     )
 
 
 def inventor_rank_by_country(w: Warehouse, limit: int | None = 50) -> DataFrame:
-    """:func:`inventor_rank_full` ordered by country, rank, id; first ``limit`` overall."""
-    out = inventor_rank_full(w).orderBy("country", "country_rank", "inventor_id")
-    out = _limit(out, limit)
-    return out.select("country", "inventor", "patent_count", "country_rank", "country_dense_rank", "global_row")
+    """The ranking ordered by country, rank, id; first ``limit`` rows overall.
+
+    With a limit, the first rows are a distributed top-k and their global
+    row numbers need no global sort: a selected inventor's position is the
+    number of inventors ahead of its (count, country) group (from the
+    histogram) plus its place among the *selected* members of that group,
+    because every group member with a smaller id sorts before it and is
+    therefore selected too.
+    """
+    if limit is None:
+        out = inventor_rank_full(w).orderBy("country", "country_rank", "inventor_id")
+        return out.select("country", "inventor", "patent_count", "country_rank", "country_dense_rank", "global_row")
+    base, ranks = _ranked_base(w)
+    top = base.join(ranks, ["country", "patent_count"]).orderBy("country", "country_rank", "inventor_id").limit(limit)
+    within = Window.partitionBy("country", "patent_count").orderBy("inventor_id")  # at most `limit` rows
+    out = top.select(
+        "country", "inventor", "patent_count", "country_rank", "country_dense_rank", "inventor_id",
+        (F.col("_before") + F.row_number().over(within)).cast("long").alias("global_row"),
+    )
+    return out.orderBy("country", "country_rank", "inventor_id").select(
+        "country", "inventor", "patent_count", "country_rank", "country_dense_rank", "global_row"
+    )
 
 
 def cpc_section_counts(w: Warehouse) -> DataFrame:

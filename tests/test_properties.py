@@ -77,7 +77,8 @@ def test_rankings_match_plain_windows(spark, data):
     links = spark.createDataFrame([(f"p{j}", f"i{k:03d}") for k, (_, n) in enumerate(data) for j in range(n)],
                                   "patent_id string, inventor_id string")
     e = spark.createDataFrame([], "x string")
-    got = sorted(map(tuple, Q.inventor_rank_full(Warehouse(e, inv, e, links, e, e, e)).collect()))
+    w = Warehouse(e, inv, e, links, e, e, e)
+    got = sorted(map(tuple, Q.inventor_rank_full(w).collect()))
     base = links.groupBy("inventor_id").agg(F.countDistinct("patent_id").alias("patent_count")).join(inv, "inventor_id")
     base = base.filter(F.col("country").isNotNull() & (F.col("country") != ""))
     by_country = Window.partitionBy("country").orderBy(F.desc("patent_count"))
@@ -87,3 +88,7 @@ def test_rankings_match_plain_windows(spark, data):
         F.row_number().over(Window.orderBy(F.desc("patent_count"), "country", "inventor_id")).cast("long"),
     )
     assert got == sorted(map(tuple, want.collect()))
+
+    first = [tuple(r) for r in Q.inventor_rank_by_country(w, limit=7).collect()]
+    ordered = sorted(got, key=lambda r: (r[1], r[4], r[0]))[:7]
+    assert first == [(r[1], r[2], r[3], r[4], r[5], r[6]) for r in ordered]
