@@ -92,10 +92,11 @@ def term_text(c: str | Column) -> Column:
     the remaining non-ASCII letters and digits become ``_``: both keep the
     word/non-word class they have in Unicode, and neither can be part of a
     term, so :data:`TERM_PATTERN` then finds exactly the Unicode-aware terms.
+    Pure-ASCII texts (most of them) skip the two replacements.
     """
     t = F.lower(col_(c))
-    t = F.regexp_replace(t, NON_WORD_NON_ASCII, " ")
-    return F.regexp_replace(t, NON_ASCII, "_")
+    folded = F.regexp_replace(F.regexp_replace(t, NON_WORD_NON_ASCII, " "), NON_ASCII, "_")
+    return F.when(t.rlike(NON_ASCII), folded).otherwise(t)
 
 
 def extract_terms(c: str | Column) -> Column:
