@@ -33,13 +33,11 @@ from pyspark.sql import functions as F
 
 from grantlake.operators import cleaning as C
 from grantlake.plans.warehouse import _publish, consistent
+from grantlake.schemas import CPC_CANDIDATES, MENTION_CANDIDATES, PATENT_CANDIDATES
 from grantlake.sources.keyed import KeyedLog
 from grantlake.sources.store import WarehouseStore, new_build_id
 from grantlake.warehouse import Warehouse
 
-PATENTS_SCHEMA = "patent_id string, title string, abstract string, filing_date date, year int"
-PAIRS_SCHEMA = "patent_id string, inventor_id string, seq_missing boolean, seq bigint, loc_missing boolean, location_id string"
-CPC_SCHEMA = "patent_id string, subclass string, seq_missing boolean, seq bigint, section string"
 
 
 class RawLogs:
@@ -48,8 +46,8 @@ class RawLogs:
     def __init__(self, spark: SparkSession, root: str):
         base = posixpath.join(root, "logs")
         self.spark = spark
-        self.patents = KeyedLog(spark, base, "patents", PATENTS_SCHEMA, ["patent_id"], C.PATENT_ORDER)
-        self.pairs = KeyedLog(spark, base, "mention_pairs", PAIRS_SCHEMA, ["patent_id", "inventor_id"], C.MENTION_ORDER)
+        self.patents = KeyedLog(spark, base, "patents", PATENT_CANDIDATES, ["patent_id"], C.PATENT_ORDER)
+        self.pairs = KeyedLog(spark, base, "mention_pairs", MENTION_CANDIDATES, ["patent_id", "inventor_id"], C.MENTION_ORDER)
         self.locations = KeyedLog(spark, base, "locations", "location_id string, country string",
                                   ["location_id"], ["country"], largest=True)
         self.names = KeyedLog(spark, base, "inventor_names", "inventor_id string, name string", ["inventor_id"], ["name"])
@@ -57,7 +55,7 @@ class RawLogs:
                                       ["patent_id", "company_id"], [])
         self.organisations = KeyedLog(spark, base, "organisations", "assignee_id string, name string",
                                       ["assignee_id"], ["name"])
-        self.cpc = KeyedLog(spark, base, "cpc_best", CPC_SCHEMA, ["patent_id", "subclass"], C.CPC_ORDER)
+        self.cpc = KeyedLog(spark, base, "cpc_best", CPC_CANDIDATES, ["patent_id", "subclass"], C.CPC_ORDER)
 
     def append(self, rows: dict[str, DataFrame], seq: int) -> None:
         """Fold one delivery's raw rows into the logs under ``seq``."""

@@ -104,3 +104,11 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 # Clean tables handed from the cleaning step to the load step (all but the
 # fixed section lookup).
 CLEAN_TABLES = ("patents", "inventors", "companies", "patent_inventor", "patent_company", "patent_cpc")
+
+# Reduced, foldable forms of raw tables kept by incremental jobs: the rows
+# the cleaning compares per key (see ``operators.cleaning.keep_smallest``).
+PATENT_CANDIDATES = "patent_id string, title string, abstract string, filing_date date, year int"
+MENTION_CANDIDATES = (
+    "patent_id string, inventor_id string, seq_missing boolean, seq bigint, loc_missing boolean, location_id string"
+)
+CPC_CANDIDATES = "patent_id string, subclass string, seq_missing boolean, seq bigint, section string"

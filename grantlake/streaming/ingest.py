@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from grantlake.functions.rows import literal_rows
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
-from grantlake.schemas import RAW_SCHEMAS
+from grantlake.schemas import CPC_CANDIDATES, MENTION_CANDIDATES, PATENT_CANDIDATES, RAW_SCHEMAS
 from grantlake.sources.keyed import KeyedLog, KeyedTable
 from grantlake.warehouse import Warehouse
 
-PATENTS_SCHEMA = "patent_id string, title string, abstract string, filing_date date, year int"
-PAIRS_SCHEMA = "patent_id string, inventor_id string, seq_missing boolean, seq bigint, loc_missing boolean, location_id string"
-CPC_SCHEMA = "patent_id string, subclass string, seq_missing boolean, seq bigint, section string"
 
 
 def links_from(pairs: DataFrame, patents: DataFrame) -> DataFrame:
@@ -47,11 +44,12 @@ class GrantStreams:
         self.spark = spark
         self.derived = set(derived)
         self.publish_every = publish_every
+        self.continuous = False
         self.root = root
         self.checkpoints = checkpoint_root
-        self.patents = KeyedLog(spark, root, "patents", PATENTS_SCHEMA, ["patent_id"], C.PATENT_ORDER)
-        self.pairs = KeyedLog(spark, root, "mention_pairs", PAIRS_SCHEMA, ["patent_id", "inventor_id"], C.MENTION_ORDER)
-        self.cpc = KeyedLog(spark, root, "cpc_best", CPC_SCHEMA, ["patent_id", "subclass"], C.CPC_ORDER)
+        self.patents = KeyedLog(spark, root, "patents", PATENT_CANDIDATES, ["patent_id"], C.PATENT_ORDER)
+        self.pairs = KeyedLog(spark, root, "mention_pairs", MENTION_CANDIDATES, ["patent_id", "inventor_id"], C.MENTION_ORDER)
+        self.cpc = KeyedLog(spark, root, "cpc_best", CPC_CANDIDATES, ["patent_id", "subclass"], C.CPC_ORDER)
         self.links = KeyedTable(spark, root, "inventor_links", "patent_id string, inventor_id string, location_id string")
         self.per_year = KeyedTable(spark, root, "patents_per_year", "year int, patent_count bigint")
         self.trend = KeyedTable(
@@ -92,8 +90,6 @@ class GrantStreams:
             self.publish(f"batch:{batch_id}")
 
     # ---- running ------------------------------------------------------------------
-    continuous = False
-
     def start(self, table: str, source_dir: str, files_per_batch: int | None = None, available_now: bool = True):
         """Start the stream of one raw table (``grants``, ``inventor_mentions`` or ``cpc_current``)."""
         handlers: dict[str, Callable] = {
