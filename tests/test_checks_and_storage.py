@@ -157,3 +157,25 @@ def test_approximate_counts_stay_within_five_percent(spark):
     est = {r.country: r.approx_patent_count for r in V.approx_country_patent_counts(w).collect()}
     exact = {"US": 6667, "DE": 13333}
     assert all(abs(est[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
+
+
+def test_failed_rebuild_leaves_previous_build_readable(spark, scratch):
+    from grantlake.sources.raw import read_raw_tables
+    from tests.conftest import raw_dir
+
+    raw = read_raw_tables(spark, raw_dir("sf0.001"))
+    root = os.path.join(scratch, "wh")
+    first = {r.table_name: r.row_count for r in W.write_warehouse(spark, raw, root).collect()}
+    before = WarehouseStore(spark, root).current_build()
+    broken = dict(raw)
+    # a step that fails while the new build is being written
+    broken["inventor_names"] = raw["inventor_names"].withColumn(
+        "inventor_id", F.when(F.col("inventor_id").isNotNull(), F.raise_error(F.lit("stopped"))).cast("string")
+    )
+    with pytest.raises(Exception):
+        W.write_warehouse(spark, broken, root)
+    store = WarehouseStore(spark, root)
+    assert store.current_build() == before
+    assert sorted(os.listdir(os.path.join(root, "builds"))) == [before]
+    again = {r.table_name: r.row_count for r in W.write_warehouse(spark, raw, root).collect()}
+    assert again == first and store.current_build() != before
