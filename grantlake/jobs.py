@@ -95,9 +95,19 @@ def cpc_section_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- cleaning steps ----------------------------------------------------------
 
+def _written(spark: SparkSession, raw_dir: str, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table of this run and return it read back."""
+    path = _run_dir(spark, raw_dir, posixpath.join("tables", name))
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def clean_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One typed row per patent granted 2020-2024."""
-    return C.clean_patents(_raw(spark, raw_dir)["grants"])
+    """One typed row per patent granted 2020-2024 (written as the patents table)."""
+    return _written(spark, raw_dir, "patents", C.clean_patents(_raw(spark, raw_dir)["grants"]), "year")
 
 
 def parse_grant_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -111,8 +121,8 @@ def filter_year_window(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def grant_rejections(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw grant rows the patent cleaning drops, with the reason."""
-    return C.grant_rejections(_raw(spark, raw_dir)["grants"])
+    """Raw grant rows the patent cleaning drops, with the reason (written as a quarantine table)."""
+    return _written(spark, raw_dir, "grant_quarantine", C.grant_rejections(_raw(spark, raw_dir)["grants"]))
 
 
 def clean_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -146,8 +156,8 @@ def referenced_inventors(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def clean_inventors(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One named inventor per linked inventor, with the modal country."""
-    return candidate_tables(spark, _raw(spark, raw_dir)).inventors
+    """One named inventor per linked inventor, with the modal country (written as the inventors table)."""
+    return _written(spark, raw_dir, "inventors", candidate_tables(spark, _raw(spark, raw_dir)).inventors)
 
 
 def company_links(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -163,13 +173,13 @@ def referenced_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def clean_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One named company per linked organisation."""
-    return candidate_tables(spark, _raw(spark, raw_dir)).companies
+    """One named company per linked organisation (written as the companies table)."""
+    return _written(spark, raw_dir, "companies", candidate_tables(spark, _raw(spark, raw_dir)).companies)
 
 
 def clean_cpc(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Classification sections of kept patents, one row per subclass."""
-    return candidate_tables(spark, _raw(spark, raw_dir)).patent_cpc
+    """Classification sections of kept patents, one row per subclass (written as the patent_cpc table)."""
+    return _written(spark, raw_dir, "patent_cpc", candidate_tables(spark, _raw(spark, raw_dir)).patent_cpc)
 
 
 # ---- derived views ----------------------------------------------------------
