@@ -24,9 +24,14 @@ def _limit(df: DataFrame, limit: int | None) -> DataFrame:
     return df if limit is None else df.limit(limit)
 
 
+def _patents_per_entity(w: Warehouse) -> F.Column:
+    """Distinct patents of one entity's links: a row count when pairs are unique."""
+    return F.count(F.lit(1)) if w.unique_links else F.countDistinct("patent_id")
+
+
 def inventor_patent_counts(w: Warehouse) -> DataFrame:
     """Distinct patents per inventor id, for inventors in the inventors table."""
-    counts = w.patent_inventor.groupBy("inventor_id").agg(F.countDistinct("patent_id").alias("patent_count"))
+    counts = w.patent_inventor.groupBy("inventor_id").agg(_patents_per_entity(w).alias("patent_count"))
     return counts.join(w.inventors, "inventor_id").select(
         "inventor_id", F.col("name").alias("inventor"), "country", "patent_count"
     )
@@ -39,7 +44,7 @@ def top_inventors(w: Warehouse, limit: int | None = 10) -> DataFrame:
 
 
 def company_patent_counts(w: Warehouse) -> DataFrame:
-    counts = w.patent_company.groupBy("company_id").agg(F.countDistinct("patent_id").alias("patent_count"))
+    counts = w.patent_company.groupBy("company_id").agg(_patents_per_entity(w).alias("patent_count"))
     return counts.join(w.companies, "company_id").select(
         "company_id", F.col("name").alias("company"), "patent_count"
     )
@@ -109,7 +114,7 @@ def company_yearly_average(w: Warehouse, limit: int | None = 10) -> DataFrame:
     dated = w.patents.filter(F.col("year").isNotNull()).select("patent_id", "year")
     per_year = (
         w.patent_company.join(dated, "patent_id")
-        .groupBy("company_id", "year").agg(F.countDistinct("patent_id").alias("n"))
+        .groupBy("company_id", "year").agg(_patents_per_entity(w).alias("n"))
     )
     stats = per_year.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("years_active"), F.sum("n").alias("total_patents")
@@ -136,7 +141,7 @@ def _ranked_base(w: Warehouse) -> tuple[DataFrame, DataFrame]:
     (count, country) group in the global order (count desc, country).
     """
     inv = w.inventors.filter(is_filled("country"))
-    counts = w.patent_inventor.groupBy("inventor_id").agg(F.countDistinct("patent_id").alias("patent_count"))
+    counts = w.patent_inventor.groupBy("inventor_id").agg(_patents_per_entity(w).alias("patent_count"))
     base = counts.join(inv, "inventor_id").select(
         "inventor_id", "country", F.col("name").alias("inventor"), "patent_count"
     )

@@ -215,9 +215,11 @@ def stored_warehouse(spark: SparkSession, root: str, build_id: str | None = None
     build_id = build_id or store.current_build()
     if build_id is None:
         raise FileNotFoundError(f"no committed warehouse under {root}")
-    return Warehouse(**{
-        t: store.read_table(t, build_id, schema=WAREHOUSE_SCHEMAS[t]) for t in WAREHOUSE_SCHEMAS
-    })
+    # A committed build passed the key checks, so its link pairs are unique.
+    return Warehouse(
+        **{t: store.read_table(t, build_id, schema=WAREHOUSE_SCHEMAS[t]) for t in WAREHOUSE_SCHEMAS},
+        unique_links=True,
+    )
 
 
 def load_warehouse(spark: SparkSession, clean_dir: str, root: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+TABLES = ("patents", "inventors", "companies", "patent_inventor", "patent_company", "cpc_sections", "patent_cpc")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -18,9 +20,13 @@ class Warehouse:
     patent_company: DataFrame
     cpc_sections: DataFrame
     patent_cpc: DataFrame
+    # True when the link tables are known to hold each (patent, entity) pair
+    # once (a validated, stored build): per-entity distinct patent counts
+    # are then plain row counts, saving a shuffle.
+    unique_links: bool = False
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in TABLES}
 
     def register(self, prefix: str = "") -> None:
         """Expose every table as a temporary view for ``spark.sql``."""

@@ -179,3 +179,20 @@ def test_failed_rebuild_leaves_previous_build_readable(spark, scratch):
     assert sorted(os.listdir(os.path.join(root, "builds"))) == [before]
     again = {r.table_name: r.row_count for r in W.write_warehouse(spark, raw, root).collect()}
     assert again == first and store.current_build() != before
+
+
+def test_queries_on_a_stored_build_equal_the_lazy_ones(spark, scratch):
+    from grantlake.operators import queries as Q
+    from grantlake.plans.reports import NAMED_QUERIES
+    from grantlake.sources.raw import read_raw_tables
+    from tests.conftest import raw_dir
+
+    raw = read_raw_tables(spark, raw_dir("sf0.01"))
+    root = os.path.join(scratch, "wh")
+    W.write_warehouse(spark, raw, root)
+    stored, lazy = W.stored_warehouse(spark, root), W.warehouse_from_raw(spark, raw)
+    assert stored.unique_links and not lazy.unique_links
+    for name in NAMED_QUERIES + ("inventor_rank_full",):
+        a = [tuple(r) for r in getattr(Q, name)(stored).collect()]
+        b = [tuple(r) for r in getattr(Q, name)(lazy).collect()]
+        assert (a == b) if name != "inventor_rank_full" else (sorted(a) == sorted(b)), name
