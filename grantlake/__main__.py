@@ -6,6 +6,7 @@ Commands
   report    run the named queries on the newest build; write reports
   batch     build, then report (stops at the first failure)
   query     print one query's result (any job of ``grantlake.jobs``)
+  ingest    stage zipped TSV deliveries (--archives DIR) as raw Parquet tables under --raw
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from grantlake.sources.raw import read_raw_tables
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="grantlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("command", choices=["build", "synthetic", "report", "batch", "query"])
+    p.add_argument("command", choices=["build", "synthetic", "report", "batch", "query", "ingest"])
+    p.add_argument("--archives", help="folder of zipped TSV deliveries, for ingest")
+    p.add_argument("--staging", help="shared staging folder for ingest (default: <raw>/_staging)")
     p.add_argument("--raw", required=True, help="folder of the raw tables (<name>.parquet)")
     p.add_argument("--out", help="warehouse folder (default: under spark.sql.warehouse.dir)")
     p.add_argument("--reports", help="folder for report files (default: <out>/reports)")
@@ -40,6 +43,16 @@ def main(argv: list[str] | None = None) -> None:
         warehouse.write_synthetic_warehouse(spark, read_raw_tables(spark, a.raw), out).show(truncate=False)
     if a.command in ("report", "batch"):
         reports.run_reports(spark, warehouse.stored_warehouse(spark, out), report_dir).show(truncate=False)
+    if a.command == "ingest":
+        import glob
+
+        from grantlake.sources.raw import archives_in, ingest_zipped_tsv
+
+        archives = archives_in(sorted(glob.glob(posixpath.join(a.archives, "*.zip"))))
+        staged = ingest_zipped_tsv(spark, archives, a.staging or posixpath.join(a.raw, "_staging"), a.raw)
+        for name, df in staged.items():
+            print(name, len(df.columns), "columns")
+        return
     if a.command == "query":
         getattr(jobs, a.name)(spark, a.raw).show(50, truncate=False)
 

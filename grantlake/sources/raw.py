@@ -172,3 +172,26 @@ def ingest_zipped_tsv(
         df = scan_tsv(spark, folder, keep_long_rows=(name == "grants"))
         df.write.mode("overwrite").parquet(posixpath.join(raw_dir, f"{name}.parquet"))
     return read_raw_tables(spark, raw_dir, names=tuple(staged))
+
+
+# Bulk-file names of the public grant data releases, and the raw table each holds.
+BULK_FILE_TABLES = {
+    "g_patent": "grants",
+    "g_inventor_not_disambiguated": "inventor_mentions",
+    "g_inventor_disambiguated": "inventor_names",
+    "g_assignee_not_disambiguated": "assignee_mentions",
+    "g_assignee_disambiguated": "assignee_names",
+    "g_location_disambiguated": "locations",
+    "g_cpc_current": "cpc_current",
+}
+
+
+def archives_in(folder_listing: list[str]) -> dict[str, str]:
+    """Map archive paths (``<bulk name>.tsv.zip`` or ``<table>.zip``) to raw table names."""
+    out: dict[str, str] = {}
+    for path in folder_listing:
+        stem = posixpath.basename(path).split(".")[0].lower()
+        table = BULK_FILE_TABLES.get(stem, stem if stem in RAW_SCHEMAS else None)
+        if table is not None:
+            out[table] = path
+    return out
