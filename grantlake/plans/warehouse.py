@@ -98,14 +98,18 @@ def _publish(
     On any violation the build's folder is removed and nothing becomes
     visible.  Returns (table_name, row_count) of the committed build.
     """
-    from grantlake.operators.checks import IntegrityError, validate
-
-    try:
-        validate(w)
-    except IntegrityError:
+    from grantlake.operators.checks import IntegrityError, violations_summary
+
+    # The checks and the row counts are independent jobs; run them side by side.
+    out = run_parallel({
+        "violations": lambda: violations_summary(w),
+        "counts": lambda: {r.table_name: r.row_count for r in table_counts(w.tables()).collect()},
+    })
+    found = {k: v for k, v in out["violations"].items() if v}
+    if found:
         store.discard(build_id)
-        raise
-    counts = {r.table_name: r.row_count for r in table_counts(w.tables()).collect()}  # one job, seven rows
+        raise IntegrityError(f"warehouse violates its constraints: {found}")
+    counts = out["counts"]
     store.commit(build_id, counts, notes)
     w.register()
     return literal_rows(spark, list(counts.items()), "table_name string, row_count bigint")
