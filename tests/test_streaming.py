@@ -62,3 +62,21 @@ def test_yearly_counts_follow_corrections(spark, scratch):
     _write(spark, [_grant("1", "2022-01-04", "Alpha")], RAW_SCHEMAS["grants"], grants_dir)
     got = [tuple(r) for r in ingest.stream_patents_per_year(spark, grants_dir, root, ckpt).collect()]
     assert got == [(2021, 1), (2022, 1)]
+
+
+def test_continuous_stream_can_stop_and_restart(spark, scratch):
+    grants_dir = os.path.join(scratch, "g")
+    root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    _write(spark, [_grant("1", "2021-01-05", "Zeta"), _grant("2", "2021-06-01", "B")], RAW_SCHEMAS["grants"], grants_dir)
+    s = ingest.GrantStreams(spark, root, ckpt, derived=("per_year",))
+    q = s.start("grants", grants_dir, files_per_batch=1, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    # more files arrive while the stream is stopped; the restarted stream picks up only those
+    _write(spark, [_grant("1", "2022-01-04", "Alpha"), _grant("3", "2023-02-07", "C")], RAW_SCHEMAS["grants"], grants_dir)
+    q = s.start("grants", grants_dir, files_per_batch=1, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    s.publish("manual")
+    got = [tuple(r) for r in s.per_year.current().orderBy("year").collect()]
+    assert got == [(2021, 1), (2022, 1), (2023, 1)]
