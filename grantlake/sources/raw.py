@@ -53,10 +53,6 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, names=RAW_TABLES) -> dict
     return out
 
 
-def empty_raw(spark: SparkSession, name: str) -> DataFrame:
-    return literal_rows(spark, [], RAW_SCHEMAS[name])
-
-
 def raw_file_summary(raw: dict[str, DataFrame]) -> DataFrame:
     """One row per raw table: table_name, row_count and column_count."""
     parts = [
@@ -125,7 +121,7 @@ def stage_zipped_tsv(
     """
     staging_dir = qualified(staging_dir)
     rows = [(name, qualified(path)) for name, path in archives.items()]
-    paths = spark.createDataFrame(rows, "table_name string, path string")
+    paths = literal_rows(spark, rows, "table_name string, path string")
     paths = paths.repartition(max(1, len(rows)), "table_name")
     staged = paths.mapInPandas(
         _stage_members(staging_dir), "table_name string, staged string"
