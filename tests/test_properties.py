@@ -92,3 +92,16 @@ def test_rankings_match_plain_windows(spark, data):
     first = [tuple(r) for r in Q.inventor_rank_by_country(w, limit=7).collect()]
     ordered = sorted(got, key=lambda r: (r[1], r[4], r[0]))[:7]
     assert first == [(r[1], r[2], r[3], r[4], r[5], r[6]) for r in ordered]
+
+
+names = st.lists(st.sampled_from(list("abcXYZéÉñÑøÅçÇ'-. \t") + ["van ", "MC", "o'"]), max_size=12).map("".join)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(names, min_size=1, max_size=10))
+def test_title_case_matches_python_title(spark, values):
+    from grantlake.functions.text import strip_ws, title_case
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(title_case(strip_ws("s"))).collect()]
+    assert got == [v.strip().title() for v in values]
