@@ -105,3 +105,53 @@ def test_title_case_matches_python_title(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(title_case(strip_ws("s"))).collect()]
     assert got == [v.strip().title() for v in values]
+
+
+texts = st.lists(
+    st.sampled_from(list("abzAZ019-_ .,()\t\n") + ["é", "ü", "ß", "α", "Ω", "日", "²", "́", " ", "Wi-Fi", "end-", "5g"]),
+    max_size=40,
+).map("".join)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(texts, min_size=1, max_size=8))
+def test_terms_match_python_unicode_regex(spark, values):
+    import re
+
+    from grantlake.functions.text import extract_terms
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [list(r[0]) for r in df.select(extract_terms("s")).collect()]
+    want = [re.findall(r"(?u)\b[a-z][a-z0-9\-]{2,}\b", v.lower()) for v in values]
+    assert got == want
+
+
+dates_text = st.one_of(
+    st.none(),
+    st.builds(lambda y, m, d, sep: f"{y}{sep}{m}{sep}{d}", st.integers(1990, 2030).map(str),
+              st.integers(0, 13).map(lambda m: str(m).zfill(2) if m % 2 else str(m)),
+              st.integers(0, 32).map(str), st.sampled_from(["-", "/", ""])),
+    st.sampled_from(["", "2021", " 2021-03-04", "2021-03-04 ", "n/a", "2021-3-4"]),
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(dates_text, min_size=1, max_size=10))
+def test_grant_dates_match_a_python_parse(spark, values):
+    import datetime
+    import re
+
+    from grantlake.functions.text import parse_grant_date
+
+    def reference(v):
+        if v is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", v):
+            return None
+        y, m, d = (int(x) for x in v.split("-"))
+        try:
+            return datetime.date(y, m, d)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(parse_grant_date("s")).collect()]
+    assert got == [reference(v) for v in values]
