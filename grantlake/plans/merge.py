@@ -21,7 +21,9 @@ Delivery bookkeeping goes through the warehouse commit log:
   delivery is applied at most once;
 * reads only use sequence numbers of committed deliveries (plus the one
   being merged), so rows of an abandoned, uncommitted delivery never leak
-  into a build.
+  into a build;
+* after each merge the logs are folded into base versions (compaction), so
+  a merge reads the reduced state plus the deliveries after it.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators import cleaning as C
-from grantlake.plans.warehouse import _publish, consistent
+from grantlake.plans.warehouse import _publish, consistent, run_parallel
 from grantlake.schemas import CPC_CANDIDATES, MENTION_CANDIDATES, PATENT_CANDIDATES
 from grantlake.sources.keyed import KeyedLog
 from grantlake.sources.store import WarehouseStore, new_build_id
@@ -57,6 +59,9 @@ class RawLogs:
                                       ["assignee_id"], ["name"])
         self.cpc = KeyedLog(spark, base, "cpc_best", CPC_CANDIDATES, ["patent_id", "subclass"], C.CPC_ORDER)
 
+    def logs(self) -> list[KeyedLog]:
+        return [self.patents, self.pairs, self.locations, self.names, self.company_links, self.organisations, self.cpc]
+
     def append(self, rows: dict[str, DataFrame], seq: int) -> None:
         """Fold one delivery's raw rows into the logs under ``seq``."""
         folds = {
@@ -145,4 +150,8 @@ def merge_delivery(spark: SparkSession, root: str, delivery_id: str, rows: dict[
     except BaseException:
         store.discard(build)
         raise
-    return _publish(spark, store, build, stored, notes={"delivery": delivery_id, "seq": str(seq)})
+    counts = _publish(spark, store, build, stored, notes={"delivery": delivery_id, "seq": str(seq)})
+    # Fold the committed deliveries into base versions, so later merges read
+    # the reduced state plus only the deliveries that follow.
+    run_parallel({str(i): (lambda log=log: log.compact(seqs)) for i, log in enumerate(logs.logs())})
+    return counts

@@ -81,31 +81,39 @@ class KeyedLog:
         return self.bases.read_table("base", build, schema=self.schema), int(upto.note)
 
     def current(self, batches: list[int] | None = None) -> DataFrame:
-        """The table: per key, the kept row over the base and the logged batches.
+        """The table: per key, the kept row over the base and the later logged batches.
 
-        ``batches`` restricts the log to those batch numbers (the base is
-        ignored then); by default every batch after the base is used.
+        ``batches`` restricts the logged batches to those numbers (for
+        example, the committed ones); the base only ever holds batches that
+        were allowed when it was written.
         """
-        base, upto = (None, -1) if batches is not None else self._base()
+        base, upto = self._base()
         parts = [] if base is None else [base]
         if path_exists(self._log()):
             log = self.spark.read.parquet(self._log())
-            keep = F.col("batch").isin(list(batches)) if batches is not None else F.col("batch") > upto
+            keep = F.col("batch") > upto
+            if batches is not None:
+                keep = keep & F.col("batch").isin(list(batches))
             parts.append(log.filter(keep).select(*self.schema.fieldNames()))
         if not parts:
             return literal_rows(self.spark, [], self.schema)
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return keep_smallest(merged, self.keys, self.order, self.largest)
 
-    def compact(self) -> None:
-        """Fold every logged batch into a new base version."""
+    def compact(self, batches: list[int] | None = None) -> None:
+        """Fold the logged batches (all, or only ``batches``) into a new base version."""
         from grantlake.sources.store import new_build_id
 
         if not path_exists(self._log()):
             return
-        last = self.spark.read.parquet(self._log()).agg(F.max("batch")).first()[0]
+        if batches is not None:
+            if not batches:
+                return
+            last = max(batches)
+        else:
+            last = self.spark.read.parquet(self._log()).agg(F.max("batch")).first()[0]
         build = new_build_id()
-        written = self.bases.write_table(build, "base", self.current())
+        written = self.bases.write_table(build, "base", self.current(batches))
         self.bases.commit(build, {"base": written.count()}, {"upto": str(int(last))})
 
 

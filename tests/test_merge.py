@@ -57,3 +57,19 @@ def test_merges_equal_a_full_build(spark, scratch):
     assert after == want
     assert [r[0] for r in after["patents"]] == ["1", "2", "3"]
     assert ("3", "i2") in after["patent_inventor"]
+
+
+def test_merges_after_compaction_keep_abandoned_rows_out(spark, scratch):
+    root = os.path.join(scratch, "wh")
+    first, second = _first(spark), _second(spark)
+    merge_delivery(spark, root, "d1", first)  # compacts the logs to base versions
+    RawLogs(spark, root).append({"grants": _df(spark, "grants", [("9", "utility", "2021-01-05", "Ghost", "", "1", "0")])}, 1)
+    from grantlake.sources.store import WarehouseStore
+
+    WarehouseStore(spark, root).commit("claim-000000000001", {}, {"claim": "1:abandoned"})
+    merge_delivery(spark, root, "d2", second)
+    third = {"grants": _df(spark, "grants", [("4", "utility", "2022-08-02", "Delta", "d", "1", "0")])}
+    merge_delivery(spark, root, "d3", third)
+    union = {t: first[t].unionByName(second[t]) if t in second else first[t] for t in first}
+    union["grants"] = union["grants"].unionByName(third["grants"])
+    assert _rows(stored_warehouse(spark, root)) == _rows(warehouse_from_raw(spark, union))
