@@ -196,3 +196,17 @@ def test_queries_on_a_stored_build_equal_the_lazy_ones(spark, scratch):
         a = [tuple(r) for r in getattr(Q, name)(stored).collect()]
         b = [tuple(r) for r in getattr(Q, name)(lazy).collect()]
         assert (a == b) if name != "inventor_rank_full" else (sorted(a) == sorted(b)), name
+
+
+def test_zipped_tsv_keeps_values_untouched(spark, scratch):
+    # made-up rows: quoted tabs, line breaks, padding, empty strings and leading zeros
+    rows = [("007", "  padded  ", 'say "hi"'), ("D0123456", "tab\there", "line\r\nbreak"), ("", "", "x")]
+    body = "id\ttitle\tnote\n" + "".join(
+        "\t".join('"' + v.replace('"', '""') + '"' for v in r) + "\n" for r in rows
+    )
+    path = os.path.join(scratch, "t.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("t.tsv", body)
+    staged = R.stage_zipped_tsv(spark, {"t": path}, os.path.join(scratch, "stage"))
+    got = sorted(tuple("" if v is None else v for v in r) for r in R.scan_tsv(spark, staged["t"]).collect())
+    assert got == sorted(rows)
