@@ -7,6 +7,7 @@ two countries and two sections.
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
@@ -124,3 +125,10 @@ def test_share_rounds_half_to_even(spark):
     w = Warehouse(e, inv, e, pi, e, e, e)
     shares = {r.country: r.share for r in V.country_share(w).collect()}
     assert shares["AA"] == 0.0312
+
+
+def test_patent_detail_without_limit_and_full_rankings(wh):
+    assert Q.patent_detail(wh, limit=None).count() == 13
+    assert Q.patent_detail(wh, limit=3).count() == 3
+    assert Q.inventor_rank_by_country(wh, limit=None).count() == 4
+    assert [r.inventor for r in V.recent_patents(wh, limit=None).select(F.col("patent_id").alias("inventor")).collect()] == ["p4", "p3", "p1", "p2", "p5"]
