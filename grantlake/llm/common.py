@@ -54,3 +54,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: i
             total += int(n)
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else as it is.
+
+    For narrow rows only: the row count bounds the size.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.common import checkpointed, small_batches
+from grantlake.llm.common import checkpointed, identified, same_document, small_batches, text_key
 from grantlake.llm.components import connected_components
 
 SEED = 42
@@ -52,15 +52,16 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits) for every row; ``bits`` is the fingerprint as a signed long."""
+    """(doc_id, text_key, bits) for every row; ``bits`` is the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             prints = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(prints.view(np.int64))], ["doc_id", "text_key", "bits"]
+            )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    return identified(docs).mapInArrow(run, "doc_id long, text_key long, bits long")
 
 
 def _shared_bytes(x: Column, y: Column) -> Column:
@@ -111,8 +112,9 @@ def near_links(prints: DataFrame, max_distance: int = 2, long_list: int = LONG_L
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """(doc_id, bits, component_id) for every row of ``docs``.
+    """(doc_id, text_key, bits, component, component_id) for every row of ``docs``.
 
+    ``component`` names the group by one of its fingerprints;
     ``component_id`` is the smallest ``doc_id`` that can be reached over links
     of at most ``max_distance`` differing bits, itself included.  A missing or
     empty text has fingerprint zero and is linked like any other.  Repeated
@@ -128,6 +130,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
     named = checkpointed(named)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return rows.join(named.join(smallest, "component").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id"
+    return rows.join(named.join(smallest, "component").select("bits", "component", "component_id"), "bits").select(
+        "doc_id", "text_key", "bits", "component", "component_id"
     )
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of ``docs``, with all its columns, of each group of near copies.
+
+    It is the one with the smallest ``doc_id``, then the smallest hash of its
+    text.  Rows without an id come last.
+    """
+    found = checkpointed(near_duplicates(docs, shingle_words, max_distance))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
+    first = found.groupBy("component").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_key")
+    repeated = found.groupBy("doc_id", "text_key").count().filter("count > 1")
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.col("row.doc_id").cast("long").alias("doc_id"), text_key(F.col("row.text").cast("string")).alias("text_key")
+    )
+    kept = rows.alias("a").join(first.alias("b"), same_document("a", "b"), "left_semi")
+    if not repeated.isEmpty():
+        twice = kept.alias("a").join(repeated.alias("b"), same_document("a", "b"), "left_semi").dropDuplicates(["doc_id", "text_key"])
+        kept = kept.alias("a").join(repeated.alias("b"), same_document("a", "b"), "left_anti").unionByName(twice)
+    return kept.select("row.*")
