@@ -129,17 +129,17 @@ def repeated_windows(docs: DataFrame, scheme: Scheme, earlier_only: bool = False
     ``earlier_only``, if it starts in a document with a smaller id.  ``docs``
     has doc_id, text_key and text.
     """
-    rows = _block_rows(docs, scheme).withColumn("owner", _order())
+    rows = _block_rows(docs, scheme)
     totals = rows.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("block").alias("a"), F.max("block").alias("z"),
-        *([F.min("owner").alias("first"), F.max("owner").alias("last")] if earlier_only else []),
+        F.min("block").alias("a"), F.max("block").alias("z"),
+        *([F.min(_order()).alias("first"), F.max(_order()).alias("last")] if earlier_only else [F.count(F.lit(1)).alias("n")]),
     )
     shared = checkpointed(
         totals.filter("first < last" if earlier_only else "n > 1").select("anchor", (F.col("a") != F.col("z")).alias("mixed"))
     )
     found = checkpointed(rows.join(shared, "anchor"))
     kinds = checkpointed(found.groupBy("anchor", "block", "mixed").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("owner", "doc_id", "text_key", "low", "high")).alias("first")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(_order().alias("owner"), "doc_id", "text_key", "low", "high")).alias("first")
     ))
     chosen = kinds.filter("mixed").select("first.*", "anchor", "block").groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("anchor", "block", "low", "high")).alias("chosen")  # at most the text's own blocks
@@ -157,7 +157,7 @@ def repeated_windows(docs: DataFrame, scheme: Scheme, earlier_only: bool = False
         single = single.filter("first < owner")
     steps = single.groupBy("anchor", "block").agg(F.collect_set("step").alias("steps"))  # at most a block's windows
     known = checkpointed(kinds.select("anchor", "block", "n", F.col("first.owner").alias("from")).join(steps, ["anchor", "block"], "left"))
-    whole = (F.col("owner") > F.col("from")) if earlier_only else (F.col("n") > 1)
+    whole = (_order() > F.col("from")) if earlier_only else (F.col("n") > 1)
     own = F.transform("steps", lambda s: F.struct((F.col("low") + s).alias("low"), (F.col("low") + s).alias("high")))
     runs = F.when(whole, F.array(F.struct("low", "high"))).otherwise(own)
     return (
