@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.session import ensure_checkpoint_dir
+from grantlake.session import ensure_checkpoint_dir, shared_root
 
 # ASCII white space: what separates words.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -21,6 +23,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    For large intermediate tables, which take far less room there than as a
+    checkpoint; they stay until the folder is cleaned.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(shared_root(spark), "corpus", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit name of a text; with the id it tells rows apart that share an id."""
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())

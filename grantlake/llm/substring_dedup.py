@@ -17,14 +17,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from grantlake.llm.common import identified, same_document, small_batches
-from grantlake.llm.windows import Scheme, covered, names_by_doubling, repeated_windows, spans
+from grantlake.llm.common import identified, small_batches
+from grantlake.llm.windows import Scheme, covered, names_by_doubling, repeated_windows, spans, with_runs
 
 LENGTH = 13
 
 
 def word_scheme(length: int = LENGTH) -> Scheme:
-    anchor = (length + 1) // 2
+    anchor = max(1, length * 2 // 5)
 
     def names(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         words = (text or "").encode().split()
@@ -46,7 +46,7 @@ def remove_earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     rows = identified(docs)
     found = repeated_windows(rows, word_scheme(length), earlier_only=True)
-    joined = rows.alias("a").join(found.alias("b"), same_document("a", "b"), "left").select("a.doc_id", "a.text", "b.runs")
+    joined = with_runs(rows, found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -3,7 +3,7 @@
 This is prefix doubling over the corpus's suffixes: a place's rank for length
 2n is the pair of ranks for length n at the place and n further on, and places
 whose rank is unique drop out.  Ranks are content fingerprints, so ranks of
-places in one text need no exchange; Spark groups places by rank at a quarter
+places in one text need no exchange; Spark groups places by rank at half
 of the threshold, drops the unique ones, and groups the pairs that reach the
 threshold.  Which places stand for their neighbours is explained in
 :mod:`grantlake.llm.windows`.
@@ -17,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from grantlake.llm.common import identified, same_document, small_batches
-from grantlake.llm.windows import Scheme, combine, covered, names_by_doubling, repeated_windows, spans
+from grantlake.llm.common import identified, small_batches
+from grantlake.llm.windows import Scheme, combine, covered, names_by_doubling, repeated_windows, spans, with_runs
 
 LENGTH = 200
 BYTE_NAMES = combine(np.arange(256, dtype=np.uint64) + np.uint64(1), np.uint64(17) * np.ones(256, np.uint64))
 
 
 def byte_scheme(length: int = LENGTH) -> Scheme:
-    anchor = max(1, length // 4)
+    anchor = max(1, length // 2)
 
     def names(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         units = BYTE_NAMES[np.frombuffer((text or "").encode(), np.uint8)]
@@ -46,7 +46,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     rows = identified(docs)
     found = repeated_windows(rows, byte_scheme(length))
-    joined = rows.alias("a").join(found.alias("b"), same_document("a", "b"), "left").select("a.doc_id", "a.text", "b.runs")
+    joined = with_runs(rows, found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -25,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.common import checkpointed, same_document, small_batches
+from grantlake.llm.common import broadcast_if_small, same_document, small_batches, stored
 
 PLACE = np.uint64((1 << 24) - 1)
 SLICE = 1 << 23
+MOST_BROADCAST = 4_000_000  # rows of one or two numbers
 
 
 class Scheme(NamedTuple):
@@ -130,42 +131,64 @@ def repeated_windows(docs: DataFrame, scheme: Scheme, earlier_only: bool = False
     has doc_id, text_key and text.
     """
     rows = _block_rows(docs, scheme)
-    totals = rows.groupBy("anchor").agg(
-        F.min("block").alias("a"), F.max("block").alias("z"),
-        *([F.min(_order()).alias("first"), F.max(_order()).alias("last")] if earlier_only else [F.count(F.lit(1)).alias("n")]),
-    )
-    shared = checkpointed(
-        totals.filter("first < last" if earlier_only else "n > 1").select("anchor", (F.col("a") != F.col("z")).alias("mixed"))
-    )
-    found = checkpointed(rows.join(shared, "anchor"))
-    kinds = checkpointed(found.groupBy("anchor", "block", "mixed").agg(
+    totals = rows.groupBy("anchor").agg(*(
+        [F.min(_order()).alias("first"), F.max(_order()).alias("last")] if earlier_only else [F.count(F.lit(1)).alias("n")]
+    ))
+    shared = stored(totals.filter("first < last" if earlier_only else "n > 1").select("anchor"))
+    found = stored(rows.join(broadcast_if_small(shared, MOST_BROADCAST), "anchor"))
+    kinds = stored(found.groupBy("anchor", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(_order().alias("owner"), "doc_id", "text_key", "low", "high")).alias("first")
     ))
-    chosen = kinds.filter("mixed").select("first.*", "anchor", "block").groupBy("doc_id", "text_key").agg(
+    mixed = kinds.join(kinds.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchor")
+    chosen = stored(mixed.select("first.*", "anchor", "block").groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("anchor", "block", "low", "high")).alias("chosen")  # at most the text's own blocks
-    )
-    texts = docs.alias("a").join(chosen.alias("b"), same_document("a", "b")).select("text", "chosen")
+    ))
+    some = only_documents(docs, chosen)
+    texts = some.alias("a").join(chosen.alias("b"), same_document("a", "b")).select("text", "chosen")
     apart = _window_rows(texts, scheme)
     if earlier_only:
-        apart = apart.join(kinds.filter("mixed").select("anchor", "block", "first.owner"), ["anchor", "block"])
-    apart = checkpointed(apart)
+        apart = apart.join(kinds.select("anchor", "block", "first.owner"), ["anchor", "block"])
+    apart = stored(apart)
     twice = apart.groupBy("anchor", "window").agg(*(
         [F.min("owner").alias("first"), F.max("owner").alias("last")] if earlier_only else [F.count(F.lit(1)).alias("n")]
     )).filter("first < last" if earlier_only else "n > 1")
-    single = apart.join(checkpointed(twice), ["anchor", "window"])
+    single = apart.join(stored(twice), ["anchor", "window"])
     if earlier_only:
         single = single.filter("first < owner")
     steps = single.groupBy("anchor", "block").agg(F.collect_set("step").alias("steps"))  # at most a block's windows
-    known = checkpointed(kinds.select("anchor", "block", "n", F.col("first.owner").alias("from")).join(steps, ["anchor", "block"], "left"))
+    known = stored(kinds.select("anchor", "block", "n", F.col("first.owner").alias("from")).join(steps, ["anchor", "block"], "left"))
     whole = (_order() > F.col("from")) if earlier_only else (F.col("n") > 1)
     own = F.transform("steps", lambda s: F.struct((F.col("low") + s).alias("low"), (F.col("low") + s).alias("high")))
     runs = F.when(whole, F.array(F.struct("low", "high"))).otherwise(own)
     return (
         found.join(known, ["anchor", "block"]).select("doc_id", "text_key", runs.alias("runs")).filter("runs IS NOT NULL")
-        .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+        .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     )
 
 
+def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` without most texts that are not in ``chosen``, if the chosen ids are few enough to send around.
+
+    Saves shuffling texts that a later join drops anyway; it never drops a chosen one.
+    """
+    ids = chosen.select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct()
+    if ids.limit(MOST_BROADCAST + 1).count() > MOST_BROADCAST:
+        return docs
+    return docs.join(F.broadcast(ids), F.coalesce(docs["doc_id"], F.lit(-1)) == ids["id"], "left_semi")
+
+
+def with_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, text, runs) of every row of ``docs``; ``runs`` is NULL for texts not in ``found``."""
+    found = stored(found)
+    ids = found.select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct()
+    join = lambda rows: rows.alias("a").join(found.alias("b"), same_document("a", "b"), "left").select("a.doc_id", "a.text", "b.runs")
+    if ids.limit(MOST_BROADCAST + 1).count() > MOST_BROADCAST:
+        return join(docs)
+    untouched = docs.join(F.broadcast(ids), F.coalesce(docs["doc_id"], F.lit(-1)) == ids["id"], "left_anti")
+    none = untouched.select("doc_id", "text", F.lit(None).cast(found.schema["runs"].dataType).alias("runs"))
+    return none.unionByName(join(only_documents(docs, found)))
+
+
 def covered(runs: list[dict] | None, window: int, units: int) -> np.ndarray:
     """Which of a text's units lie in one of the windows."""
     edges = np.zeros(units + 1, np.int64)
