@@ -15,11 +15,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from grantlake.functions.rows import literal_rows
 from grantlake.operators.cleaning import keep_smallest
-from grantlake.sources.paths import path_exists
-from grantlake.sources.store import WarehouseStore
+from grantlake.sources.paths import delete_own_dir, path_exists
+from grantlake.sources.store import WarehouseStore, new_build_id
 
 
 class KeyedTable:
@@ -38,8 +39,6 @@ class KeyedTable:
         return self.store.read_table(self.name, build, schema=literal_rows(self.spark, [], self.schema).schema)
 
     def publish(self, df: DataFrame, note: str) -> None:
-        from grantlake.sources.store import new_build_id
-
         build = new_build_id()
         written = self.store.write_table(build, self.name, df)
         self.store.commit(build, {self.name: written.count()}, {"run": note})
@@ -51,10 +50,14 @@ class KeyedLog:
     Each micro-batch appends only its own rows, reduced to one row per key
     (``batch=<id>`` folder, rewritten whole if the batch is replayed), so a
     batch costs work in proportion to its size.  The current table is the
-    per-key minimum over the log, which is idempotent and independent of
-    batch order, so a replayed or reordered batch cannot double anything.
-    :meth:`compact` folds the log into a base version that later reads
-    start from.
+    per-key minimum over a base version and every logged batch.
+
+    :meth:`compact` folds logged batches into a new base version.  Folding a
+    batch twice changes nothing, so nothing has to be remembered about which
+    batches a base holds: a late, retried or half-visible batch counts as soon
+    as its files are there.  Folders of batches that this object appended
+    itself are removed one compaction after they were folded, when readers of
+    the version before are done.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str],
@@ -64,37 +67,39 @@ class KeyedLog:
         self.keys, self.order, self.largest = keys, order, largest
         self.path = posixpath.join(root, name)
         self.bases = WarehouseStore(spark, posixpath.join(self.path, "base"))
+        self._appended: set[int] = set()
+        self._folded: set[int] = set()
 
     def _log(self) -> str:
         return posixpath.join(self.path, "log")
 
+    def _batch(self, batch_id: int) -> str:
+        return posixpath.join(self._log(), f"batch={batch_id:012d}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows (reduced per key); replaying a batch rewrites its folder."""
         minima = keep_smallest(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.largest)
-        minima.write.mode("overwrite").parquet(posixpath.join(self._log(), f"batch={batch_id:012d}"))
-
-    def _base(self) -> tuple[DataFrame | None, int]:
-        build = self.bases.current_build()
-        if build is None:
-            return None, -1
-        upto = self.bases.notes().filter(F.col("build_id") == build).select("note").first()
-        return self.bases.read_table("base", build, schema=self.schema), int(upto.note)
+        self._folded.discard(batch_id)
+        minima.write.mode("overwrite").parquet(self._batch(batch_id))
+        self._appended.add(batch_id)
 
     def current(self, batches: list[int] | None = None) -> DataFrame:
-        """The table: per key, the kept row over the base and the later logged batches.
+        """The table: per key, the kept row over the base and the logged batches.
 
         ``batches`` restricts the logged batches to those numbers (for
         example, the committed ones); the base only ever holds batches that
         were allowed when it was written.
         """
-        base, upto = self._base()
-        parts = [] if base is None else [base]
+        parts = []
+        build = self.bases.current_build()
+        if build is not None:
+            parts.append(self.bases.read_table("base", build, schema=self.schema))
         if path_exists(self._log()):
-            log = self.spark.read.parquet(self._log())
-            keep = F.col("batch") > upto
+            schema = StructType([*self.schema.fields, StructField("batch", LongType())])
+            log = self.spark.read.schema(schema).parquet(self._log())
             if batches is not None:
-                keep = keep & F.col("batch").isin(list(batches))
-            parts.append(log.filter(keep).select(*self.schema.fieldNames()))
+                log = log.filter(F.col("batch").isin(list(batches)))
+            parts.append(log.select(*self.schema.fieldNames()))
         if not parts:
             return literal_rows(self.spark, [], self.schema)
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -102,18 +107,14 @@ class KeyedLog:
 
     def compact(self, batches: list[int] | None = None) -> None:
         """Fold the logged batches (all, or only ``batches``) into a new base version."""
-        from grantlake.sources.store import new_build_id
-
-        if not path_exists(self._log()):
+        if batches == [] or not path_exists(self._log()):
             return
-        if batches is not None:
-            if not batches:
-                return
-            last = max(batches)
-        else:
-            last = self.spark.read.parquet(self._log()).agg(F.max("batch")).first()[0]
+        complete = self._appended if batches is None else self._appended & set(batches)
+        complete = set(complete)  # what is appended from here on may be missing in the new base
         build = new_build_id()
         written = self.bases.write_table(build, "base", self.current(batches))
-        self.bases.commit(build, {"base": written.count()}, {"upto": str(int(last))})
-
-
+        self.bases.commit(build, {"base": written.count()})
+        for batch_id in self._folded:
+            delete_own_dir(self._batch(batch_id))
+        self._appended -= self._folded
+        self._folded = complete - self._folded

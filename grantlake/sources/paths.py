@@ -1,39 +1,34 @@
-"""Small file-system helpers for paths given as local paths or URIs."""
+"""File-system helpers for any path that Spark can read.
+
+Paths go through Hadoop's ``FileSystem`` with the active session's settings,
+so one without a scheme lies in the cluster's default file system.
+"""
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import SparkSession
+
+
+def _opened(path: str):
+    spark = SparkSession.active()
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), p
 
 
 def qualified(path: str) -> str:
-    """A URI for ``path``: local paths and ``file:`` paths become ``file:///...``."""
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return "file://" + local
-    if "://" in path:
-        return path
-    return "file://" + os.path.abspath(path)
+    """``path`` with its scheme; local ones read ``file:///...``."""
+    fs, p = _opened(path)
+    full = fs.makeQualified(p).toString()
+    return "file://" + full[len("file:"):] if full.startswith("file:/") and not full.startswith("file://") else full
 
 
 def path_exists(path: str) -> bool:
-    """Whether a file or folder exists (True when the file system cannot be asked)."""
-    from pyarrow import fs as pafs
-
-    try:
-        fs, p = pafs.FileSystem.from_uri(qualified(path))
-        return fs.get_file_info(p).type != pafs.FileType.NotFound
-    except Exception:
-        return True
+    """Whether a file or folder exists."""
+    fs, p = _opened(path)
+    return bool(fs.exists(p))
 
 
 def delete_own_dir(path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
-    from pyarrow import fs as pafs
-
-    try:
-        fs, p = pafs.FileSystem.from_uri(qualified(path))
-        fs.delete_dir(p)
-    except Exception:
-        pass
+    fs, p = _opened(path)
+    fs.delete(p, True)

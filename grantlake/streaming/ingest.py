@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +37,18 @@ class GrantStreams:
     Keyed logs: ``patents`` (per patent id), ``mention_pairs`` (per patent
     and inventor) and ``cpc_best`` (per patent and subclass).  Result
     tables (inventor links, yearly counts, section trend) are republished
-    from the logs after each run of available files, or every
-    ``publish_every`` batches of a continuous stream.
+    from the logs after each run of available files.  A continuous stream
+    republishes them after every batch, or with ``publish_seconds`` at most
+    that often; :meth:`stop` then publishes what is left.
     """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint_root: str,
-                 derived: tuple[str, ...] = ("links", "per_year", "trend"), publish_every: int = 20):
+                 derived: tuple[str, ...] = ("links", "per_year", "trend"), publish_seconds: float = 0):
         self.spark = spark
         self.derived = set(derived)
-        self.publish_every = publish_every
+        self.publish_seconds = publish_seconds
+        self._published = float("-inf")
+        self._publishing = threading.RLock()
         self.continuous = False
         self.root = root
         self.checkpoints = checkpoint_root
@@ -60,6 +65,11 @@ class GrantStreams:
     # ---- results, recomputed from the keyed logs --------------------------------
     def publish(self, note: str) -> None:
         """Compact the logs and republish the result tables."""
+        with self._publishing:  # the streams of one process share the logs
+            self._publish(note)
+            self._published = time.monotonic()
+
+    def _publish(self, note: str) -> None:
         for log in (self.patents, self.pairs, self.cpc):
             log.compact()
         patents = self.patents.current()
@@ -86,9 +96,15 @@ class GrantStreams:
         self._maybe_publish(batch_id)
 
     def _maybe_publish(self, batch_id: int) -> None:
-        if self.continuous and (batch_id + 1) % self.publish_every == 0:
+        if self.continuous and time.monotonic() - self._published >= self.publish_seconds:
             self.publish(f"batch:{batch_id}")
 
+    def stop(self, *queries) -> None:
+        """Stop running streams and publish everything they have read."""
+        for query in queries:
+            query.stop()
+        self.publish("stopped")
+
     # ---- running ------------------------------------------------------------------
     def start(self, table: str, source_dir: str, files_per_batch: int | None = None, available_now: bool = True):
         """Start the stream of one raw table (``grants``, ``inventor_mentions`` or ``cpc_current``)."""

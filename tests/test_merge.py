@@ -73,3 +73,51 @@ def test_merges_after_compaction_keep_abandoned_rows_out(spark, scratch):
     union = {t: first[t].unionByName(second[t]) if t in second else first[t] for t in first}
     union["grants"] = union["grants"].unionByName(third["grants"])
     assert _rows(stored_warehouse(spark, root)) == _rows(warehouse_from_raw(spark, union))
+
+
+def test_a_stopped_delivery_retried_after_a_later_one_is_not_lost(spark, scratch):
+    root = os.path.join(scratch, "wh")
+    first, second = _first(spark), _second(spark)
+    merge_delivery(spark, root, "d1", first)
+    from grantlake.sources.store import WarehouseStore
+
+    late = {"grants": _df(spark, "grants", [("5", "utility", "2022-08-02", "Late", "d", "1", "0")])}
+    WarehouseStore(spark, root).commit("claim-000000000001", {}, {"claim": "1:late"})  # it stopped here
+    merge_delivery(spark, root, "d2", second)
+    merge_delivery(spark, root, "late", late)
+    union = {t: first[t].unionByName(second[t]) if t in second else first[t] for t in first}
+    union["grants"] = union["grants"].unionByName(late["grants"])
+    assert _rows(stored_warehouse(spark, root)) == _rows(warehouse_from_raw(spark, union))
+
+
+def test_files_that_appear_after_compaction_count(spark, scratch):
+    from grantlake.sources.keyed import KeyedLog
+
+    log = lambda: KeyedLog(spark, scratch, "t", "k string, v string", ["k"], ["v"])
+    row = lambda k, v: spark.createDataFrame([(k, v)], "k string, v string")
+    a, other = log(), log()
+    a.append(row("x", "2"), 0)
+    other.append(row("y", "1"), 1)
+    a.compact()
+    row("z", "1").write.mode("append").parquet(other._batch(1))  # the rest of a batch that was half in place
+    assert sorted(map(tuple, a.current().collect())) == [("x", "2"), ("y", "1"), ("z", "1")]
+    a.append(row("x", "1"), 2)
+    a.compact()
+    a.compact()
+    left = sorted(os.listdir(os.path.join(scratch, "t", "log")))
+    assert [n for n in left if n.startswith("batch=")] == ["batch=000000000001"]  # only its own folders go
+    assert sorted(map(tuple, log().current().collect())) == [("x", "1"), ("y", "1"), ("z", "1")]
+
+
+def test_paths_follow_the_default_file_system(spark, scratch):
+    from grantlake.sources.paths import path_exists, qualified
+
+    conf = spark.conf
+    assert qualified(scratch) == "file://" + scratch and path_exists(scratch) and not path_exists(scratch + "/none")
+    conf.set("fs.defaultFS", "viewfs://store/")
+    conf.set("fs.viewfs.mounttable.store.link./data", "file://" + scratch)
+    try:
+        assert qualified("/data/raw") == "viewfs://store/data/raw"
+        assert path_exists("/data") and not path_exists("/data/none")
+    finally:
+        conf.unset("fs.defaultFS")
