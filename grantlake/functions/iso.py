@@ -1,26 +1,14 @@
-"""ISO 3166-1 country codes, for pairing alpha-2 codes with alpha-3 codes.
-
-The code list is public reference data maintained outside this project; it
-is read from the ``iso-codes`` JSON file (``iso_3166-1.json``) that Linux
-distributions install, or from any file of the same layout.  It has one
-row per assigned code (about 250), so it is always small enough to
-broadcast.
-"""
+"""ISO 3166-1 country codes, for pairing alpha-2 codes with alpha-3 codes."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.functions.rows import literal_rows
 
-DEFAULT_ISO_3166_PATH = "/usr/share/iso-codes/json/iso_3166-1.json"
-
 
-def iso_3166_codes(spark: SparkSession, path: str = DEFAULT_ISO_3166_PATH) -> DataFrame:
-    """(alpha_2, alpha_3) for every assigned ISO 3166-1 code."""
-    with open(path, encoding="utf-8") as f:
-        entries = json.load(f)["3166-1"]
-    rows = sorted({(e["alpha_2"].upper(), e["alpha_3"].upper()) for e in entries})
+def iso_3166_codes(spark: SparkSession) -> DataFrame:
+    """(alpha_2, alpha_3) for every assigned ISO 3166-1 code (about 250), as Spark's Java runtime has them."""
+    locale = spark._jvm.java.util.Locale
+    rows = [(code, locale("", code).getISO3Country()) for code in locale.getISOCountries()]
     return literal_rows(spark, rows, "alpha_2 string, alpha_3 string")

@@ -8,6 +8,7 @@ DataFrame; jobs that write say so in their docstring.
 from __future__ import annotations
 
 import posixpath
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,21 +42,31 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return warehouse_from_raw(spark, _raw(spark, raw_dir))
 
 
+def _countable(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The cleaned tables for queries that count links per entity.
+
+    Links to entities that were not kept go when the counts are joined to
+    the entities, so the links themselves, of which one inventor can hold a
+    tenth, are never shuffled whole by entity.
+    """
+    return replace(candidate_tables(spark, _raw(spark, raw_dir)), unique_links=True)
+
+
 # ---- the nine named queries ------------------------------------------------
 
 def top_inventors(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ten inventors with the most distinct patents."""
-    return Q.top_inventors(_wh(spark, raw_dir))
+    return Q.top_inventors(_countable(spark, raw_dir))
 
 
 def top_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ten companies owning the most distinct patents."""
-    return Q.top_companies(_wh(spark, raw_dir))
+    return Q.top_companies(_countable(spark, raw_dir))
 
 
 def top_countries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fifteen inventor countries with the most distinct patents."""
-    return Q.top_countries(_wh(spark, raw_dir))
+    return Q.top_countries(_countable(spark, raw_dir))
 
 
 def patents_per_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -70,17 +81,17 @@ def patent_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def company_yearly_average(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ten companies with the highest mean patents per active year."""
-    return Q.company_yearly_average(_wh(spark, raw_dir))
+    return Q.company_yearly_average(_countable(spark, raw_dir))
 
 
 def inventor_rank_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First 50 rows of the per-country inventor ranking."""
-    return Q.inventor_rank_by_country(_wh(spark, raw_dir))
+    return Q.inventor_rank_by_country(_countable(spark, raw_dir))
 
 
 def inventor_rank_full(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole per-country and global inventor ranking."""
-    return Q.inventor_rank_full(_wh(spark, raw_dir))
+    return Q.inventor_rank_full(_countable(spark, raw_dir))
 
 
 def cpc_section_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -187,7 +198,7 @@ def clean_cpc(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def country_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top fifteen countries with their share of that list's patents."""
-    return V.country_share(_wh(spark, raw_dir))
+    return V.country_share(_countable(spark, raw_dir))
 
 
 def cpc_section_share(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -202,12 +213,12 @@ def warehouse_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Years and countries offered as filters."""
-    return V.filter_domains(_wh(spark, raw_dir))
+    return V.filter_domains(_countable(spark, raw_dir))
 
 
 def country_iso3(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Inventor countries with patent counts and ISO alpha-3 codes, for maps."""
-    return V.country_iso3(_wh(spark, raw_dir))
+    return V.country_iso3(_countable(spark, raw_dir))
 
 
 def recent_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -222,22 +233,47 @@ def trend_in_range(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def ranking_for_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The US part of the per-country inventor ranking."""
-    return V.ranking_for_country(_wh(spark, raw_dir))
+    return V.ranking_for_country(_countable(spark, raw_dir))
 
 
 def leaderboard_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First five inventors of the leaderboard."""
-    return V.leaderboard_top_n(_wh(spark, raw_dir))
+    return V.leaderboard_top_n(_countable(spark, raw_dir))
+
+
+def company_leaderboard_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First ten companies of the leaderboard, fewest patents first."""
+    return V.company_leaderboard_top_n(_countable(spark, raw_dir))
+
+
+def country_leaderboard_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First ten countries of the leaderboard, fewest patents first."""
+    return V.country_leaderboard_top_n(_countable(spark, raw_dir))
+
+
+def cpc_subclass_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct patents per grant year and CPC subclass."""
+    return Q.cpc_subclass_counts(_wh(spark, raw_dir))
+
+
+def check_names_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many linked inventors and companies the name tables know; fails if one knows none."""
+    raw = _raw(spark, raw_dir)
+    patents = C.clean_patents(raw["grants"])
+    return K.check_names_match(
+        C.inventor_links(raw["inventor_mentions"], patents), raw["inventor_names"],
+        C.company_links(raw["assignee_mentions"], patents), raw["assignee_names"],
+    )
 
 
 def approx_country_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct patents per inventor country."""
-    return V.approx_country_patent_counts(_wh(spark, raw_dir))
+    return V.approx_country_patent_counts(_countable(spark, raw_dir))
 
 
 def approx_company_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct patents per company."""
-    return V.approx_company_patent_counts(_wh(spark, raw_dir))
+    return V.approx_company_patent_counts(_countable(spark, raw_dir))
 
 
 # ---- text analytics ----------------------------------------------------------
@@ -285,6 +321,12 @@ def document_top_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
     return X.document_top_terms(w, corpus)
 
 
+def patent_top_terms(spark: SparkSession, raw_dir: str, patent_id: str | None = None, k: int = 20) -> DataFrame:
+    """The strongest terms of one patent, by default the first by id."""
+    corpus, _, w = _weights(spark, raw_dir)
+    return X.patent_top_terms(w, corpus, patent_id, k)
+
+
 def tfidf_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top terms of the first 150 usable patents by id."""
     return X.tfidf_explorer(_patents(spark, raw_dir))
@@ -413,20 +455,16 @@ def generate_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
     return G.generate_companies(spark, n=800, seed=43)
 
 
-def _sampled_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return stratified_sample(_patents(spark, raw_dir), "year", "patent_id", cap=100_000, seed=42)
-
-
 def generate_inventor_links(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Skewed links from every sampled patent to 1-3 stand-in inventors."""
+    """Skewed links from every clean patent to 1-3 stand-in inventors."""
     inventors = G.generate_inventors(spark, _raw(spark, raw_dir)["locations"], n=5000, seed=42)
-    return G.generate_inventor_links(_sampled_patents(spark, raw_dir), inventors)
+    return G.generate_inventor_links(_patents(spark, raw_dir), inventors)
 
 
 def generate_company_links(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Skewed links from sampled patents to 0-2 stand-in companies."""
+    """Skewed links from clean patents to 0-2 stand-in companies."""
     companies = G.generate_companies(spark, n=800, seed=43)
-    return G.generate_company_links(_sampled_patents(spark, raw_dir), companies)
+    return G.generate_company_links(_patents(spark, raw_dir), companies)
 
 
 def build_synthetic_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.rows import literal_rows
+
 from grantlake.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 from grantlake.warehouse import Warehouse
 
@@ -84,3 +86,24 @@ def validate(w: Warehouse) -> None:
     found = {k: v for k, v in violations_summary(w).items() if v}
     if found:
         raise IntegrityError(f"warehouse violates its constraints: {found}")
+
+
+def check_names_match(
+    inventor_links: DataFrame, inventor_names: DataFrame, company_links: DataFrame, assignee_names: DataFrame,
+) -> DataFrame:
+    """(entity, linked_ids, matched_ids): how many linked ids the name tables list.
+
+    Raises :class:`IntegrityError` if a name table lists none of them, as a
+    wrong or stale one does.
+    """
+    rows = []
+    for entity, links, names in (
+        ("inventor", inventor_links.select(F.col("inventor_id").alias("id")), inventor_names.select(F.col("inventor_id").alias("id"))),
+        ("company", company_links.select(F.col("company_id").alias("id")), assignee_names.select(F.col("assignee_id").alias("id"))),
+    ):
+        listed = names.distinct().withColumn("listed", F.lit(1))
+        found = links.distinct().join(listed, "id", "left").agg(F.count(F.lit(1)), F.count("listed")).first()
+        if not found[1]:
+            raise IntegrityError(f"the {entity} names match none of {found[0]} linked ids")
+        rows.append((entity, found[0], found[1]))
+    return literal_rows(inventor_links.sparkSession, rows, "entity string, linked_ids bigint, matched_ids bigint")

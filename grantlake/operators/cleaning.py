@@ -24,9 +24,11 @@ from grantlake.functions.text import (
     strip_ws,
     title_case,
 )
-from grantlake.sources.columns import canonical
+from grantlake.sources.columns import canonical, resolve
 
 # Default grant-year window, inclusive.
+# Copies of a repeated grant row that one task writes out at a time.
+COPIES = 100_000
 YEAR_LO = 2020
 YEAR_HI = 2024
 
@@ -182,7 +184,12 @@ def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
         F.col("raw_date").alias("patent_date"),
         F.col("raw_title").alias("patent_title"),
         F.lit("duplicate").alias("reason"),
-        F.explode(F.sequence(F.lit(1), F.col("dups"))).alias("_copy"),
+        "dups", F.explode(F.sequence(F.lit(0), F.col("dups") - 1, F.lit(COPIES))).alias("done"),
+    )
+    # One row per block of copies, dealt out before the blocks are expanded.
+    dups = dups.repartition("patent_id", "done").select(
+        "patent_id", "patent_date", "patent_title", "reason",
+        F.explode(F.sequence(F.lit(1), F.least(F.col("dups") - F.col("done"), F.lit(COPIES)))).alias("_copy"),
     ).drop("_copy")
     return early.unionByName(dups)
 
@@ -194,7 +201,7 @@ def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
 def location_candidates(locations: DataFrame) -> DataFrame:
     """(location_id, country) rows with a usable, upper-cased country code."""
     loc = canonical(locations, "locations")
-    if "location_id" not in locations.columns:
+    if "location_id" not in resolve("locations", locations.columns):
         loc = loc.withColumn("location_id", F.monotonically_increasing_id().cast("string"))
     c = F.upper(strip_ws("country"))
     return loc.select("location_id", c.alias("country")).filter(is_filled("country"))

@@ -226,3 +226,11 @@ def cpc_section_trend(w: Warehouse) -> DataFrame:
     return out.select("year", "section_code", "description", "patent_count").orderBy(
         "year", F.desc("patent_count"), "section_code"
     )
+
+
+def cpc_subclass_counts(w: Warehouse) -> DataFrame:
+    """Distinct patents per non-NULL year and filled CPC subclass, all of them."""
+    coded = w.patent_cpc.filter(F.col("subclass") != "").select("patent_id", "subclass")
+    dated = w.patents.filter(F.col("year").isNotNull()).select("patent_id", "year")
+    counts = dated.join(coded, "patent_id").groupBy("year", "subclass").agg(F.countDistinct("patent_id").alias("patent_count"))
+    return counts.orderBy("year", F.desc("patent_count"), "subclass")

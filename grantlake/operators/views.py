@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlake.functions.iso import DEFAULT_ISO_3166_PATH, iso_3166_codes
+from grantlake.functions.iso import iso_3166_codes
 from grantlake.functions.text import is_filled
 from grantlake.operators import queries as Q
 from grantlake.warehouse import Warehouse
@@ -74,10 +74,10 @@ def filter_domains(w: Warehouse, rank_limit: int = 50) -> DataFrame:
     return years.unionByName(countries).distinct().orderBy("dimension", "value")
 
 
-def country_iso3(w: Warehouse, iso_path: str = DEFAULT_ISO_3166_PATH) -> DataFrame:
+def country_iso3(w: Warehouse) -> DataFrame:
     """Every inventor country with its patent count and ISO alpha-3 code (NULL if not assigned)."""
     counts = Q.country_patent_counts(w)
-    iso = F.broadcast(iso_3166_codes(w.patents.sparkSession, iso_path))  # ~250 rows
+    iso = F.broadcast(iso_3166_codes(w.patents.sparkSession))  # ~250 rows
     out = counts.join(iso, F.upper(counts["country"]) == iso["alpha_2"], "left")
     return out.select("country", F.col("alpha_3").alias("iso3"), "patent_count").orderBy(
         F.desc("patent_count"), "country"
@@ -105,20 +105,28 @@ def ranking_for_country(w: Warehouse, country: str = "US", limit: int = 50) -> D
     return out.orderBy("country", "country_rank", "global_row")
 
 
-def leaderboard_top_n(w: Warehouse, n: int = 5, ascending: bool = False, board_limit: int = 10) -> DataFrame:
-    """First ``n`` leaderboard rows, optionally re-sorted by count ascending.
-
-    ``position`` is the place in the leaderboard; ties keep that order.
-    """
+def _first_n(board: DataFrame, ties: list[str], n: int, ascending: bool) -> DataFrame:
+    """The first ``n`` rows of a leaderboard with their ``position``, optionally re-sorted by count ascending."""
     if n not in (5, 10, 15, 20):
         raise ValueError("n must be one of 5, 10, 15, 20")
-    board = Q.top_inventors(w, board_limit)
-    order = Window.orderBy(F.desc("patent_count"), "inventor", "inventor_id")  # at most board_limit rows
-    ranked = board.select(F.row_number().over(order).alias("position"), "inventor_id", "inventor", "country", "patent_count")
-    first = ranked.filter(F.col("position") <= n)
-    if ascending:
-        return first.orderBy("patent_count", "position")
-    return first.orderBy("position")
+    order = Window.orderBy(F.desc("patent_count"), *ties)  # a leaderboard has 15 rows at most
+    first = board.select(F.row_number().over(order).alias("position"), "*").filter(F.col("position") <= n)
+    return first.orderBy("patent_count", "position") if ascending else first.orderBy("position")
+
+
+def leaderboard_top_n(w: Warehouse, n: int = 5, ascending: bool = False, board_limit: int = 10) -> DataFrame:
+    """First ``n`` inventors of the leaderboard; ties keep its order."""
+    return _first_n(Q.top_inventors(w, board_limit), ["inventor", "inventor_id"], n, ascending)
+
+
+def company_leaderboard_top_n(w: Warehouse, n: int = 10, ascending: bool = True) -> DataFrame:
+    """First ``n`` companies of the leaderboard, in ascending order for bar charts by default."""
+    return _first_n(Q.top_companies(w), ["company", "company_id"], n, ascending)
+
+
+def country_leaderboard_top_n(w: Warehouse, n: int = 10, ascending: bool = True) -> DataFrame:
+    """First ``n`` countries of the leaderboard, in ascending order for bar charts by default."""
+    return _first_n(Q.top_countries(w), ["country"], n, ascending)
 
 
 def approx_country_patent_counts(w: Warehouse, rsd: float = 0.01) -> DataFrame:
@@ -135,11 +143,12 @@ def approx_country_patent_counts(w: Warehouse, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_company_patent_counts(w: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patents per company, grouped by id."""
-    est = w.patent_company.groupBy("company_id").agg(
-        F.approx_count_distinct("patent_id", rsd).cast("double").alias("approx_patent_count")
-    )
-    return est.join(w.companies, "company_id").select(
-        "company_id", F.col("name").alias("company"), "approx_patent_count"
+def approx_company_patent_counts(w: Warehouse) -> DataFrame:
+    """Distinct patents per company, grouped by id.
+
+    Links hold each pair once, so counting them is exact and cheaper than a
+    sketch per company.
+    """
+    return Q.company_patent_counts(w).select(
+        "company_id", "company", F.col("patent_count").cast("double").alias("approx_patent_count")
     )

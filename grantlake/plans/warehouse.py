@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.rows import literal_rows
 from grantlake.operators import cleaning as C
+from grantlake.session import ensure_checkpoint_dir
 from grantlake.warehouse import Warehouse
 
 REQUIRED_RAW = ("grants", "inventor_mentions", "inventor_names", "assignee_mentions", "assignee_names", "locations")
@@ -37,7 +38,9 @@ def candidate_tables(
     if patents is None:
         patents = C.clean_patents(raw["grants"], lo, hi)
     inv_links = C.inventor_links(raw["inventor_mentions"], patents)
-    locations = C.clean_locations(raw["locations"])
+    # Computed once first: a join splits a hub location's links only if the other side is a plain table.
+    ensure_checkpoint_dir(spark)
+    locations = C.clean_locations(raw["locations"]).checkpoint()
     inventors = C.clean_inventors(raw["inventor_names"], inv_links, locations)
     cmp_links = C.company_links(raw["assignee_mentions"], patents)
     companies = C.clean_companies(raw["assignee_names"], cmp_links)

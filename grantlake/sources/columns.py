@@ -73,7 +73,7 @@ RULES: dict[str, tuple[Rule, ...]] = {
         Rule("name", "contains_ci", ("organization",)),
     ),
     "locations": (
-        Rule("location_id", "exact", ("location_id",), optional=True),
+        Rule("location_id", "any_ci", ("location_id",), optional=True),
         Rule("country", "any_ci", ("disambig_country", "country")),
     ),
     "cpc_current": (

@@ -144,14 +144,17 @@ def scan_tsv(spark: SparkSession, path: str, keep_long_rows: bool = False, multi
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue=None, emptyValue="",
     )
     header = spark.read.options(**opts).csv(path).columns
-    spare = "__spare__"
-    while spare in header:
-        spare += "_"
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header + [spare]])
-    df = spark.read.options(**opts).schema(schema).csv(path)
+    odd = "__odd_row__"
+    while odd in header:
+        odd += "_"
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*header, odd]])
+    df = spark.read.options(**opts, columnNameOfCorruptRecord=odd, columnPruning=False).schema(schema).csv(path)
     if not keep_long_rows:
-        df = df.filter(F.col(spare).isNull())
-    return df.drop(spare)
+        # Rows with too few or too many fields come with their own text; count its separators outside quotes.
+        bare = F.regexp_replace(odd, r'(?<=^|\t)"(?:[^"]|"")*"(?=\t|\s*$)', "")
+        fields = F.length(bare) - F.length(F.replace(bare, F.lit("\t"), F.lit(""))) + 1
+        df = df.filter(F.col(odd).isNull() | (fields <= len(header)))
+    return df.drop(odd)
 
 
 def ingest_zipped_tsv(

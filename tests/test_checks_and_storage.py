@@ -122,7 +122,7 @@ def test_summary_of_missing_results_has_empty_lists(spark):
 
 def test_column_resolution_tolerates_drift(spark):
     df = spark.createDataFrame([("1", "NL", "x")], "LOCATION_ID string, Country string, disambig_city string")
-    assert resolve("locations", df.columns) == {"country": "Country"}
+    assert resolve("locations", df.columns) == {"location_id": "LOCATION_ID", "country": "Country"}
     names = spark.createDataFrame([("a", "n", "Org Name X")], "assignee_id string, assignee_type string, raw_Organization_name string")
     assert resolve("assignee_names", names.columns)["name"] == "raw_Organization_name"
     with pytest.raises(MissingColumnError):

@@ -1,3 +1,4 @@
+import pytest
 """Edge cases of the cleaning expressions and steps."""
 
 import datetime
@@ -100,3 +101,29 @@ def test_company_blank_value_hides_good_one(spark):
     )
     got = sorted(tuple(r) for r in C.clean_companies(names, links).collect())
     assert got == [("a3", "Bolt GmbH")]
+
+
+def test_location_ids_are_found_in_any_case(spark):
+    loc = spark.createDataFrame([("a", "us")], "LOCATION_ID string, Country string")
+    assert [tuple(r) for r in C.clean_locations(loc).collect()] == [("a", "US")]
+
+
+def test_over_long_rows_are_told_by_their_number_of_fields(spark, scratch):
+    from grantlake.sources.raw import scan_tsv
+
+    with open(f"{scratch}/t.tsv", "w") as f:
+        f.write('a\tb\tc\n1\t2\t3\n4\t5\n6\t""\t\n9\t9\t9\t\n8\t8\t8\t\tX\n"x\ty"\t"q""\t"\n7\t7\t7\t7\n')
+    rows = lambda **how: {tuple(r) for r in scan_tsv(spark, f"{scratch}/t.tsv", **how).collect()}
+    want = {("1", "2", "3"), ("4", "5", None), ("6", "", None), ("x\ty", 'q"\t', None)}
+    assert rows() == want
+    assert rows(keep_long_rows=True) == want | {(x, x, x) for x in "987"}
+
+
+def test_names_that_match_no_link_stop_the_job(spark):
+    from grantlake.operators.checks import IntegrityError, check_names_match
+
+    ids = lambda name, *values: spark.createDataFrame([(v,) for v in values], f"{name} string")
+    good = check_names_match(ids("inventor_id", "i", "i", "j"), ids("inventor_id", "i", "i"), ids("company_id", "c"), ids("assignee_id", "c"))
+    assert [tuple(r) for r in good.collect()] == [("inventor", 2, 1), ("company", 1, 1)]
+    with pytest.raises(IntegrityError, match="company"):
+        check_names_match(ids("inventor_id", "i"), ids("inventor_id", "i"), ids("company_id", "c"), ids("assignee_id", "x"))
