@@ -44,11 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     if a.command in ("report", "batch"):
         reports.run_reports(spark, warehouse.stored_warehouse(spark, out), report_dir).show(truncate=False)
     if a.command == "ingest":
-        import glob
-
+        from grantlake.sources.paths import matching
         from grantlake.sources.raw import archives_in, ingest_zipped_tsv
 
-        archives = archives_in(sorted(glob.glob(posixpath.join(a.archives, "*.zip"))))
+        archives = archives_in(matching(posixpath.join(a.archives, "*.zip")))
         staged = ingest_zipped_tsv(spark, archives, a.staging or posixpath.join(a.raw, "_staging"), a.raw)
         for name, df in staged.items():
             print(name, len(df.columns), "columns")

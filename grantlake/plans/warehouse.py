@@ -132,6 +132,14 @@ def run_parallel(steps: dict[str, Callable[[], Any]]) -> dict[str, Any]:
     return {name: f.result() for name, f in futures.items()}
 
 
+def _require_names(entity: str, kept: DataFrame, links: DataFrame, referenced: DataFrame) -> None:
+    """Stop a build whose name table lists none of the linked ids, as a wrong or stale one does."""
+    from grantlake.operators.checks import IntegrityError
+
+    if kept.isEmpty() and not links.isEmpty() and referenced.isEmpty():
+        raise IntegrityError(f"the {entity} names match none of the linked ids")
+
+
 def _build_tables(
     spark: SparkSession, raw: dict[str, DataFrame], save: Callable[..., DataFrame], lo: int, hi: int
 ) -> Warehouse:
@@ -148,12 +156,14 @@ def _build_tables(
     def inventor_branch():
         links = save("stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents), None)
         inventors = save("inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"])), None)
+        _require_names("inventor", inventors, links, C.referenced_inventors(raw["inventor_names"], links))
         pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
         return inventors, save("patent_inventor", pi.select("patent_id", "inventor_id"), None)
 
     def company_branch():
         cmp_links = save("stage_company_links", C.company_links(raw["assignee_mentions"], patents), None)
         companies = save("companies", C.clean_companies(raw["assignee_names"], cmp_links), None)
+        _require_names("company", companies, cmp_links, C.referenced_companies(raw["assignee_names"], cmp_links))
         pc = cmp_links.join(companies.select("company_id"), "company_id", "left_semi")
         return companies, save("patent_company", pc.select("patent_id", "company_id"), None)
 

@@ -9,6 +9,7 @@ here unless it is missing, which only happens in local runs.
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import tempfile
 
@@ -65,7 +66,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
-    """Default warehouse folder for a raw source: under ``spark.sql.warehouse.dir``."""
+    """Default warehouse folder for a raw source: under ``spark.sql.warehouse.dir``.
+
+    On a cluster that setting must name a shared folder; Spark's default, a
+    folder beside the running program, is refused there.
+    """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = base.removeprefix("file:") == posixpath.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder shared by the cluster")
     tag = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
     return posixpath.join(base, "grantlake", f"wh-{tag}")

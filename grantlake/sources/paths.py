@@ -28,6 +28,12 @@ def path_exists(path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching(pattern: str) -> list[str]:
+    """The files and folders that fit a glob pattern, sorted."""
+    fs, p = _opened(pattern)
+    return sorted(found.getPath().toString() for found in fs.globStatus(p) or [])
+
+
 def delete_own_dir(path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, p = _opened(path)

@@ -4,8 +4,8 @@ Two physical forms are supported:
 
 * columnar staging (Parquet), one dataset per table, the form every job
   reads after the first ingest;
-* the original delivery: a zip archive per table holding one tab-separated
-  file with a header.  Zip members cannot be split, so each archive is
+* the original delivery: one or more zip archives per table, each holding a
+  tab-separated file with a header.  Zip members cannot be split, so each is
   streamed once by an executor task into a shared staging folder, scanned
   there with Spark's own CSV reader and converted to Parquet.
 
@@ -16,8 +16,9 @@ trimming, no type inference, '' distinct from NULL, leading zeros kept.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -90,11 +91,11 @@ def _stage_members(staging_dir: str):
         dst_fs, dst_root = pafs.FileSystem.from_uri(staging_dir)
         for pdf in batches:
             staged = []
-            for table, src in zip(pdf["table_name"], pdf["path"]):
+            for table, part, src in zip(pdf["table_name"], pdf["part"], pdf["path"]):
                 src_fs, src_path = pafs.FileSystem.from_uri(src)
                 dst_dir = pp.join(dst_root, table)
                 dst_fs.create_dir(dst_dir, recursive=True)
-                dst_path = pp.join(dst_dir, "part-0.tsv")
+                dst_path = pp.join(dst_dir, f"part-{part}.tsv")
                 with src_fs.open_input_file(src_path) as raw, zf_mod.ZipFile(raw) as zf:
                     members = [i for i in zf.infolist() if not i.is_dir() and i.filename.lower().endswith(".tsv")]
                     if not members:
@@ -112,26 +113,36 @@ def _stage_members(staging_dir: str):
 
 
 def stage_zipped_tsv(
-    spark: SparkSession, archives: dict[str, str], staging_dir: str
+    spark: SparkSession, archives: dict[str, str | Sequence[str]], staging_dir: str
 ) -> dict[str, str]:
     """Stream each archive's first ``.tsv`` member into ``staging_dir``.
 
-    One executor task per archive does the copy (zip members are not
-    splittable); returns the staged TSV folder of each table.
+    A table may come in several archives with the same header.  One executor
+    task per archive does the copy (zip members are not splittable); returns
+    the staged TSV folder of each table.
     """
     staging_dir = qualified(staging_dir)
-    rows = [(name, qualified(path)) for name, path in archives.items()]
-    paths = literal_rows(spark, rows, "table_name string, path string")
-    paths = paths.repartition(max(1, len(rows)), "table_name")
+    rows = [
+        (name, part, qualified(path))
+        for name, paths in archives.items()
+        for part, path in enumerate([paths] if isinstance(paths, str) else paths)
+    ]
+    paths = literal_rows(spark, rows, "table_name string, part int, path string")
+    paths = paths.repartition(max(1, len(rows)), "path")
     staged = paths.mapInPandas(
         _stage_members(staging_dir), "table_name string, staged string"
     ).collect()  # one short row per archive
     return {r.table_name: posixpath.dirname(r.staged) for r in staged}
 
 
+# What stands for an empty unquoted field while parsing; no text file holds this character.
+NO_VALUE = "\x00"
+
+
 def scan_tsv(spark: SparkSession, path: str, keep_long_rows: bool = False, multi_line: bool = True) -> DataFrame:
-    """Scan a tab-separated file with a header, every column a string.
+    """Scan tab-separated files with a header, every column a string.
 
+    An empty field is NULL, a quoted empty one (``""``) an empty string.
     Short rows are padded with NULL.  Over-long rows are skipped unless
     ``keep_long_rows``, in which case their extra fields are dropped.
     Quotes are doubled inside quoted values (``"x ""q"" y"``).  With
@@ -141,7 +152,7 @@ def scan_tsv(spark: SparkSession, path: str, keep_long_rows: bool = False, multi
     """
     opts = dict(
         sep="\t", header=True, quote='"', escape='"', mode="PERMISSIVE", multiLine=multi_line,
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue=None, emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue=NO_VALUE, emptyValue="",
     )
     header = spark.read.options(**opts).csv(path).columns
     odd = "__odd_row__"
@@ -158,11 +169,11 @@ def scan_tsv(spark: SparkSession, path: str, keep_long_rows: bool = False, multi
 
 
 def ingest_zipped_tsv(
-    spark: SparkSession, archives: dict[str, str], staging_dir: str, raw_dir: str
+    spark: SparkSession, archives: dict[str, str | Sequence[str]], staging_dir: str, raw_dir: str
 ) -> dict[str, DataFrame]:
     """Stage zipped TSV deliveries once as Parquet under ``raw_dir``.
 
-    ``archives`` maps raw table names to archive paths.  Over-long rows are
+    ``archives`` maps raw table names to one or more archive paths.  Over-long rows are
     kept only in the grant file.  Returns the staged tables, read back.
     """
     run = uuid.uuid4().hex[:12]
@@ -185,12 +196,16 @@ BULK_FILE_TABLES = {
 }
 
 
-def archives_in(folder_listing: list[str]) -> dict[str, str]:
-    """Map archive paths (``<bulk name>.tsv.zip`` or ``<table>.zip``) to raw table names."""
-    out: dict[str, str] = {}
+def archives_in(folder_listing: list[str]) -> dict[str, list[str]]:
+    """Archive paths of each raw table.
+
+    Files are named ``<bulk name>.tsv.zip`` or ``<table>.zip``; those of a table
+    that comes in several archives end in a number, as in ``g_patent-2.tsv.zip``.
+    """
+    out: dict[str, list[str]] = {}
     for path in folder_listing:
-        stem = posixpath.basename(path).split(".")[0].lower()
+        stem = re.sub(r"-\d+$", "", posixpath.basename(path).split(".")[0].lower())
         table = BULK_FILE_TABLES.get(stem, stem if stem in RAW_SCHEMAS else None)
         if table is not None:
-            out[table] = path
+            out.setdefault(table, []).append(path)
     return out

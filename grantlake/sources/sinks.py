@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,14 @@ def read_clean_table(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def write_clean_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table to ``<out_dir>/<name>`` and return (table_name, row_count).
 
-    Counts come from reading the written files back, so they state what
-    was written.
+    Rows are counted while they are written.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        path = posixpath.join(out_dir, name)
-        write_delimited(df, path)
-        n = spark.read.options(**CSV_READ).csv(path).count()
-        counts.append((name, n))
+        written = Observation()
+        write_delimited(df.observe(written, F.count(F.lit(1)).alias("n")), posixpath.join(out_dir, name))
+        counts.append((name, written.get["n"]))
     return literal_rows(spark, counts, "table_name string, row_count bigint")
 
 

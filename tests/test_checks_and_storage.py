@@ -63,6 +63,8 @@ def test_clean_tables_round_trip_through_delimited_text(spark, scratch):
     inv = spark.createDataFrame([(f"i{k}", v, "US") for k, v in enumerate(tricky)], WAREHOUSE_SCHEMAS["inventors"])
     counts = S.write_clean_tables({"inventors": inv}, scratch)
     assert [tuple(r) for r in counts.collect()] == [("inventors", len(tricky))]
+    none = S.write_clean_tables({"inventors": inv.filter("false")}, os.path.join(scratch, "none"))
+    assert [tuple(r) for r in none.collect()] == [("inventors", 0)]
     back = S.read_clean_table(spark, os.path.join(scratch, "inventors"), WAREHOUSE_SCHEMAS["inventors"])
     got = {r.inventor_id: (r.name or "") for r in back.collect()}
     assert got == {f"i{k}": v for k, v in enumerate(tricky)}
@@ -174,6 +176,9 @@ def test_failed_rebuild_leaves_previous_build_readable(spark, scratch):
     )
     with pytest.raises(Exception):
         W.write_warehouse(spark, broken, root)
+    stale = {**raw, "assignee_names": raw["assignee_names"].withColumn("assignee_id", F.concat(F.lit("old-"), "assignee_id"))}
+    with pytest.raises(K.IntegrityError, match="company names match none"):
+        W.write_warehouse(spark, stale, root)
     store = WarehouseStore(spark, root)
     assert store.current_build() == before
     assert sorted(os.listdir(os.path.join(root, "builds"))) == [before]
@@ -199,14 +204,23 @@ def test_queries_on_a_stored_build_equal_the_lazy_ones(spark, scratch):
 
 
 def test_zipped_tsv_keeps_values_untouched(spark, scratch):
-    # made-up rows: quoted tabs, line breaks, padding, empty strings and leading zeros
-    rows = [("007", "  padded  ", 'say "hi"'), ("D0123456", "tab\there", "line\r\nbreak"), ("", "", "x")]
-    body = "id\ttitle\tnote\n" + "".join(
-        "\t".join('"' + v.replace('"', '""') + '"' for v in r) + "\n" for r in rows
-    )
-    path = os.path.join(scratch, "t.zip")
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("t.tsv", body)
-    staged = R.stage_zipped_tsv(spark, {"t": path}, os.path.join(scratch, "stage"))
-    got = sorted(tuple("" if v is None else v for v in r) for r in R.scan_tsv(spark, staged["t"]).collect())
-    assert got == sorted(rows)
+    # made-up rows: quoted tabs, line breaks, padding, empty strings, missing values and leading zeros
+    rows = [
+        ("007", "  padded  ", 'say "hi"'), ("D0123456", "tab\there", "line\r\nbreak"),
+        ("", "", "x"), (None, "", None), ("1", None, ""),
+    ]
+    paths = []
+    for k, part in enumerate((rows[:2], rows[2:])):  # one table in two archives
+        paths.append(os.path.join(scratch, f"t-{k}.zip"))
+        with zipfile.ZipFile(paths[-1], "w") as z:
+            z.writestr("t.tsv", "id\ttitle\tnote\n" + "".join(
+                "\t".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in r) + "\n" for r in part
+            ))
+    staged = R.stage_zipped_tsv(spark, {"t": paths}, os.path.join(scratch, "stage"))
+    got = [tuple(r) for r in R.scan_tsv(spark, staged["t"]).collect()]
+    assert sorted(got, key=repr) == sorted(rows, key=repr)
+
+
+def test_archives_are_matched_to_tables():
+    found = R.archives_in(["/in/g_patent-1.tsv.zip", "/in/g_patent-2.tsv.zip", "/in/locations.zip", "/in/notes.zip"])
+    assert found == {"grants": ["/in/g_patent-1.tsv.zip", "/in/g_patent-2.tsv.zip"], "locations": ["/in/locations.zip"]}
