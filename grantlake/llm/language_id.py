@@ -141,12 +141,12 @@ def training_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     from a place chosen by the same hash is taken.
     """
     rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").filter(F.col("text").rlike(r"\p{L}"))
-    sizes = rows.groupBy("lang").count()
+    sizes = rows.groupBy("lang").count()  # one row per language, as many as the network has outputs
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / F.lit(1 << 30)
     place = (F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - most_chars, F.lit(1))) + 1).cast("int")
     languages = sizes.count()
     chosen = (
-        rows.join(sizes, "lang").filter(draw < per_language / F.col("count"))
+        rows.join(F.broadcast(sizes), "lang").filter(draw < per_language / F.col("count"))
         .select("lang", F.substring("text", place, F.lit(most_chars)).alias("piece"), draw.alias("draw"), "doc_id")
         .orderBy("draw", "doc_id").limit(per_language * languages)
     )
