@@ -18,6 +18,7 @@ from grantlake.operators import generate as G
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.operators import text as X
+from grantlake.operators import themes as T
 from grantlake.operators import views as V
 from grantlake.operators.sampling import stratified_sample
 from grantlake.plans import reports as R
@@ -256,6 +257,16 @@ def cpc_subclass_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.cpc_subclass_counts(_wh(spark, raw_dir))
 
 
+def country_collaboration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patents that inventors from two countries made together, for every pair."""
+    return Q.country_collaboration(_countable(spark, raw_dir))
+
+
+def company_technology_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every company's technology sections, with its specialisation and rank in each."""
+    return Q.company_technology_profile(_countable(spark, raw_dir))
+
+
 def check_names_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many linked inventors and companies the name tables know; fails if one knows none."""
     raw = _raw(spark, raw_dir)
@@ -327,6 +338,19 @@ def patent_top_terms(spark: SparkSession, raw_dir: str, patent_id: str | None =
     return X.patent_top_terms(w, corpus, patent_id, k)
 
 
+def similar_patents(spark: SparkSession, raw_dir: str, patent_id: str | None = None) -> DataFrame:
+    """The twenty patents closest in wording to one patent, by default the first by id."""
+    return X.similar_patents(X.text_corpus(_patents(spark, raw_dir)), patent_id)
+
+
+def patent_themes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All patents grouped into twenty themes by wording (each theme's top terms are written as a table)."""
+    weights = _weights(spark, raw_dir)[2]
+    themes = T.patent_themes(weights)
+    _written(spark, raw_dir, "theme_terms", T.theme_terms(themes, weights))
+    return themes
+
+
 def tfidf_explorer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top terms of the first 150 usable patents by id."""
     return X.tfidf_explorer(_patents(spark, raw_dir))
@@ -424,6 +448,12 @@ def run_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.run_reports(spark, W.checkpointed_warehouse(spark, _raw(spark, raw_dir)), _run_dir(spark, raw_dir, "reports"))
 
 
+def publish_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish every dashboard total and chart series as one stored table."""
+    w = W.checkpointed_warehouse(spark, _raw(spark, raw_dir))
+    return R.publish_dashboard(spark, w, posixpath.join(warehouse_root(spark, raw_dir), "dashboard"))
+
+
 def full_batch_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw tables to a published warehouse, then every report, in one run.
 

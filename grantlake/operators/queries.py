@@ -234,3 +234,56 @@ def cpc_subclass_counts(w: Warehouse) -> DataFrame:
     dated = w.patents.filter(F.col("year").isNotNull()).select("patent_id", "year")
     counts = dated.join(coded, "patent_id").groupBy("year", "subclass").agg(F.countDistinct("patent_id").alias("patent_count"))
     return counts.orderBy("year", F.desc("patent_count"), "subclass")
+
+
+def country_collaboration(w: Warehouse) -> DataFrame:
+    """Distinct patents shared by each pair of inventor countries, the smaller code first.
+
+    A patent's countries are gathered once each (there are about 250 at
+    most), so a pair counts a patent once however many inventors it has.
+    """
+    inv = w.inventors.filter(is_filled("country")).select("inventor_id", "country")
+    countries = w.patent_inventor.join(inv, "inventor_id").groupBy("patent_id").agg(
+        F.sort_array(F.collect_set("country")).alias("countries")
+    )
+    first = countries.filter(F.size("countries") > 1).select("countries", F.posexplode("countries").alias("i", "country_a"))
+    later = F.slice("countries", F.col("i") + 2, F.size("countries"))
+    pairs = first.select("country_a", F.explode(later).alias("country_b"))
+    return pairs.groupBy("country_a", "country_b").agg(F.count(F.lit(1)).alias("patent_count"))
+
+
+def company_technology_profile(w: Warehouse) -> DataFrame:
+    """Each company's patents per section, with its share, specialisation and rank there.
+
+    Only classified patents count.  share is taken over the company's
+    classified patents; specialisation divides it by the section's share of
+    all classified patents; section_rank is 1 + the companies with more
+    patents in the section.  Ranks are read off the small (section, count)
+    histogram, so no window holds all companies of a section.
+    """
+    any_section = F.lit("")
+    sections = w.patent_cpc.groupBy("patent_id").agg(F.collect_set("section_code").alias("sections"))
+    usual = sections.select(F.explode("sections").alias("section_code")).groupBy("section_code").agg(
+        (F.count(F.lit(1)) / sections.select(F.count(F.lit(1))).scalar()).alias("usual_share")
+    )
+    links = w.patent_company if w.unique_links else w.patent_company.distinct()
+    counts = (
+        links.join(sections, "patent_id")
+        .select("company_id", F.explode(F.array_append("sections", any_section)).alias("section_code"))
+        .groupBy("company_id", "section_code").agg(F.count(F.lit(1)).alias("patent_count"))
+    )
+    total = F.max(F.when(F.col("section_code") == any_section, F.col("patent_count")))
+    own = Window.partitionBy("company_id")  # a row per section and one for all of them
+    held = (
+        counts.select("*", (F.col("patent_count") / total.over(own)).alias("share"))
+        .filter(F.col("section_code") != any_section)
+        .join(w.companies.select("company_id", F.col("name").alias("company")), "company_id")
+    )
+    above = Window.partitionBy("section_code").orderBy(F.desc("patent_count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = held.groupBy("section_code", "patent_count").agg(F.count(F.lit(1)).alias("n")).select(
+        "section_code", "patent_count", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("section_rank")
+    )
+    return held.join(ranks, ["section_code", "patent_count"]).join(F.broadcast(usual), "section_code").select(
+        "company_id", "company", "section_code", "patent_count", "share",
+        (F.col("share") / F.col("usual_share")).alias("specialisation"), "section_rank",
+    )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.rows import literal_rows
 from grantlake.operators import queries as Q
+from grantlake.operators import text as X
 from grantlake.operators import views as V
 from grantlake.sources.sinks import export_csv_reports, json_report, write_json_report
+from grantlake.sources.store import WarehouseStore, new_build_id
 from grantlake.warehouse import Warehouse
 
 # The nine named queries, in report order.
@@ -57,3 +59,50 @@ def run_reports(spark: SparkSession, w: Warehouse, out_dir: str, generated_at: s
     )
     write_json_report(report, posixpath.join(out_dir, "report.json"))
     return literal_rows(spark, counts, "query_name string, row_count bigint")
+
+
+def dashboard_series(w: Warehouse, n: int = 10) -> DataFrame:
+    """Every headline total and chart series as (chart, item, label, value)."""
+    _, _, weights, n_docs = X.tfidf(X.text_corpus(w.patents))
+    totals = V.warehouse_totals(w).unpivot(
+        [], ["patents", "inventors", "companies", "links_pi", "cpc_links"], "item", "value"
+    )
+    year_section = F.concat_ws(" ", "year", "section_code")
+    none = F.lit(None)
+    charts = {
+        "totals": (totals, "item", none, "value"),
+        "trend": (Q.patents_per_year(w), "year", none, "patent_count"),
+        "top_inventors": (Q.top_inventors(w, n), "inventor_id", "inventor", "patent_count"),
+        "top_companies": (Q.top_companies(w, n), "company_id", "company", "patent_count"),
+        "top_countries": (Q.top_countries(w, n), "country", none, "patent_count"),
+        "map": (V.country_iso3(w), "country", "iso3", "patent_count"),
+        "cpc_sections": (Q.cpc_section_counts(w), "section_code", "description", "patent_count"),
+        "cpc_trend": (Q.cpc_section_trend(w), year_section, "description", "patent_count"),
+        "terms": (X.corpus_top_terms(weights, n_docs), "term", none, "mean_tfidf"),
+    }
+    out = None
+    for chart, (df, item, label, value) in charts.items():
+        item, label, value = (F.col(c) if isinstance(c, str) else c for c in (item, label, value))
+        rows = df.select(
+            F.lit(chart).alias("chart"), item.cast("string").alias("item"),
+            label.cast("string").alias("label"), value.cast("double").alias("value"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def publish_dashboard(spark: SparkSession, w: Warehouse, root: str, n: int = 10) -> DataFrame:
+    """Store the dashboard's series as one table under ``root`` and return it.
+
+    Readers see the earlier table until the new one is complete; a failed
+    run leaves the earlier one in place.
+    """
+    store = WarehouseStore(spark, root)
+    build = new_build_id()
+    try:
+        table = store.write_table(build, "dashboard", dashboard_series(w, n))
+        store.commit(build, {"dashboard": table.count()})
+    except BaseException:
+        store.discard(build)
+        raise
+    return table

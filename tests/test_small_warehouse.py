@@ -5,6 +5,7 @@ two countries and two sections.
 """
 
 import datetime
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.operators import views as V
+from grantlake.plans import reports as R
+from grantlake.sources.store import WarehouseStore
 from grantlake.warehouse import Warehouse
 
 
@@ -132,3 +135,33 @@ def test_patent_detail_without_limit_and_full_rankings(wh):
     assert Q.patent_detail(wh, limit=3).count() == 3
     assert Q.inventor_rank_by_country(wh, limit=None).count() == 4
     assert [r.inventor for r in V.recent_patents(wh, limit=None).select(F.col("patent_id").alias("inventor")).collect()] == ["p4", "p3", "p1", "p2", "p5"]
+
+
+def test_country_collaboration_counts_a_patent_once_per_pair(wh):
+    assert sorted(tuple(r) for r in Q.country_collaboration(wh).collect()) == [("DE", "US", 2)]
+
+
+def test_company_technology_profile(wh):
+    rows = {(r.company, r.section_code): r for r in Q.company_technology_profile(wh).collect()}
+    assert set(rows) == {("Acme", "H"), ("Acme", "Y"), ("Bolt", "H"), ("Bolt", "Y"), ("Bolt", "F")}
+    acme, bolt = rows["Acme", "H"], rows["Bolt", "F"]
+    assert (acme.patent_count, acme.share, acme.specialisation, acme.section_rank) == (1, 1.0, 1.5, 1)
+    assert (bolt.patent_count, bolt.share, bolt.specialisation, bolt.section_rank) == (1, 0.5, 1.5, 1)
+
+
+def test_dashboard_is_replaced_whole_and_survives_a_failed_run(wh, spark, scratch):
+    rows = {(r.chart, r.item): (r.label, r.value) for r in R.publish_dashboard(spark, wh, scratch).collect()}
+    assert rows["totals", "links_pi"] == (None, 8.0)
+    assert rows["trend", "2020"] == (None, 2.0)
+    assert rows["top_companies", "c1"] == ("Acme", 3.0)
+    assert rows["map", "DE"] == ("DEU", 2.0)
+    assert rows["cpc_trend", "2020 Y"] == ("General Tagging of New Technologies", 1.0)
+    store = WarehouseStore(spark, scratch)
+    first = store.current_build()
+    broken = replace(wh, companies=wh.companies.withColumn("name", F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        R.publish_dashboard(spark, broken, scratch)
+    assert store.current_build() == first
+    R.publish_dashboard(spark, replace(wh, patent_cpc=wh.patent_cpc.limit(0)), scratch)
+    charts = {r.chart: r.n for r in store.read_table("dashboard").groupBy("chart").agg(F.count("*").alias("n")).collect()}
+    assert store.current_build() != first and not {"cpc_sections", "cpc_trend"} & set(charts)
