@@ -1,18 +1,18 @@
 """Removing passages of lines that an earlier document already has.
 
-Every line points to the first document that holds it, so later documents are
-paired with the earlier ones they overlap, one link per line however many
-documents share it.  A pair counts if one of its lines is rare, or is the
-rarest that the later document shares with anyone.  Each pair is aligned as in
-a patience diff: lines that occur once on both sides, in the longest order
-common to both, are anchors; blocks grow from them over adjacent equal lines.
-The aligned blocks are deleted from the later document.
+A document whose whole text an earlier one has loses all its lines.  The
+others are paired with earlier documents they overlap: a rare line pairs all
+documents that hold it, a frequent one pairs each with the first that holds
+it, so pairs grow as the lines do.  Each pair is aligned on all lines of both
+documents as in a patience diff: lines that occur once on both sides, in the
+longest order common to both, are anchors; what lies between them is aligned
+in the same way.  The aligned lines are deleted from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,12 +29,12 @@ def lines_of(text: Column) -> Column:
 
 
 def patience(matches: list[tuple[int, int]]) -> set[int]:
-    """Places in the later document of the lines aligned with the earlier one.
+    """Places in the later document of the longest run of matches in an order common to both.
 
-    ``matches`` holds (place, place in the earlier document) of equal lines.
+    ``matches`` holds (place, place in the earlier document) of lines that
+    occur once in each.
     """
-    ours, theirs = Counter(a for a, _ in matches), Counter(b for _, b in matches)
-    unique = sorted((a, b) for a, b in matches if ours[a] == 1 and theirs[b] == 1)
+    unique = sorted(matches)
     tails: list[int] = []
     ends: list[int] = []
     back: list[int] = []
@@ -42,61 +42,96 @@ def patience(matches: list[tuple[int, int]]) -> set[int]:
         k = bisect_left(tails, b)
         back.append(ends[k - 1] if k else -1)
         tails[k:k + 1], ends[k:k + 1] = [b], [i]
-    anchors, at = [], ends[-1] if ends else -1
+    found, at = set(), ends[-1] if ends else -1
     while at >= 0:
-        anchors.append(unique[at])
+        found.add(unique[at][0])
         at = back[at]
-    equal, aligned = set(matches), set(anchors)
-    for step in (1, -1):
-        for a, b in anchors:
-            while (a + step, b + step) in equal and (a + step, b + step) not in aligned:
-                a, b = a + step, b + step
-                aligned.add((a, b))
-    return {a for a, _ in aligned}
-
-
-def aligned_lines(links: list[tuple[int, int, tuple, int]], rare: int = RARE) -> list[int]:
-    """Lines of one document to delete, from (place, occurrences, partner, place there) links."""
-    rarest = min(n for _, n, _, _ in links)
-    pairs: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
-    counted = set()
-    for place, n, partner, there in links:
-        pairs[partner].append((place, there))
-        if n <= max(rare, rarest):
-            counted.add(partner)
-    return sorted(set().union(*(patience(pairs[p]) for p in counted)))
+    return found
+
+
+def aligned(ours: list[int], theirs: list[int]) -> list[int]:
+    """Places in ``ours`` of the lines aligned with ``theirs``, ascending."""
+    common = set(ours) & set(theirs)
+    kept = [i for i, line in enumerate(ours) if line in common]
+    ours, theirs = [ours[i] for i in kept], [line for line in theirs if line in common]
+    found: list[int] = []
+    parts = [(0, len(ours), 0, len(theirs))]
+    while parts:
+        a, a_end, b, b_end = parts.pop()
+        while a < a_end and b < b_end and ours[a] == theirs[b]:
+            found.append(a)
+            a, b = a + 1, b + 1
+        while a < a_end and b < b_end and ours[a_end - 1] == theirs[b_end - 1]:
+            a_end, b_end = a_end - 1, b_end - 1
+            found.append(a_end)
+        if a == a_end or b == b_end:
+            continue
+        n, m = Counter(ours[a:a_end]), Counter(theirs[b:b_end])
+        there = {theirs[j]: j for j in range(b, b_end)}
+        unique = {i: there[ours[i]] for i in range(a, a_end) if n[ours[i]] == 1 == m[ours[i]]}
+        if not unique:
+            continue
+        for i in sorted(patience(list(unique.items()))):
+            found.append(i)
+            parts.append((a, i, b, unique[i]))
+            a, b = i + 1, unique[i] + 1
+        parts.append((a, a_end, b, b_end))
+    return sorted(kept[i] for i in found)
+
+
+def _pairs(linked: DataFrame, rare: int) -> DataFrame:
+    """(text_key, partner) of each text and the earlier ones to align it with."""
+    holders = linked.filter("new")
+    few = holders.filter(F.col("n") <= rare).groupBy("line").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    few = few.select("docs", F.posexplode("docs").alias("i", "doc")).select(
+        F.col("doc.text_key").alias("text_key"), F.explode(F.slice("docs", F.lit(1), F.col("i"))).alias("partner")
+    ).select("text_key", F.col("partner.text_key").alias("partner"))
+    many = holders.filter(F.col("n") > rare).select(F.col("doc.text_key").alias("text_key"), F.col("first.text_key").alias("partner"))
+    return few.unionByName(many.filter("text_key != partner")).distinct()
 
 
 def repeated_lines(docs: DataFrame, rare: int = RARE) -> DataFrame:
     """(doc_id, text_key, removed) of the documents that lose lines; ``removed`` holds their places from 0."""
     text = F.col("text").cast("string")
-    lines = docs.select(
+    lines = F.transform(lines_of(text), lambda x, i: F.when(
+        x.rlike(r"[^\x20\x09-\x0D]"), F.struct(F.xxhash64(x).alias("line"), i.alias("place"))
+    ))
+    rows = checkpointed(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text_key(text).alias("text_key"),
-        F.posexplode(lines_of(text)).alias("place", "line"),
-    ).filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "text_key", "place", F.xxhash64("line").alias("line"))
+        F.array_sort(F.filter(lines, lambda x: x.isNotNull())).alias("lines"),
+    ).filter(F.size("lines") > 0))
     # Rows without an id come last, so a known document is never cut in favour of them.
-    where = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key", "place")
-    first = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")).filter("n > 1")
-    first = checkpointed(first)  # so that a line held by very many documents can be split in the join
-    linked = lines.join(first, "line").filter(
-        ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key")))
-    )
-    links = linked.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(  # at most the document's own lines
-        "place", "n", F.col("first.doc_id").alias("doc"), F.col("first.text_key").alias("key"), F.col("first.place").alias("there")
-    )).alias("links"))
+    where = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
+    # Stored, so that a text or line held by very many documents can be split in the joins.
+    texts = checkpointed(rows.groupBy("text_key").agg(F.min(where).alias("doc"), F.count(F.lit(1)).alias("n"), F.any_value("lines").alias("lines")))
+    copies = rows.join(texts.filter("n > 1").select("text_key", "doc"), "text_key").filter(
+        ~F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+    ).select("doc_id", "text_key", F.col("lines.place").alias("removed"))
+
+    new = lambda x, i: F.coalesce(F.get("lines", i - 1).line != x.line, F.lit(True))
+    held = texts.select("doc", F.inline(F.transform("lines", lambda x, i: F.struct(x.line.alias("line"), x.place.alias("place"), new(x, i).alias("new")))))
+    first = checkpointed(held.groupBy("line").agg(F.count_if("new").alias("n"), F.min("doc").alias("first")).filter("n > 1"))
+    linked = checkpointed(held.join(first, "line"))
+    shared = linked.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines"))  # at most the text's own lines
+    shared = checkpointed(shared.select("doc.doc_id", "doc.text_key", F.col("lines.place").alias("places"), F.col("lines.line").alias("lines")))
+    pairs = _pairs(linked, rare).join(shared, "text_key").join(
+        shared.select(F.col("text_key").alias("partner"), F.col("lines").alias("theirs")), "partner"
+    ).select("doc_id", "text_key", "places", "lines", "theirs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = [
-                aligned_lines([(x["place"], x["n"], (x["doc"], x["key"]), x["there"]) for x in row], rare)
-                for row in batch.column("links").to_pylist()
+                [places[i] for i in aligned(ours, theirs)]
+                for places, ours, theirs in zip(*(batch.column(c).to_pylist() for c in ("places", "lines", "theirs")))
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(removed, pa.list_(pa.int32()))],
                 ["doc_id", "text_key", "removed"],
             )
 
-    return links.mapInArrow(run, "doc_id long, text_key long, removed array<int>").filter(F.size("removed") > 0)
+    found = pairs.mapInArrow(run, "doc_id long, text_key long, removed array<int>")
+    found = found.select("doc_id", "text_key", F.explode("removed").alias("place")).groupBy("doc_id", "text_key")
+    return found.agg(F.collect_set("place").alias("removed")).unionByName(copies.distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, rare: int = RARE) -> DataFrame:

@@ -235,6 +235,21 @@ def test_lines_of_earlier_documents_go(spark):
     assert got[9] == ("x\ny", 3, 1) and got[None][2] == 1
 
 
+def test_copies_lose_all_lines_however_many_documents_hold_them(spark):
+    often = [f"often {k}" for k in range(8)]
+    rows = [
+        (0, "\n".join(["head 0"] + often)),
+        (1, "only two have this\nown line"),
+        *((i, "\n".join([f"head {i}"] + often)) for i in range(2, 40)),
+        (50, "\n".join(often + ["only two have this"])),
+        (60, "a\nb"), (61, "b\nc\na"), (62, "c\nb\na\nd"), (63, "c\nb\na\nd"), (64, "c\nb\na\nd\ne"),
+    ]
+    left = {r.row.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert left[0] == rows[0][1] and left[1] == rows[1][1]
+    assert all(left[i] == f"head {i}" for i in range(2, 40))
+    assert left[50] == "" and left[63] == "" and left[64] == "e"
+
+
 def test_moved_lines_are_not_aligned():
     assert line_dedup.patience([(0, 5), (1, 6), (2, 0), (3, 7)]) == {0, 1, 3}
     assert line_dedup.patience([]) == set()
