@@ -6,13 +6,14 @@ documents that hold it, a frequent one pairs each with the first that holds
 it, so pairs grow as the lines do.  Each pair is aligned on all lines of both
 documents as in a patience diff: lines that occur once on both sides, in the
 longest order common to both, are anchors; what lies between them is aligned
-in the same way.  The aligned lines are deleted from the later document.
+in the same way, and by longest common subsequence where no line is unique.
+The aligned lines are deleted from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,6 +50,32 @@ def patience(matches: list[tuple[int, int]]) -> set[int]:
     return found
 
 
+def common_subsequence(ours: list[int], theirs: list[int]) -> list[int]:
+    """Places in ``ours`` of a longest common subsequence.
+
+    One row of the table is one integer: a zero bit says that the
+    subsequence grows by one at that place of ``theirs``.
+    """
+    places: dict[int, int] = defaultdict(int)
+    for j, line in enumerate(theirs):
+        places[line] |= 1 << j
+    full = (1 << len(theirs)) - 1
+    rows = [full]
+    for line in ours:
+        same = rows[-1] & places.get(line, 0)
+        rows.append(((rows[-1] + same) | (rows[-1] - same)) & full)
+    found, i, j = [], len(ours), len(theirs)
+    while i and j:
+        if rows[i] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if rows[i] >> (j - 1) & 1:
+            found.append(i)
+            j -= 1
+    return found
+
+
 def aligned(ours: list[int], theirs: list[int]) -> list[int]:
     """Places in ``ours`` of the lines aligned with ``theirs``, ascending."""
     common = set(ours) & set(theirs)
@@ -70,6 +97,7 @@ def aligned(ours: list[int], theirs: list[int]) -> list[int]:
         there = {theirs[j]: j for j in range(b, b_end)}
         unique = {i: there[ours[i]] for i in range(a, a_end) if n[ours[i]] == 1 == m[ours[i]]}
         if not unique:
+            found += [a + i for i in common_subsequence(ours[a:a_end], theirs[b:b_end])]
             continue
         for i in sorted(patience(list(unique.items()))):
             found.append(i)

@@ -250,6 +250,16 @@ def test_copies_lose_all_lines_however_many_documents_hold_them(spark):
     assert left[50] == "" and left[63] == "" and left[64] == "e"
 
 
+def test_lines_repeated_inside_a_document_are_aligned(spark):
+    rows = [
+        (1, "a\nsep\nb\nsep\nc"), (2, "a\nsep\nb\nsep\nc"), (3, "a\nsep\nb\nsep\nc\nnew"),
+        (4, "x\n" * 30), (5, "x\n" * 30), (6, "p\nq\n" * 3), (7, "q\np\n" * 3),
+    ]
+    left = {r.row.doc_id: r.text.split() for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert left[2] == [] and left[3] == ["new"] and left[5] == [] and len(left[7]) == 1
+    assert len(line_dedup.aligned([1, 2, 1, 2, 3, 1], [2, 1, 2, 1, 1])) == 4
+
+
 def test_moved_lines_are_not_aligned():
     assert line_dedup.patience([(0, 5), (1, 6), (2, 0), (3, 7)]) == {0, 1, 3}
     assert line_dedup.patience([]) == set()
