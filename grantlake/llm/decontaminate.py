@@ -1,9 +1,9 @@
 """Finding training documents that quote or paraphrase benchmark items.
 
-Documents are searched for the word n-grams of all benchmark items.  Seeds
-that occur in far more documents than the rest of their item are common
-speech and do not count.  Around the others the passage is aligned with the
-item by Smith-Waterman, so edited copies still score high.
+Documents are searched for the word n-grams of all benchmark items.  Around
+these seeds the passage is aligned with the item by Smith-Waterman, so edited
+copies still score high.  The score alone decides, however many documents
+hold the passage.
 
 Benchmarks go to the tasks in blocks of bounded size; every document is held
 against every block.
@@ -25,18 +25,16 @@ from grantlake.llm.license_scan import WORD_BYTES
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
-COMMON = 10
 BLOCK_ITEMS = 50_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Index(NamedTuple):
-    """The items of one block: word numbers of each, and seeds by their word numbers."""
+    """The items of one block: word numbers of each, and the items of each seed."""
 
     numbers: dict[bytes, int]
     items: list[tuple[int, np.ndarray]]
     seeds: dict[tuple[int, ...], list[int]]
-    names: dict[tuple[int, ...], int]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,7 +52,7 @@ def build_index(items: list[tuple[int, str | None]], seed_words: int = SEED_WORD
         for seed in {tuple(coded[i:i + n]) for i in range(len(coded) - n + 1)} if coded else ():
             seeds[seed].append(len(rows))
         rows.append((item, np.array(coded, np.int64)))
-    return Index(numbers, rows, dict(seeds), {seed: i for i, seed in enumerate(seeds)})
+    return Index(numbers, rows, dict(seeds))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -72,18 +70,18 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * len(item)), end
 
 
-def search(index: Index, text: str | None, seed_words: int = SEED_WORDS) -> list[tuple[int, float, int, int, list[int]]]:
-    """(item_id, score, first word, end word, seed numbers) of each item that shares a seed with the text."""
+def search(index: Index, text: str | None, seed_words: int = SEED_WORDS) -> list[tuple[int, float, int, int]]:
+    """(item_id, score, first word, end word) of each item that shares a seed with the text."""
     words = words_of(text)
     coded = np.fromiter(map(index.numbers.get, words, [0] * len(words)), np.int64, len(words))
-    hits: dict[int, dict[int, int]] = defaultdict(dict)
+    hits: dict[int, set[int]] = defaultdict(set)
     lengths = {len(s) for s in index.seeds}
     for n in lengths:
         known = np.convolve(coded > 0, np.ones(n, np.int64), "valid") == n if len(coded) >= n else np.zeros(0, bool)
         for at in np.flatnonzero(known).tolist():
             seed = tuple(coded[at:at + n].tolist())
             for row in index.seeds.get(seed, ()):
-                hits[row][at] = index.names[seed]
+                hits[row].add(at)
     found = []
     for row, places in hits.items():
         item_id, item = index.items[row]
@@ -94,11 +92,11 @@ def search(index: Index, text: str | None, seed_words: int = SEED_WORDS) -> list
             low = max(0, starts[a] - len(item))
             score, end = align(item, coded[low:starts[b - 1] + 2 * len(item)])
             best = max(best, (score, max(low, low + end - len(item)), low + end))
-        found.append((item_id, *best, sorted(set(places.values()))))
+        found.append((item_id, *best))
     return found
 
 
-FOUND = "doc_id long, text_key long, item_id long, score double, first_word long, end_word long, seeds array<long>"
+FOUND = "doc_id long, text_key long, item_id long, score double, first_word long, end_word long"
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = SEED_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
@@ -123,27 +121,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = SEED_W
                 out = [
                     (doc, key, *hit)
                     for doc, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text")))
-                    for hit in search(index.value, text, seed_words)
+                    for hit in search(index.value, text, seed_words) if hit[1] >= min_score
                 ]
                 names = [f.split()[0] for f in FOUND.split(", ")]
-                kinds = [pa.int64()] * 3 + [pa.float64()] + [pa.int64()] * 2 + [pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 7, kinds)], names)
+                kinds = [pa.int64()] * 3 + [pa.float64()] + [pa.int64()] * 2
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, kinds)], names)
 
         hits = rows.mapInArrow(run, FOUND)
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        return spark.createDataFrame([], FOUND).drop("seeds")
-    found = checkpointed(found)
-    seeds = found.select("item_id", F.explode("seeds").alias("seed")).groupBy("item_id", "seed").agg(F.count(F.lit(1)).alias("n"))
-    usual = seeds.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    common = seeds.join(usual, "item_id").filter(F.col("n") > COMMON * F.greatest("usual", F.lit(COMMON))).groupBy("item_id").agg(
-        F.collect_set("seed").alias("common")  # at most the item's own n-grams
-    )
-    rare = F.size(F.array_except("seeds", F.coalesce("common", F.array().cast("array<long>")))) > 0
-    return (
-        found.filter(F.col("score") >= min_score).join(common, "item_id", "left").filter(rare)
-        .select("doc_id", "text_key", "item_id", "score", "first_word", "end_word").distinct()
-    )
+        return spark.createDataFrame([], FOUND)
+    return checkpointed(found.distinct())
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:

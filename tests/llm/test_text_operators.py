@@ -221,6 +221,16 @@ def test_benchmark_copies_and_edited_copies_are_found(spark):
     assert decontaminate.contaminated(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    item = [f"t{k}" for k in range(40)]
+    edited = " ".join(w if k % 7 else "edited" for k, w in enumerate(item))
+    half = " ".join(item[:22])
+    rows = [(0, " ".join(item))] + [(i, f"start{i} {edited} end{i}") for i in range(1, 151)] + [(i, f"{half} end{i}") for i in range(151, 301)]
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.contaminated(frame(spark, rows), bench).collect()} == set(range(301))
+    assert decontaminate.clean_documents(frame(spark, rows), bench).count() == 0
+
+
 def test_lines_of_earlier_documents_go(spark):
     lines = [f"line {k} of the text" for k in range(12)]
     rows = [
