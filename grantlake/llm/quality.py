@@ -3,9 +3,11 @@
 Every document's words and word pairs are hashed into buckets.  Bucket counts
 over the whole corpus and over the trusted documents give two multinomial
 distributions; a document's score is its log-likelihood ratio between them
-per n-gram, and documents below a fixed threshold are dropped.  All of it is
-built-in column expressions: the counts combine before their shuffle, and the
-only thing gathered is one number per bucket.
+per n-gram.  The threshold follows from the trusted documents: three standard
+deviations below their mean score, each scored as if its own n-grams had not
+been counted, as any other document is.  All of it is built-in column
+expressions: the counts combine before their shuffle, and only a few numbers
+per bucket are gathered.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.common import SPACE, broadcast_if_small
 
-BUCKETS = 10_000
+BUCKETS = 32_768
+DEVIATIONS = 3
+# With fewer trusted documents their spread says little, and a fixed threshold holds.
+LEAST_TRUSTED = 10
+FIXED_THRESHOLD = -0.1
 WINDOW = 8
 MOST_BROADCAST_IDS = 2_000_000
 
@@ -47,17 +53,21 @@ def _bucket(ngram: Column, buckets: int) -> Column:
     return F.pmod(ngram, F.lit(buckets)).cast("int")
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """log(p_trusted / p_corpus) of every bucket.
+def _trusted_ids(trusted: DataFrame) -> DataFrame:
+    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("good")).filter("doc_id IS NOT NULL").distinct()
+    return broadcast_if_small(ids, MOST_BROADCAST_IDS)
+
+
+def bucket_weights(docs: DataFrame, ids: DataFrame, buckets: int = BUCKETS) -> tuple[list[float], list[float]]:
+    """log(p_trusted / p_corpus) of every bucket, and the same with one trusted n-gram less in each.
 
     The trusted counts are smoothed towards the corpus, so that a small
     trusted set does not speak against what it happens not to contain.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents (repeats and NULLs
-    are ignored).  With none of them in ``docs`` all weights are zero.
+    ``ids`` holds the ``doc_id`` of trusted documents, with ``good`` = 1.  With
+    none of them in ``docs`` all weights are zero.
     """
-    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("good")).filter("doc_id IS NOT NULL").distinct()
-    rows = _with_hashes(docs.select("doc_id", "text").join(broadcast_if_small(ids, MOST_BROADCAST_IDS), "doc_id", "left"), "good")
+    rows = _with_hashes(docs.select("doc_id", "text").join(ids, "doc_id", "left"), "good")
     counted = (
         rows.select(F.coalesce("good", F.lit(0)).alias("good"), F.explode_outer(F.concat("hashes", "pairs")).alias("ngram"))
         .filter("ngram IS NOT NULL").groupBy(_bucket(F.col("ngram"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"))
@@ -65,12 +75,29 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     )
     total, good = sum(r.n for r in counted) + buckets, sum(r.good for r in counted)
     if not good:
-        return [0.0] * buckets
+        return [0.0] * buckets, [0.0] * buckets
     weights = [math.log(buckets / (good + buckets))] * buckets
+    without = list(weights)
     for r in counted:
         usual = (r.n + 1) / total
-        weights[r.bucket] = math.log((r.good + buckets * usual) / (good + buckets) / usual)
-    return weights
+        for out, n in ((weights, r.good), (without, max(r.good - 1, 0))):
+            out[r.bucket] = math.log((n + buckets * usual) / (good + buckets) / usual)
+    return weights, without
+
+
+def _score(ngrams: str, weights: list[float]) -> Column:
+    """Mean weight of the n-grams, 0 without any."""
+    values = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    total = F.aggregate(ngrams, F.lit(0.0), lambda a, b: a + F.get(values, _bucket(b, len(weights))))
+    return F.coalesce(F.try_divide(total, F.size(ngrams)), F.lit(0.0))
+
+
+def trusted_threshold(docs: DataFrame, ids: DataFrame, without: list[float], min_words: int) -> float:
+    """The score that trusted documents of ``min_words`` words or more hardly ever fall below."""
+    rows = _with_hashes(docs.select("doc_id", "text").join(ids, "doc_id")).filter(F.size("hashes") >= min_words)
+    score = rows.select(F.concat("hashes", "pairs").alias("ngrams")).select(_score("ngrams", without).alias("score"))
+    found = score.agg(F.count("score").alias("n"), F.avg("score").alias("mean"), F.stddev("score").alias("spread")).first()
+    return FIXED_THRESHOLD if found.n < LEAST_TRUSTED else round(found.mean - DEVIATIONS * found.spread, 6)
 
 
 def _repeated_places(ordered: str) -> Column:
@@ -81,7 +108,7 @@ def _repeated_places(ordered: str) -> Column:
 
 
 def judge(
-    docs: DataFrame, trusted: DataFrame, threshold: float = -0.1, min_words: int = 20, max_repeated_percent: int = 30,
+    docs: DataFrame, trusted: DataFrame, threshold: float | None = None, min_words: int = 20, max_repeated_percent: int = 30,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Counts, score and verdict for every row of ``docs`` (doc_id, text).
@@ -91,10 +118,15 @@ def judge(
     line), n_repeat_words (words in windows of eight found twice or more),
     base_failed (too few words or too many repeated ones), score, kept.
 
+    ``trusted`` holds the ``doc_id`` of trusted documents (repeats and NULLs
+    are ignored); without a ``threshold`` it follows from their scores.
     A missing text counts as empty: all counts zero, base_failed, not kept.
     Repeated rows are judged alike; an empty table gives an empty result.
     """
-    weights = F.split(F.lit(",".join(map(repr, bucket_weights(docs, trusted, buckets)))), ",").cast("array<double>")
+    ids = _trusted_ids(trusted)
+    weights, without = bucket_weights(docs, ids, buckets)
+    if threshold is None:
+        threshold = trusted_threshold(docs, ids, without, min_words)
     length = lambda c: F.length(c).cast("long")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     rows = (
@@ -118,12 +150,11 @@ def judge(
         F.transform("places", lambda p, i: F.least(F.coalesce(F.get("places", i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW))),
         F.lit(0), lambda a, x: a + x,
     )
-    total = F.aggregate("ngrams", F.lit(0.0), lambda a, b: a + F.get(weights, _bucket(b, buckets)))
     out = rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.try_divide(total, F.size("ngrams")), F.lit(0.0)).alias("score"),
+        _score("ngrams", weights).alias("score"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))

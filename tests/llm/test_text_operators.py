@@ -106,6 +106,21 @@ def test_quality_prefers_what_looks_like_trusted_text(spark):
     assert got == {i: i % 4 != 0 for i, _ in rows}
 
 
+def test_quality_drops_words_with_symbols_glued_on(spark):
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(30)]
+    rows = []
+    for i in range(200):
+        text = rng.choices(words, k=400)
+        if i % 2:  # junk made up for the test
+            text = [w + rng.choice("#*|") if rng.random() < 0.12 else w for w in text]
+        rows.append((i, " ".join(text)))
+    trusted = spark.createDataFrame([(i,) for i in range(0, 120, 2)], "doc_id long")
+    got = {r.doc_id: r.kept for r in quality.judge(frame(spark, rows), trusted).collect()}
+    assert not any(got[i] for i in range(1, 200, 2))
+    assert sum(got[i] for i in range(0, 200, 2)) >= 98
+
+
 def test_license_places_and_labels(spark):
     texts = {
         1: "Under the MIT License. x under-the mit LICENSE", 2: None, 3: "", 4: "CC BY-NC, apache license; version 2!",
