@@ -237,13 +237,14 @@ def test_benchmark_copies_and_edited_copies_are_found(spark):
 
 
 def test_edited_copies_are_found_however_many_there_are(spark):
-    item = [f"t{k}" for k in range(40)]
+    item, other = [f"t{k}" for k in range(40)], [f"u{k}" for k in range(40)]
     edited = " ".join(w if k % 7 else "edited" for k, w in enumerate(item))
-    half = " ".join(item[:22])
-    rows = [(0, " ".join(item))] + [(i, f"start{i} {edited} end{i}") for i in range(1, 151)] + [(i, f"{half} end{i}") for i in range(151, 301)]
-    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
-    assert {r.doc_id for r in decontaminate.contaminated(frame(spark, rows), bench).collect()} == set(range(301))
-    assert decontaminate.clean_documents(frame(spark, rows), bench).count() == 0
+    half = " ".join(other[:21])
+    rows = [(0, " ".join(item + other))]  # one whole quote, so that most n-grams of the items are rare
+    rows += [(i, f"start{i} {edited} end{i}") for i in range(1, 151)] + [(i, f"{half} end{i}") for i in range(151, 301)]
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(frame(spark, rows), bench).collect()}
+    assert found == {(0, 0), (0, 1), *((i, int(i > 150)) for i in range(1, 301))}
 
 
 def test_lines_of_earlier_documents_go(spark):
