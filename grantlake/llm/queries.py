@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm import decontaminate, language_id, license_scan, line_dedup, packing, quality, simhash, substring_dedup, suffix_dedup, url_filter
+from grantlake.llm import decontaminate, embedding_dedup, fill_in_middle, filter_audit, language_id, license_scan, line_dedup, packing, quality, simhash, substring_dedup, suffix_dedup, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,26 @@ def earlier_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without passages that earlier documents have."""
     found = substring_dedup.remove_earlier_passages(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", _total("factors").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors each one is linked to, its group, and whether the group keeps it."""
+    found = embedding_dedup.near_vectors(table(spark, folder, "embeddings"))
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, for every order of the filters."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document reordered for filling in its middle, and of the text restored from that."""
+    made = fill_in_middle.transform(table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
