@@ -272,7 +272,8 @@ def near_vectors(
         "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "first", F.coalesce("component", "node").alias("component")
     )
     named = checkpointed(named)
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored first: a join splits a large group's rows only if the other side is a plain table.
+    smallest = checkpointed(named.groupBy("component").agg(F.min("first").alias("component_id")))
     named = checkpointed(named.join(smallest, "component").select("node", "n_links", "component_id"))
     return read.select("id", "node").join(named, "node", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
