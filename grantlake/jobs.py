@@ -53,6 +53,11 @@ def _countable(spark: SparkSession, raw_dir: str) -> Warehouse:
     return replace(candidate_tables(spark, _raw(spark, raw_dir)), unique_links=True)
 
 
+def _joinable(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The cleaned tables for queries that join every link to its inventor or company."""
+    return W.with_stored_entities(_countable(spark, raw_dir))
+
+
 # ---- the nine named queries ------------------------------------------------
 
 def top_inventors(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -67,12 +72,12 @@ def top_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fifteen inventor countries with the most distinct patents."""
-    return Q.top_countries(_countable(spark, raw_dir))
+    return Q.top_countries(_joinable(spark, raw_dir))
 
 
 def patents_per_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Granted patents per year."""
-    return Q.patents_per_year(_wh(spark, raw_dir))
+    return Q.patents_per_year(_countable(spark, raw_dir))
 
 
 def patent_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -97,12 +102,12 @@ def inventor_rank_full(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cpc_section_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct patents per classification section."""
-    return Q.cpc_section_counts(_wh(spark, raw_dir))
+    return Q.cpc_section_counts(_countable(spark, raw_dir))
 
 
 def cpc_section_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct patents per grant year and classification section."""
-    return Q.cpc_section_trend(_wh(spark, raw_dir))
+    return Q.cpc_section_trend(_countable(spark, raw_dir))
 
 
 # ---- cleaning steps ----------------------------------------------------------
@@ -152,7 +157,7 @@ def link_countries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every inventor link with its location's country."""
     raw = _raw(spark, raw_dir)
     links = C.inventor_links(raw["inventor_mentions"], C.clean_patents(raw["grants"]))
-    return C.link_countries(links, C.clean_locations(raw["locations"]))
+    return C.link_countries(links, W.stored(C.clean_locations(raw["locations"])))
 
 
 def inventor_modal_country(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -199,12 +204,12 @@ def clean_cpc(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def country_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top fifteen countries with their share of that list's patents."""
-    return V.country_share(_countable(spark, raw_dir))
+    return V.country_share(_joinable(spark, raw_dir))
 
 
 def cpc_section_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each section's fraction of all section counts."""
-    return V.cpc_section_share(_wh(spark, raw_dir))
+    return V.cpc_section_share(_countable(spark, raw_dir))
 
 
 def warehouse_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -219,17 +224,17 @@ def filter_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def country_iso3(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Inventor countries with patent counts and ISO alpha-3 codes, for maps."""
-    return V.country_iso3(_countable(spark, raw_dir))
+    return V.country_iso3(_joinable(spark, raw_dir))
 
 
 def recent_patents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 500 most recently granted patents by year."""
-    return V.recent_patents(_wh(spark, raw_dir))
+    return V.recent_patents(_countable(spark, raw_dir))
 
 
 def trend_in_range(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Yearly counts for 2021-2023."""
-    return V.trend_in_range(_wh(spark, raw_dir))
+    return V.trend_in_range(_countable(spark, raw_dir))
 
 
 def ranking_for_country(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -249,17 +254,17 @@ def company_leaderboard_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def country_leaderboard_top_n(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First ten countries of the leaderboard, fewest patents first."""
-    return V.country_leaderboard_top_n(_countable(spark, raw_dir))
+    return V.country_leaderboard_top_n(_joinable(spark, raw_dir))
 
 
 def cpc_subclass_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct patents per grant year and CPC subclass."""
-    return Q.cpc_subclass_counts(_wh(spark, raw_dir))
+    return Q.cpc_subclass_counts(_countable(spark, raw_dir))
 
 
 def country_collaboration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Patents that inventors from two countries made together, for every pair."""
-    return Q.country_collaboration(_countable(spark, raw_dir))
+    return Q.country_collaboration(_joinable(spark, raw_dir))
 
 
 def company_technology_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -279,7 +284,7 @@ def check_names_match(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_country_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct patents per inventor country."""
-    return V.approx_country_patent_counts(_countable(spark, raw_dir))
+    return V.approx_country_patent_counts(_joinable(spark, raw_dir))
 
 
 def approx_company_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators import cleaning as C
-from grantlake.plans.warehouse import _publish, consistent, run_parallel
+from grantlake.plans.warehouse import _publish, consistent, run_parallel, stored, with_stored_entities
 from grantlake.schemas import CPC_CANDIDATES, MENTION_CANDIDATES, PATENT_CANDIDATES
 from grantlake.sources.keyed import KeyedLog
 from grantlake.sources.store import WarehouseStore, new_build_id
@@ -78,7 +78,7 @@ class RawLogs:
             log.append(candidates(df), seq)
 
     def warehouse(self, seqs: list[int], patents: DataFrame | None = None) -> Warehouse:
-        """The warehouse over the deliveries ``seqs`` (lazy)."""
+        """The warehouse over the deliveries ``seqs``; all but the people and companies is lazy."""
         if patents is None:
             patents = self.patents.current(seqs)
         pids = patents.select("patent_id")
@@ -87,12 +87,12 @@ class RawLogs:
         )
         linked = links.select("inventor_id").distinct()
         named = self.names.current(seqs).join(linked, "inventor_id", "left_semi")
-        modal = C.inventor_modal_country(C.link_countries(links, self.locations.current(seqs)))
+        modal = C.inventor_modal_country(C.link_countries(links, stored(self.locations.current(seqs))))
         cmp_links = self.company_links.current(seqs).join(pids, "patent_id", "left_semi")
         owners = cmp_links.select(F.col("company_id").alias("assignee_id")).distinct()
         organisations = self.organisations.current(seqs).join(owners, "assignee_id", "left_semi")
         cpc = C.valid_sections(self.cpc.current(seqs).join(pids, "patent_id", "left_semi"))
-        return consistent(Warehouse(
+        return consistent(with_stored_entities(Warehouse(
             patents=patents,
             inventors=C.inventors_from(named, modal),
             companies=C.companies_from(organisations),
@@ -100,7 +100,7 @@ class RawLogs:
             patent_company=cmp_links,
             cpc_sections=C.cpc_sections(self.spark),
             patent_cpc=cpc,
-        ))
+        )))
 
 
 def _deliveries(store: WarehouseStore) -> tuple[dict[str, int], dict[str, int]]:
@@ -143,14 +143,14 @@ def merge_delivery(spark: SparkSession, root: str, delivery_id: str, rows: dict[
     try:
         patents = store.write_table(build, "patents", logs.patents.current(seqs), partition_by="year")
         w = logs.warehouse(seqs, patents)
-        stored = Warehouse(**{
+        written = Warehouse(**{
             name: (patents if name == "patents" else store.write_table(build, name, df))
             for name, df in w.tables().items()
         })
     except BaseException:
         store.discard(build)
         raise
-    counts = _publish(spark, store, build, stored, notes={"delivery": delivery_id, "seq": str(seq)})
+    counts = _publish(spark, store, build, written, notes={"delivery": delivery_id, "seq": str(seq)})
     # Fold the committed deliveries into base versions, so later merges read
     # the reduced state plus only the deliveries that follow.
     run_parallel({str(i): (lambda log=log: log.compact(seqs)) for i, log in enumerate(logs.logs())})

@@ -10,6 +10,7 @@ lazy: nothing runs until an action or a write.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,17 @@ def _need(raw: dict[str, DataFrame]) -> None:
         raise FileNotFoundError(f"raw tables missing: {', '.join(missing)}")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder.
+
+    Adaptive execution splits the rows of a hot key, such as a hub location
+    or a prolific inventor, only if the other side of the join is a plain
+    table, not one that is still being aggregated.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def candidate_tables(
     spark: SparkSession, raw: dict[str, DataFrame], lo: int = C.YEAR_LO, hi: int = C.YEAR_HI,
     patents: DataFrame | None = None,
@@ -38,9 +50,7 @@ def candidate_tables(
     if patents is None:
         patents = C.clean_patents(raw["grants"], lo, hi)
     inv_links = C.inventor_links(raw["inventor_mentions"], patents)
-    # Computed once first: a join splits a hub location's links only if the other side is a plain table.
-    ensure_checkpoint_dir(spark)
-    locations = C.clean_locations(raw["locations"]).checkpoint()
+    locations = stored(C.clean_locations(raw["locations"]))
     inventors = C.clean_inventors(raw["inventor_names"], inv_links, locations)
     cmp_links = C.company_links(raw["assignee_mentions"], patents)
     companies = C.clean_companies(raw["assignee_names"], cmp_links)
@@ -73,8 +83,13 @@ def consistent(w: Warehouse) -> Warehouse:
 def warehouse_from_raw(
     spark: SparkSession, raw: dict[str, DataFrame], lo: int = C.YEAR_LO, hi: int = C.YEAR_HI
 ) -> Warehouse:
-    """The final warehouse, lazily, straight from the raw tables."""
-    return consistent(candidate_tables(spark, raw, lo, hi))
+    """The final warehouse straight from the raw tables; all but the people and companies is lazy."""
+    return consistent(with_stored_entities(candidate_tables(spark, raw, lo, hi)))
+
+
+def with_stored_entities(w: Warehouse) -> Warehouse:
+    """``w`` with its inventors and companies stored, for joining links to them."""
+    return replace(w, inventors=stored(w.inventors), companies=stored(w.companies))
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -132,11 +147,14 @@ def run_parallel(steps: dict[str, Callable[[], Any]]) -> dict[str, Any]:
     return {name: f.result() for name, f in futures.items()}
 
 
-def _require_names(entity: str, kept: DataFrame, links: DataFrame, referenced: DataFrame) -> None:
-    """Stop a build whose name table lists none of the linked ids, as a wrong or stale one does."""
+def _require_names(entity: str, kept: DataFrame, referenced: DataFrame) -> None:
+    """Stop a build whose name table lists none of the linked ids.
+
+    A wrong or stale name table does that, and so do mentions that link nothing.
+    """
     from grantlake.operators.checks import IntegrityError
 
-    if kept.isEmpty() and not links.isEmpty() and referenced.isEmpty():
+    if kept.isEmpty() and referenced.isEmpty():
         raise IntegrityError(f"the {entity} names match none of the linked ids")
 
 
@@ -155,15 +173,16 @@ def _build_tables(
 
     def inventor_branch():
         links = save("stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents), None)
-        inventors = save("inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"])), None)
-        _require_names("inventor", inventors, links, C.referenced_inventors(raw["inventor_names"], links))
+        locations = save("stage_locations", C.clean_locations(raw["locations"]), None)
+        inventors = save("inventors", C.clean_inventors(raw["inventor_names"], links, locations), None)
+        _require_names("inventor", inventors, C.referenced_inventors(raw["inventor_names"], links))
         pi = links.select("patent_id", "inventor_id").join(inventors.select("inventor_id"), "inventor_id", "left_semi")
         return inventors, save("patent_inventor", pi.select("patent_id", "inventor_id"), None)
 
     def company_branch():
         cmp_links = save("stage_company_links", C.company_links(raw["assignee_mentions"], patents), None)
         companies = save("companies", C.clean_companies(raw["assignee_names"], cmp_links), None)
-        _require_names("company", companies, cmp_links, C.referenced_companies(raw["assignee_names"], cmp_links))
+        _require_names("company", companies, C.referenced_companies(raw["assignee_names"], cmp_links))
         pc = cmp_links.join(companies.select("company_id"), "company_id", "left_semi")
         return companies, save("patent_company", pc.select("patent_id", "company_id"), None)
 
@@ -315,9 +334,9 @@ def write_synthetic_warehouse(
         def inventor_branch():
             if real_inventors:
                 links = store.write_table(build, "stage_inventor_links", C.inventor_links(raw["inventor_mentions"], patents))
-                inventors = store.write_table(
-                    build, "inventors", C.clean_inventors(raw["inventor_names"], links, C.clean_locations(raw["locations"]))
-                )
+                locations = store.write_table(build, "stage_locations", C.clean_locations(raw["locations"]))
+                inventors = store.write_table(build, "inventors", C.clean_inventors(raw["inventor_names"], links, locations))
+                _require_names("inventor", inventors, C.referenced_inventors(raw["inventor_names"], links))
                 pi = links.join(inventors.select("inventor_id"), "inventor_id", "left_semi")
             else:
                 inventors = store.write_table(
@@ -330,6 +349,7 @@ def write_synthetic_warehouse(
             if real_companies:
                 cl = store.write_table(build, "stage_company_links", C.company_links(raw["assignee_mentions"], patents))
                 companies = store.write_table(build, "companies", C.clean_companies(raw["assignee_names"], cl))
+                _require_names("company", companies, C.referenced_companies(raw["assignee_names"], cl))
                 pc = cl.join(companies.select("company_id"), "company_id", "left_semi")
             else:
                 companies = store.write_table(build, "companies", G.generate_companies(spark, n=n_companies, seed=seed + 1))
