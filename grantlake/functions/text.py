@@ -102,3 +102,8 @@ def term_text(c: str | Column) -> Column:
 def extract_terms(c: str | Column) -> Column:
     """Array of the indexable terms of a text, in order, repeats kept."""
     return F.regexp_extract_all(term_text(c), F.lit(TERM_PATTERN), 0)
+
+
+def comparable_name(c: str | Column) -> Column:
+    """A name without case and punctuation: lower-case letters and digits, single spaces between words."""
+    return F.trim(F.regexp_replace(F.lower(col_(c)), r"[^\p{L}\p{N}]+", " "))

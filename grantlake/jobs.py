@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.operators import bursts, careers, classes, cube, names, networks, periods
 from grantlake.operators import checks as K
 from grantlake.operators import generate as G
 from grantlake.operators import cleaning as C
@@ -292,6 +293,64 @@ def approx_company_patent_counts(spark: SparkSession, raw_dir: str) -> DataFrame
     return V.approx_company_patent_counts(_countable(spark, raw_dir))
 
 
+# ---- people, companies and technologies over time ----------------------------
+
+def patent_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patents, inventors and companies for every combination of year, section and country."""
+    return cube.patent_cube(W.checkpointed_warehouse(spark, _raw(spark, raw_dir)))
+
+
+def inventor_communities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Inventors grouped into communities that mostly patent with each other."""
+    return networks.inventor_communities(_wh(spark, raw_dir).patent_inventor)
+
+
+def inventor_moves(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every inventor's successive countries and companies."""
+    w = W.checkpointed_warehouse(spark, _raw(spark, raw_dir))
+    return careers.inventor_moves(w, link_countries(spark, raw_dir))
+
+
+def company_inventors_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct inventors of each company in every range of years.
+
+    Writes a summary per company and year and answers from these alone.
+    """
+    w = W.checkpointed_warehouse(spark, _raw(spark, raw_dir))
+    summaries = _written(spark, raw_dir, "company_inventors", periods.yearly_inventor_summaries(w))
+    return periods.company_inventors_by_period(summaries, w.patents.select("year").distinct())
+
+
+def company_name_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Companies under several ids whose names are nearly the same."""
+    return names.company_name_matches(candidate_tables(spark, _raw(spark, raw_dir)).companies)
+
+
+def recover_lost_links(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Inventors and companies of mentions without an id, found by their printed names."""
+    raw = _raw(spark, raw_dir)
+    return names.recover_lost_links(raw["inventor_mentions"], raw["assignee_mentions"], C.clean_patents(raw["grants"]))
+
+
+def frequent_class_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Technology classes that at least three patents combine."""
+    raw = _raw(spark, raw_dir)
+    return classes.frequent_class_sets(C.clean_cpc(raw.get("cpc_current"), C.clean_patents(raw["grants"]), spark))
+
+
+def emerging_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Terms that patents used far more often in some years than over the whole time."""
+    corpus = X.text_corpus(_patents(spark, raw_dir))
+    return bursts.emerging_terms(X.tokenize_terms(corpus), corpus)
+
+
+def grant_surges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weeks in which a company was granted unusually many patents."""
+    raw = _raw(spark, raw_dir)
+    patents = C.clean_patents(raw["grants"])
+    return bursts.grant_surges(patents, C.company_links(raw["assignee_mentions"], patents))
+
+
 # ---- text analytics ----------------------------------------------------------
 
 def _patents(spark: SparkSession, raw_dir: str) -> DataFrame:

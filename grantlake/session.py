@@ -12,8 +12,9 @@ import hashlib
 import os
 import posixpath
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on any cluster size: adaptive execution
 # re-plans joins from measured sizes (broadcasting only sides that turn out
@@ -65,6 +66,17 @@ def shared_root(spark: SparkSession) -> str:
     return posixpath.join(root.rstrip("/"), "grantlake")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back.
+
+    For loops: unlike a checkpoint, the table read back carries nothing of
+    the plan that made it, so plans do not grow from round to round.
+    """
+    path = posixpath.join(shared_root(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
     """Default warehouse folder for a raw source: under ``spark.sql.warehouse.dir``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.rows import literal_rows
+from grantlake.operators import bursts
 from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.schemas import CPC_CANDIDATES, MENTION_CANDIDATES, PATENT_CANDIDATES, RAW_SCHEMAS
@@ -35,15 +36,16 @@ class GrantStreams:
     """The stored state shared by the streaming jobs under one root folder.
 
     Keyed logs: ``patents`` (per patent id), ``mention_pairs`` (per patent
-    and inventor) and ``cpc_best`` (per patent and subclass).  Result
-    tables (inventor links, yearly counts, section trend) are republished
+    and inventor), ``company_links`` (per patent and company) and
+    ``cpc_best`` (per patent and subclass).  Result tables (inventor links,
+    yearly counts, section trend, company surges) are republished
     from the logs after each run of available files.  A continuous stream
     republishes them after every batch, or with ``publish_seconds`` at most
     that often; :meth:`stop` then publishes what is left.
     """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint_root: str,
-                 derived: tuple[str, ...] = ("links", "per_year", "trend"), publish_seconds: float = 0):
+                 derived: tuple[str, ...] = ("links", "per_year", "trend", "surges"), publish_seconds: float = 0):
         self.spark = spark
         self.derived = set(derived)
         self.publish_seconds = publish_seconds
@@ -54,12 +56,16 @@ class GrantStreams:
         self.checkpoints = checkpoint_root
         self.patents = KeyedLog(spark, root, "patents", PATENT_CANDIDATES, ["patent_id"], C.PATENT_ORDER)
         self.pairs = KeyedLog(spark, root, "mention_pairs", MENTION_CANDIDATES, ["patent_id", "inventor_id"], C.MENTION_ORDER)
+        self.owners = KeyedLog(spark, root, "company_links", "patent_id string, company_id string", ["patent_id", "company_id"], [])
         self.cpc = KeyedLog(spark, root, "cpc_best", CPC_CANDIDATES, ["patent_id", "subclass"], C.CPC_ORDER)
         self.links = KeyedTable(spark, root, "inventor_links", "patent_id string, inventor_id string, location_id string")
         self.per_year = KeyedTable(spark, root, "patents_per_year", "year int, patent_count bigint")
         self.trend = KeyedTable(
             spark, root, "cpc_section_trend", "year int, section_code string, description string, patent_count bigint"
         )
+        self.surges = KeyedTable(
+            spark, root, "grant_surges", "company_id string, week_start date, patent_count bigint, usual double"
+        )
         self.quarantine = posixpath.join(root, "grant_quarantine")
 
     # ---- results, recomputed from the keyed logs --------------------------------
@@ -70,7 +76,7 @@ class GrantStreams:
             self._published = time.monotonic()
 
     def _publish(self, note: str) -> None:
-        for log in (self.patents, self.pairs, self.cpc):
+        for log in (self.patents, self.pairs, self.owners, self.cpc):
             log.compact()
         patents = self.patents.current()
         if "links" in self.derived:
@@ -80,6 +86,8 @@ class GrantStreams:
         if "trend" in self.derived:
             w = _only_patents(patents, patent_cpc=cpc_from(self.cpc.current(), patents))
             self.trend.publish(Q.cpc_section_trend(w), note)
+        if "surges" in self.derived:
+            self.surges.publish(bursts.grant_surges(patents, self.owners.current()), note)
 
     # ---- per-source batch handlers: work in proportion to the batch ---------------
     def _grant_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,6 +99,10 @@ class GrantStreams:
         self.pairs.append(C.mention_candidates(batch), batch_id)
         self._maybe_publish(batch_id)
 
+    def _assignee_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.owners.append(C.company_link_candidates(batch), batch_id)
+        self._maybe_publish(batch_id)
+
     def _cpc_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.cpc.append(C.cpc_candidates(batch), batch_id)
         self._maybe_publish(batch_id)
@@ -107,10 +119,11 @@ class GrantStreams:
 
     # ---- running ------------------------------------------------------------------
     def start(self, table: str, source_dir: str, files_per_batch: int | None = None, available_now: bool = True):
-        """Start the stream of one raw table (``grants``, ``inventor_mentions`` or ``cpc_current``)."""
+        """Start the stream of one raw table (``grants``, ``inventor_mentions``, ``assignee_mentions`` or ``cpc_current``)."""
         handlers: dict[str, Callable] = {
             "grants": self._grant_batch,
             "inventor_mentions": self._mention_batch,
+            "assignee_mentions": self._assignee_batch,
             "cpc_current": self._cpc_batch,
         }
         self.continuous = not available_now
@@ -177,3 +190,15 @@ def stream_cpc_section_trend(spark, grants_dir: str, cpc_dir: str, root: str, ch
     s = GrantStreams(spark, root, checkpoint_root, derived=("trend",))
     s.run_available({"cpc_current": cpc_dir, "grants": grants_dir}, files_per_batch)
     return s.trend.current().orderBy("year", F.desc("patent_count"), "section_code")
+
+
+def stream_grant_surges(spark, grants_dir: str, assignees_dir: str, root: str, checkpoint_root: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Report weeks with unusually many patents of a company as grant and assignee files arrive.
+
+    No row is too late: a grant that arrives or is corrected later changes
+    the counts of its week, and can also end a surge.
+    """
+    s = GrantStreams(spark, root, checkpoint_root, derived=("surges",))
+    s.run_available({"assignee_mentions": assignees_dir, "grants": grants_dir}, files_per_batch)
+    return s.surges.current()
