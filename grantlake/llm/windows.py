@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.llm.common import broadcast_if_small, same_document, small_batches, stored
@@ -30,6 +30,7 @@ from grantlake.llm.common import broadcast_if_small, same_document, small_batche
 PLACE = np.uint64((1 << 24) - 1)
 SLICE = 1 << 23
 MOST_BROADCAST = 4_000_000  # rows of one or two numbers
+CROWDED = 20_000  # blocks with one anchor whose equal windows one task may compare
 
 
 class Scheme(NamedTuple):
@@ -100,22 +101,22 @@ def _block_rows(docs: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _window_rows(blocks_of: DataFrame, scheme: Scheme) -> DataFrame:
-    """The windows of chosen blocks, from rows with a text and its ``chosen`` blocks."""
+    """The windows of chosen blocks, from rows with an ``owner``, a text and its ``chosen`` blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
-            for text, chosen in zip(batch.column("text").to_pylist(), batch.column("chosen").to_pylist()):
+            for owner, text, chosen in zip(*(batch.column(c).to_pylist() for c in ("owner", "text", "chosen"))):
                 names = scheme.names(text)[1].view(np.int64)
                 for c in chosen:
                     n = c["high"] - c["low"] + 1
-                    rows.append((np.full(n, c["anchor"]), np.full(n, c["block"]), np.arange(n), names[c["low"]:c["high"] + 1]))
+                    rows.append((np.full(n, owner), np.full(n, c["anchor"]), np.full(n, c["block"]), np.arange(n), names[c["low"]:c["high"] + 1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4,
-                ["anchor", "block", "step", "window"],
+                [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5,
+                ["owner", "anchor", "block", "step", "window"],
             )
 
-    return blocks_of.mapInArrow(run, "anchor long, block long, step long, window long")
+    return blocks_of.mapInArrow(run, "owner long, anchor long, block long, step long, window long")
 
 
 def _order(doc_id: str = "doc_id") -> Column:
@@ -123,6 +124,30 @@ def _order(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1))
 
 
+def _shared_windows(docs: DataFrame, kinds: DataFrame, scheme: Scheme, earlier_only: bool, crowded: bool) -> DataFrame:
+    """(anchor, block, step) of the windows of these kinds of block that are repeated in another kind.
+
+    Equal windows meet in one task, unless their anchor is ``crowded``: then
+    they are counted first, which combines before the shuffle, and looked up.
+    """
+    chosen = stored(kinds.select("first.*", "anchor", "block").groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("anchor", "block", "low", "high")).alias("chosen")  # at most the text's own blocks
+    ))
+    some = only_documents(docs, chosen)
+    texts = some.alias("a").join(chosen.alias("b"), same_document("a", "b")).select(_order("a.doc_id").alias("owner"), "text", "chosen")
+    apart = _window_rows(texts, scheme)
+    repeated = "first < owner" if earlier_only else "n > 1"
+    if not crowded:
+        equal = Window.partitionBy("anchor", "window")
+        seen = F.min("owner").over(equal).alias("first") if earlier_only else F.count(F.lit(1)).over(equal).alias("n")
+        return apart.select("*", seen).filter(repeated).select("anchor", "block", "step")
+    apart = stored(apart)
+    seen = F.min("owner").alias("first") if earlier_only else F.count(F.lit(1)).alias("n")
+    counts = apart.groupBy("anchor", "window").agg(seen, F.max("owner").alias("last"))
+    counts = stored(counts.filter("first < last" if earlier_only else repeated).drop("last"))
+    return apart.join(counts, ["anchor", "window"]).filter(repeated).select("anchor", "block", "step")
+
+
 def repeated_windows(docs: DataFrame, scheme: Scheme, earlier_only: bool = False) -> DataFrame:
     """(doc_id, text_key, runs) of the texts with repeated windows; ``runs`` are (low, high) starts of windows.
 
@@ -139,22 +164,11 @@ def repeated_windows(docs: DataFrame, scheme: Scheme, earlier_only: bool = False
     kinds = stored(found.groupBy("anchor", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(_order().alias("owner"), "doc_id", "text_key", "low", "high")).alias("first")
     ))
-    mixed = kinds.join(kinds.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchor")
-    chosen = stored(mixed.select("first.*", "anchor", "block").groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("anchor", "block", "low", "high")).alias("chosen")  # at most the text's own blocks
-    ))
-    some = only_documents(docs, chosen)
-    texts = some.alias("a").join(chosen.alias("b"), same_document("a", "b")).select("text", "chosen")
-    apart = _window_rows(texts, scheme)
-    if earlier_only:
-        apart = apart.join(kinds.select("anchor", "block", "first.owner"), ["anchor", "block"])
-    apart = stored(apart)
-    twice = apart.groupBy("anchor", "window").agg(*(
-        [F.min("owner").alias("first"), F.max("owner").alias("last")] if earlier_only else [F.count(F.lit(1)).alias("n")]
-    )).filter("first < last" if earlier_only else "n > 1")
-    single = apart.join(stored(twice), ["anchor", "window"])
-    if earlier_only:
-        single = single.filter("first < owner")
+    mixed = kinds.join(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1"), "anchor")
+    single = _shared_windows(docs, mixed.filter(F.col("kinds") <= CROWDED), scheme, earlier_only, crowded=False)
+    crowded = mixed.filter(F.col("kinds") > CROWDED)
+    if not crowded.isEmpty():
+        single = single.unionByName(_shared_windows(docs, crowded, scheme, earlier_only, crowded=True))
     steps = single.groupBy("anchor", "block").agg(F.collect_set("step").alias("steps"))  # at most a block's windows
     known = stored(kinds.select("anchor", "block", "n", F.col("first.owner").alias("from")).join(steps, ["anchor", "block"], "left"))
     whole = (_order() > F.col("from")) if earlier_only else (F.col("n") > 1)
