@@ -92,10 +92,14 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(samples: Sequence[tuple[str, str]], epochs: int = 6, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Network:
-    """A network fitted to (text, language) pairs; texts are cut into windows."""
+    """A network fitted to (text, language) pairs; texts are cut into windows.
+
+    Without pairs it knows no language.
+    """
     languages = tuple(sorted({lang for _, lang in samples}))
     if not languages:
-        raise ValueError("language identification needs labelled texts")
+        none = np.zeros((0, 0), np.float32)
+        return Network((), none, none, none, none)
     pieces = [(row, languages.index(lang)) for text, lang in samples for row in windows_of(text.encode())]
     rows, labels = np.stack([p for p, _ in pieces]), np.array([k for _, k in pieces])
     weight = (len(labels) / len(languages) / np.bincount(labels, minlength=len(languages)))[labels]
@@ -156,7 +160,8 @@ def training_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
 def identify(docs: DataFrame, net: Network) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text).
 
-    A text that is missing or has no letters is ``und`` with score 0.  Repeated
+    A text that is missing or has no letters is ``und`` with score 0, and so is
+    every text if the network has learned no language.  Repeated
     rows stay, an empty table gives an empty result, other columns are ignored.
     """
 
@@ -173,11 +178,18 @@ def identify(docs: DataFrame, net: Network) -> DataFrame:
 
     text = F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), has_letters(text).alias("lettered"))
+    if not net.languages:
+        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
 def with_known_language(docs: DataFrame, net: Network, least: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, all columns, whose language is known with at least that probability."""
+    """The rows of ``docs``, all columns, whose language is known with at least that probability.
+
+    A network that has learned no language rejects only texts without letters.
+    """
+    if not net.languages:
+        return docs.filter(has_letters(F.col("text").cast("string")))
     key = text_key(F.col("text").cast("string"))
     found = identify(docs.select(key.alias("doc_id"), "text"), net)
     lost = found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)).select(F.col("doc_id").alias("key")).distinct()
