@@ -5,7 +5,8 @@ over the whole corpus and over the trusted documents give two multinomial
 distributions; a document's score is its log-likelihood ratio between them
 per n-gram.  The threshold follows from the trusted documents: three standard
 deviations below their mean score, each scored as if its own n-grams had not
-been counted, as any other document is.  All of it is built-in column
+been counted, as any other document is.  A few assumed documents with a usual
+spread are added to them, which matter while there are few trusted ones.  All of it is built-in column
 expressions: the counts combine before their shuffle, and only a few numbers
 per bucket are gathered.
 """
@@ -21,9 +22,9 @@ from grantlake.llm.common import SPACE, broadcast_if_small
 
 BUCKETS = 32_768
 DEVIATIONS = 3
-# With fewer trusted documents their spread says little, and a fixed threshold holds.
-LEAST_TRUSTED = 10
-FIXED_THRESHOLD = -0.1
+# Documents added to the trusted ones for the threshold: they draw the mean score to 0 and the spread to a usual one.
+ASSUMED = 3
+ASSUMED_SPREAD = 0.033
 WINDOW = 8
 MOST_BROADCAST_IDS = 2_000_000
 
@@ -96,8 +97,11 @@ def trusted_threshold(docs: DataFrame, ids: DataFrame, without: list[float], min
     """The score that trusted documents of ``min_words`` words or more hardly ever fall below."""
     rows = _with_hashes(docs.select("doc_id", "text").join(ids, "doc_id")).filter(F.size("hashes") >= min_words)
     score = rows.select(F.concat("hashes", "pairs").alias("ngrams")).select(_score("ngrams", without).alias("score"))
-    found = score.agg(F.count("score").alias("n"), F.avg("score").alias("mean"), F.stddev("score").alias("spread")).first()
-    return FIXED_THRESHOLD if found.n < LEAST_TRUSTED else round(found.mean - DEVIATIONS * found.spread, 6)
+    found = score.agg(F.count("score").alias("n"), F.sum("score").alias("total"), F.sum(F.col("score") ** 2).alias("squares")).first()
+    mean = (found.total or 0.0) / max(found.n, 1)
+    squares = (found.squares or 0.0) - found.n * mean ** 2  # about their own mean
+    n = found.n + ASSUMED
+    return round(mean * found.n / n - DEVIATIONS * math.sqrt(max(squares, 0.0) / n + ASSUMED * ASSUMED_SPREAD ** 2 / n), 6)
 
 
 def _repeated_places(ordered: str) -> Column:
@@ -156,5 +160,7 @@ def judge(
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         _score("ngrams", weights).alias("score"),
     )
+    # A generated row keeps filters on the result from being worked into the expressions above.
+    out = out.select(F.inline(F.array(F.struct(*out.columns))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
