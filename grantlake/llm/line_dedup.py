@@ -3,7 +3,8 @@
 A document whose whole text an earlier one has loses all its lines.  The
 others are paired with earlier documents they overlap: a rare line pairs all
 documents that hold it, a frequent one pairs each with the first that holds
-it, so pairs grow as the lines do.  Each pair is aligned on all lines of both
+it, and so does each pair of successive lines, so that a document meets the
+first one with the same passage; pairs grow as the lines do.  Each pair is aligned on all lines of both
 documents as in a patience diff: lines that occur once on both sides, in the
 longest order common to both, are anchors; what lies between them is aligned
 in the same way, and by longest common subsequence where no line is unique.
@@ -107,15 +108,26 @@ def aligned(ours: list[int], theirs: list[int]) -> list[int]:
     return sorted(kept[i] for i in found)
 
 
-def _pairs(linked: DataFrame, rare: int) -> DataFrame:
-    """(text_key, partner) of each text and the earlier ones to align it with."""
+def _pairs(linked: DataFrame, shared: DataFrame, rare: int) -> DataFrame:
+    """(text_key, partner) of each text and the earlier ones to align it with.
+
+    ``linked`` has a row for each line that several texts hold, ``shared`` all of these lines of a text in order.
+    """
     holders = linked.filter("new")
     few = holders.filter(F.col("n") <= rare).groupBy("line").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
     few = few.select("docs", F.posexplode("docs").alias("i", "doc")).select(
         F.col("doc.text_key").alias("text_key"), F.explode(F.slice("docs", F.lit(1), F.col("i"))).alias("partner")
     ).select("text_key", F.col("partner.text_key").alias("partner"))
     many = holders.filter(F.col("n") > rare).select(F.col("doc.text_key").alias("text_key"), F.col("first.text_key").alias("partner"))
-    return few.unionByName(many.filter("text_key != partner")).distinct()
+    after = F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1)))
+    doc = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
+    twos = shared.filter(F.size("lines") > 1).select(
+        "text_key", doc.alias("doc"), F.explode(F.array_distinct(F.slice(after, F.lit(1), F.size("lines") - 1))).alias("two")
+    )
+    # Stored, so that a passage held by very many documents can be split in the join.
+    first = checkpointed(twos.groupBy("two").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("two", "first"))
+    passages = twos.join(first, "two").select("text_key", F.col("first.text_key").alias("partner"))
+    return few.unionByName(many).unionByName(passages).filter("text_key != partner").distinct()
 
 
 def repeated_lines(docs: DataFrame, rare: int = RARE) -> DataFrame:
@@ -142,7 +154,7 @@ def repeated_lines(docs: DataFrame, rare: int = RARE) -> DataFrame:
     linked = checkpointed(held.join(first, "line"))
     shared = linked.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines"))  # at most the text's own lines
     shared = checkpointed(shared.select("doc.doc_id", "doc.text_key", F.col("lines.place").alias("places"), F.col("lines.line").alias("lines")))
-    pairs = _pairs(linked, rare).join(shared, "text_key").join(
+    pairs = _pairs(linked, shared, rare).join(shared, "text_key").join(
         shared.select(F.col("text_key").alias("partner"), F.col("lines").alias("theirs")), "partner"
     ).select("doc_id", "text_key", "places", "lines", "theirs")
 
