@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from grantlake.llm import (
-    decontaminate, language_id, license_scan, line_dedup, packing, quality, substring_dedup, suffix_dedup, url_filter,
+    decontaminate, language_id, license_scan, line_dedup, packing, quality, substring_dedup, suffix_dedup, url_filter, windows,
 )
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -73,6 +73,14 @@ def test_earlier_passages_match_brute_force(spark, corpus, length):
         assert got[i].n_words == len(w)
 
 
+def test_crowded_anchors_give_the_same_result(spark, corpus, monkeypatch):
+    removed = lambda: {r.doc_id: r.kept for r in substring_dedup.remove_earlier_passages(frame(spark, corpus)).collect()}
+    strings = lambda: {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeated_strings(frame(spark, corpus)).collect()}
+    usual = removed(), strings()
+    monkeypatch.setattr(windows, "CROWDED", 2)
+    assert (removed(), strings()) == usual
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (None, None)], "doc_id long, text string")
@@ -121,6 +129,16 @@ def test_quality_drops_words_with_symbols_glued_on(spark):
     assert sum(got[i] for i in range(0, 200, 2)) >= 98
 
 
+@pytest.mark.parametrize("n", [1, 9, 10, 100])
+def test_quality_keeps_ordinary_text_with_few_or_many_trusted_documents(spark, n):
+    rng = random.Random(n)
+    words = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join(rng.choices(words, k=200))) for i in range(120)] + [(500, "too short"), (501, None)]
+    judged = quality.judge(frame(spark, rows), spark.createDataFrame([(i,) for i in range(n)], "doc_id long"))
+    assert sum(r.doc_id < 120 for r in judged.filter("kept").collect()) >= 118  # a filter must not slow it down
+    assert judged.filter("NOT kept AND doc_id >= 500").count() == 2
+
+
 def test_license_places_and_labels(spark):
     texts = {
         1: "Under the MIT License. x under-the mit LICENSE", 2: None, 3: "", 4: "CC BY-NC, apache license; version 2!",
@@ -217,6 +235,15 @@ def test_languages_are_told_apart(spark):
     assert {r.doc_id for r in language_id.with_known_language(tests, net).collect()} == {*range(120, 180), 903}
 
 
+def test_nothing_to_learn_a_language_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, "en")], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        net = language_id.train(language_id.training_sample(table))
+        got = sorted(tuple(r) for r in language_id.identify(table, net).collect())
+        assert got == [(i, "und", 0.0) for i in (1, 2, 3)][:table.count()]
+        assert [r.doc_id for r in language_id.with_known_language(table, net).collect()] == [1][:table.count()]
+
+
 def test_benchmark_copies_and_edited_copies_are_found(spark):
     rng = random.Random(8)
     make = lambda n: [f"t{rng.randrange(5000)}" for _ in range(n)]
@@ -286,6 +313,14 @@ def test_lines_repeated_inside_a_document_are_aligned(spark):
     assert len(line_dedup.aligned([1, 2, 1, 2, 3, 1], [2, 1, 2, 1, 1])) == 4
 
 
+@pytest.mark.parametrize("holders", [20, 21, 60])
+def test_lines_in_another_order_go_however_many_documents_hold_them(spark, holders):
+    lines = [f"shared {k}" for k in range(10)]
+    rows = [(0, "\n".join(lines[::-1]))] + [(i, "\n".join([f"head {i}", *lines, f"tail {i}"])) for i in range(1, holders)]
+    got = {r.row.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {0: 0, 1: 1} | {i: 10 for i in range(2, holders)}
+
+
 def test_moved_lines_are_not_aligned():
     assert line_dedup.patience([(0, 5), (1, 6), (2, 0), (3, 7)]) == {0, 1, 3}
     assert line_dedup.patience([]) == set()
