@@ -138,45 +138,43 @@ def early_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
     ).filter(F.col("reason").isNotNull())
 
 
-def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
-    """Every raw grant row that :func:`clean_patents` does not keep, with why.
+RAW_GRANT = ["raw_id", "raw_date", "raw_title"]
+ACCEPTED_SCHEMA = (
+    "patent_id string, title string, abstract string, filing_date date, "
+    "raw_id string, raw_date string, raw_title string, n bigint"
+)
 
-    Reasons, first that applies: ``bad_date``, ``out_of_window``,
-    ``blank_id``, ``duplicate``.  Of n identical rows one is kept and the
-    others are duplicates.  Rows are first collapsed to distinct raw values
-    with a multiplicity, so a patent repeated millions of times costs one
-    aggregate row; the kept row per patent is then the smallest candidate
-    (with the raw values as the final tie-break), and multiplicities are
-    expanded back with ``explode(sequence)``.
+
+def accepted_grants(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
+    """Grant rows that are not rejected on their own values, cleaned and as given.
+
+    Equal rows are one row with their number ``n``, so a patent repeated
+    millions of times costs one row per task.
     """
     g = canonical(grants, "grants")
     d = parse_grant_date(F.col("date"))
     pid = strip_ws("patent_id")
-    reason = _reject_reason(d, pid, lo, hi)
-    rows = g.select(
-        F.col("patent_id").alias("raw_id"),
-        F.col("date").alias("raw_date"),
-        F.col("title").alias("raw_title"),
+    rows = g.filter(_reject_reason(d, pid, lo, hi).isNull()).select(
         pid.alias("patent_id"),
         blank_to_empty("title").alias("title"),
         blank_to_empty("abstract").alias("abstract"),
         d.alias("filing_date"),
-        reason.alias("reason"),
-    )
-    early = rows.filter(F.col("reason").isNotNull()).select(
-        F.col("raw_id").alias("patent_id"),
-        F.col("raw_date").alias("patent_date"),
-        F.col("raw_title").alias("patent_title"),
-        "reason",
-    )
-    valid = (
-        rows.filter(F.col("reason").isNull())
-        .groupBy("patent_id", "title", "abstract", "filing_date", "raw_id", "raw_date", "raw_title")
-        .agg(F.count(F.lit(1)).alias("n"))
+        F.col("patent_id").alias("raw_id"),
+        F.col("date").alias("raw_date"),
+        F.col("title").alias("raw_title"),
     )
-    order = F.struct("title", "abstract", "filing_date", "raw_id", "raw_date", "raw_title")
-    kept = valid.groupBy("patent_id").agg(F.min(order).alias("kept"))
-    marked = valid.join(kept, "patent_id").withColumn(
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def duplicate_grants(accepted: DataFrame) -> DataFrame:
+    """The rows counted in ``accepted`` that another row of the same patent displaces.
+
+    The kept row of a patent is the smallest one, with the raw values as the
+    final tie-break.  Numbers are expanded back to rows at the end.
+    """
+    order = F.struct("title", "abstract", "filing_date", *RAW_GRANT)
+    kept = accepted.groupBy("patent_id").agg(F.min(order).alias("kept"))
+    marked = accepted.join(kept, "patent_id").withColumn(
         "dups", F.col("n") - F.when(order.eqNullSafe(F.col("kept")), 1).otherwise(0)
     )
     dups = marked.filter(F.col("dups") > 0).select(
@@ -187,11 +185,20 @@ def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
         "dups", F.explode(F.sequence(F.lit(0), F.col("dups") - 1, F.lit(COPIES))).alias("done"),
     )
     # One row per block of copies, dealt out before the blocks are expanded.
-    dups = dups.repartition("patent_id", "done").select(
+    return dups.repartition("patent_id", "done").select(
         "patent_id", "patent_date", "patent_title", "reason",
         F.explode(F.sequence(F.lit(1), F.least(F.col("dups") - F.col("done"), F.lit(COPIES)))).alias("_copy"),
     ).drop("_copy")
-    return early.unionByName(dups)
+
+
+def grant_rejections(grants: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
+    """Every raw grant row that :func:`clean_patents` does not keep, with why.
+
+    Reasons, first that applies: ``bad_date``, ``out_of_window``,
+    ``blank_id``, ``duplicate``.  Of n identical rows one is kept and the
+    others are duplicates.
+    """
+    return early_rejections(grants, lo, hi).unionByName(duplicate_grants(accepted_grants(grants, lo, hi)))
 
 
 # --------------------------------------------------------------------------

@@ -16,9 +16,10 @@ from grantlake.operators import cleaning as C
 from grantlake.operators import queries as Q
 from grantlake.schemas import CPC_CANDIDATES, MENTION_CANDIDATES, PATENT_CANDIDATES, RAW_SCHEMAS
 from grantlake.sources.keyed import KeyedLog, KeyedTable
+from grantlake.sources.paths import path_exists
 from grantlake.warehouse import Warehouse
 
-
+REJECTIONS = "patent_id string, patent_date string, patent_title string, reason string"
 
 def links_from(pairs: DataFrame, patents: DataFrame) -> DataFrame:
     """inventor_links from stored pair minima and stored patents."""
@@ -38,14 +39,14 @@ class GrantStreams:
     Keyed logs: ``patents`` (per patent id), ``mention_pairs`` (per patent
     and inventor), ``company_links`` (per patent and company) and
     ``cpc_best`` (per patent and subclass).  Result tables (inventor links,
-    yearly counts, section trend, company surges) are republished
-    from the logs after each run of available files.  A continuous stream
+    yearly counts, section trend, company surges, displaced grant rows) are
+    republished from the logs after each run of available files.  A continuous stream
     republishes them after every batch, or with ``publish_seconds`` at most
     that often; :meth:`stop` then publishes what is left.
     """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint_root: str,
-                 derived: tuple[str, ...] = ("links", "per_year", "trend", "surges"), publish_seconds: float = 0):
+                 derived: tuple[str, ...] = ("links", "per_year", "trend", "surges", "duplicates"), publish_seconds: float = 0):
         self.spark = spark
         self.derived = set(derived)
         self.publish_seconds = publish_seconds
@@ -67,6 +68,8 @@ class GrantStreams:
             spark, root, "grant_surges", "company_id string, week_start date, patent_count bigint, usual double"
         )
         self.quarantine = posixpath.join(root, "grant_quarantine")
+        self.accepted = posixpath.join(root, "grants_accepted")
+        self.duplicates = KeyedTable(spark, root, "grant_duplicates", REJECTIONS)
 
     # ---- results, recomputed from the keyed logs --------------------------------
     def publish(self, note: str) -> None:
@@ -88,11 +91,25 @@ class GrantStreams:
             self.trend.publish(Q.cpc_section_trend(w), note)
         if "surges" in self.derived:
             self.surges.publish(bursts.grant_surges(patents, self.owners.current()), note)
+        if "duplicates" in self.derived and path_exists(self.accepted):
+            # Which row of a patent is displaced can change with every later row.
+            arrived = self.spark.read.schema(C.ACCEPTED_SCHEMA).parquet(self.accepted)
+            total = arrived.groupBy(*[c for c in arrived.columns if c not in ("n", "batch")]).agg(F.sum("n").alias("n"))
+            self.duplicates.publish(C.duplicate_grants(total), note)
+
+    def rejections(self) -> DataFrame:
+        """Every grant row read so far that the patents table does not hold, with the reason."""
+        early = self.spark.read.schema(REJECTIONS).parquet(self.quarantine) if path_exists(self.quarantine) else literal_rows(self.spark, [], REJECTIONS)
+        return early.select("patent_id", "patent_date", "patent_title", "reason").unionByName(self.duplicates.current())
 
     # ---- per-source batch handlers: work in proportion to the batch ---------------
     def _grant_batch(self, batch: DataFrame, batch_id: int) -> None:
-        C.early_rejections(batch).write.mode("overwrite").parquet(posixpath.join(self.quarantine, f"batch={batch_id:012d}"))
-        self.patents.append(C.patent_candidates(batch), batch_id)
+        folder = f"batch={batch_id:012d}"  # rewritten whole if the batch is replayed
+        C.early_rejections(batch).write.mode("overwrite").parquet(posixpath.join(self.quarantine, folder))
+        accepted = posixpath.join(self.accepted, folder)
+        C.accepted_grants(batch).write.mode("overwrite").parquet(accepted)
+        rows = self.spark.read.schema(C.ACCEPTED_SCHEMA).parquet(accepted)
+        self.patents.append(rows.withColumn("year", F.year("filing_date")), batch_id)
         self._maybe_publish(batch_id)
 
     def _mention_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -162,12 +179,23 @@ def _only_patents(patents: DataFrame, patent_cpc: DataFrame | None = None) -> Wa
 # --------------------------------------------------------------------------
 
 def stream_grant_ingest(spark, grants_dir: str, root: str, checkpoint_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Upsert arriving grant files into the patents table; returns the table."""
-    s = GrantStreams(spark, root, checkpoint_root, derived=())
+    """Upsert arriving grant files into the patents table; returns the table.
+
+    Rows that the table does not hold are quarantined with their reason, see
+    :meth:`GrantStreams.rejections`.
+    """
+    s = GrantStreams(spark, root, checkpoint_root, derived=("duplicates",))
     s.run_available({"grants": grants_dir}, files_per_batch)
     return s.patents.current().select("patent_id", "title", "abstract", "filing_date", "year")
 
 
+def stream_grant_rejections(spark, grants_dir: str, root: str, checkpoint_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the quarantine of grant rows current as grant files arrive; returns it."""
+    s = GrantStreams(spark, root, checkpoint_root, derived=("duplicates",))
+    s.run_available({"grants": grants_dir}, files_per_batch)
+    return s.rejections()
+
+
 def stream_inventor_links(spark, grants_dir: str, mentions_dir: str, root: str, checkpoint_root: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Maintain inventor links as grant and mention files arrive, in either order."""

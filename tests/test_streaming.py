@@ -53,6 +53,28 @@ def test_streams_match_batch_cleaning(spark, scratch):
     assert sorted(r.reason for r in q.collect()) == ["bad_date", "out_of_window"]
 
 
+def test_displaced_rows_are_quarantined_whenever_they_arrive(spark, scratch):
+    grants_dir = os.path.join(scratch, "g")
+    root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    zeta, alpha = _grant("1", "2021-01-05", "Zeta"), _grant(" 1", "2021-01-05", "Alpha")
+    deliveries = [
+        [zeta, zeta, _grant("2", "2022-02-01", "Beta"), _grant(None, "2022-02-01", "No id")],
+        [alpha, _grant("3", "2019-01-01", "Old"), _grant("2", "2022-02-01", "Beta")],
+        [zeta, alpha, _grant("4", "soon", None)],
+    ]
+    seen = []
+    for rows in deliveries:
+        _write(spark, rows, RAW_SCHEMAS["grants"], grants_dir)
+        seen += rows
+        got = ingest.stream_grant_rejections(spark, grants_dir, root, ckpt, 1)
+        want = C.grant_rejections(spark.createDataFrame(seen, RAW_SCHEMAS["grants"]))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    reasons = [r.reason for r in got.collect()]
+    assert sorted(reasons) == ["bad_date", "blank_id"] + ["duplicate"] * 5 + ["out_of_window"]
+    patents = ingest.GrantStreams(spark, root, ckpt).patents.current()
+    assert len(seen) == len(reasons) + patents.count()
+
+
 def test_yearly_counts_follow_corrections(spark, scratch):
     grants_dir = os.path.join(scratch, "g")
     root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
