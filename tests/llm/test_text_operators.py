@@ -263,6 +263,36 @@ def test_benchmark_copies_and_edited_copies_are_found(spark):
     assert decontaminate.contaminated(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_edited_copies_match_alignment_of_all_pairs(spark):
+    """Every document that aligns with an item is found, whatever was changed, dropped or put in between."""
+    rng = random.Random(5)
+    common = ["the", "of", "and", "to"]
+    make = lambda n: [rng.choice(common) if rng.random() < 0.4 else f"t{rng.randrange(3000)}" for _ in range(n)]
+    items = {i: make(rng.choice([4, 15, 40, 59])) for i in range(12)} | {12: ["solitary"]}
+
+    def edited(words, rate, kind):
+        out = []
+        for k, w in enumerate(words):
+            hit = k % round(1 / rate) == 1 if kind == "regular" else rng.random() < rate
+            change = kind if kind in ("drop", "insert") else rng.choice(["drop", "insert", "change"]) if kind == "mixed" else "change"
+            out += [w] if not hit else [] if change == "drop" else [w, "new"] if change == "insert" else ["new"]
+        return out
+
+    docs = [make(300) for _ in range(30)] + [[], ["solitary"], ["the"] * 500]
+    for item in items.values():
+        for rate in (0.1, 0.25, 0.33, 0.5):
+            docs += [make(rng.randrange(60)) + edited(item, rate, kind) + make(60) for kind in ("regular", "change", "drop", "insert", "mixed")]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = decontaminate.contaminated(frame(spark, [(i, " ".join(w)) for i, w in enumerate(docs)]), bench).collect()
+    codes = [decontaminate.codes_of(" ".join(w)) for w in docs]
+    want = {}
+    for i, item in items.items():
+        item = decontaminate.codes_of(" ".join(item))
+        want |= {(d, i): s for d, text in enumerate(codes) if (s := decontaminate.align(item, text)[0]) >= decontaminate.MIN_SCORE}
+    assert len(want) > 150
+    assert {(r.doc_id, r.item_id): r.score for r in found} == want
+
+
 def test_edited_copies_are_found_however_many_there_are(spark):
     item, other = [f"t{k}" for k in range(40)], [f"u{k}" for k in range(40)]
     edited = " ".join(w if k % 7 else "edited" for k, w in enumerate(item))
