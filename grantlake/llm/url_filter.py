@@ -12,8 +12,9 @@ or share a canonical address form one connected component, and
 
 Links come from the pages themselves: ``<link rel="canonical">``, refresh
 redirects, and the canonical spelling of each page's own url (without
-protocol, ``www.``/``m.`` host prefix, query, fragment, index file, ``.html``
-or closing slash).  All of it is built-in column expressions and joins.
+protocol, ``www.``/``m.`` host prefix, fragment, index file, ``.html`` or
+closing slash; the query counts).  The rules also judge link targets that are
+not pages of the table.  All of it is built-in column expressions and joins.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.llm.common import checkpointed
 from grantlake.llm.components import connected_components
 
 # (verdict, rule): host, then the start of the path.
@@ -52,24 +54,49 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+    ))
+    return F.when(path.rlike(r"/\.{1,2}(/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
 def canonical(url: Column) -> Column:
     """The address that a url's spellings have in common; NULL for no url."""
     host, path = url_parts(url)
     host = F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.)|:(80|443)$", "")
-    path = F.regexp_replace(path, r"(/index)?\.html?$|/+$", "")
-    return F.when(host != "", F.concat(host, path))
+    path = F.regexp_replace(_without_dots(path), r"(/index)?\.html?$|/+$", "")
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(host, path, query))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The whole url of a link as it is written on the page at ``url``."""
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"(?s)^(.*?://[^?#]*)", 1)
+    folder = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/(?:[^?#]*/)?)", 1)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(page, target))
+        .when(target.startswith("#") | (target == ""), url)
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
 
 
 def _linked(html: Column, url: Column) -> Column:
-    """Array of the addresses that a page declares as its canonical or next one."""
+    """Array of the urls that a page declares as its canonical or next one."""
     links = F.filter(F.regexp_extract_all(html, F.lit(LINK_TAG), F.lit(0)), lambda t: t.rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"))
     moves = F.filter(F.regexp_extract_all(html, F.lit(META_TAG), F.lit(0)), lambda t: t.rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"))
     to = F.concat(
         F.transform(links, lambda t: F.regexp_extract(t, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
         F.transform(moves, lambda t: F.regexp_extract(t, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)),
     )
-    base = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.transform(to, lambda t: F.when(t.startswith("//"), F.concat(F.lit("http:"), t)).when(t.startswith("/"), F.concat(base, t)).otherwise(t))
+    whole = F.transform(to, lambda t: resolved(F.replace(t, F.lit("&amp;"), F.lit("&")), url))
     return F.when(html.rlike(r"(?i)canonical|refresh"), whole)
 
 
@@ -88,14 +115,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], html_col: str | None =
     judged = rows.select("page_id", host.alias("host"), path.alias("path"), canonical(F.col("url")).alias("address")).withColumn(
         "fit", fitting_rule(F.col("host"), F.col("path"), rules)
     )
-    declared = (
+    declared = checkpointed(
         rows.select(canonical(F.col("url")).alias("a"), F.explode(_linked(F.col("html"), F.col("url"))).alias("to"))
-        .select("a", canonical(F.col("to")).alias("b"))
+        .select("a", canonical(F.col("to")).alias("b"), fitting_rule(*url_parts(F.col("to")), rules).alias("fit"))
         .filter("a <> b")
     )
     groups = connected_components(declared)
+    fits = judged.select("address", "fit").unionByName(declared.select(F.col("b").alias("address"), "fit"))
     # Per address first, then per component: a hot address is combined before it is shuffled.
-    votes = judged.filter("address IS NOT NULL AND fit IS NOT NULL").groupBy("address").agg(F.min("fit.verdict").alias("vote"))
+    votes = fits.filter("address IS NOT NULL AND fit IS NOT NULL").groupBy("address").agg(F.min("fit.verdict").alias("vote"))
     known = votes.join(groups.withColumnRenamed("node", "address"), "address", "left")
     by_component = known.filter("component IS NOT NULL").groupBy("component").agg(F.min("vote").alias("spread"))
     spread = groups.join(by_component, "component").select(F.col("node").alias("address"), "spread")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import pytest
 
@@ -185,6 +186,43 @@ def test_url_rules_and_aliases(spark):
     assert {r[1:] for r in rows if r[0] == 14} == {("q.com", "", None, "allow"), ("q.com", "/fr/", "com/fr/", "allow")}
 
 
+def test_url_aliases_match_a_plain_graph(spark):
+    """Relative, uncrawled and query links spread decisions as in a union of sets over resolved urls."""
+    rng = random.Random(3)
+    hosts = ["a.net", "b.net", "bad.com", "q.org", "good.org"]
+    rules = [("block", "bad.com/"), ("allow", "good.org/"), ("block", "q.org/x/")]
+    where = lambda: f"{rng.choice(['', 'x/', 'x/y/'])}{rng.choice('pqrstuvw')}{rng.randrange(4)}{rng.choice(['', '', '?id=1', '?id=2&k=3'])}"
+    pages = []
+    for i in range(250):
+        target = rng.choice([f"https://{rng.choice(hosts)}/{where()}", f"/{where()}", where(), f"../{where()}", f"./{where()}", "?id=2", "#top", "mailto:x", ""])
+        link = f"<LINK href='{target.replace('&', '&amp;')}' rel=canonical>" if rng.random() < 0.4 else None
+        pages.append((i, f"http://{rng.choice(hosts)}/{where()}", link, target))
+    up = {}
+
+    def root(x):
+        while up.setdefault(x, x) != x:
+            x = up[x]
+        return x
+
+    bare = lambda url: url.split("#")[0].split("://")[1]
+    rule = lambda url: next((v for v, r in rules if bare(url).split("?")[0].startswith(r)), None)
+    votes = defaultdict(set)
+    linked = [(url, urljoin(url, target)) for _, url, link, target in pages if link]
+    linked = [(a, b) for a, b in linked if "://" in b]
+    for a, b in linked:
+        up[root(bare(a))] = root(bare(b))
+    for url in [p[1] for p in pages] + [b for _, b in linked]:
+        votes[root(bare(url))].add(rule(url))
+    want = {}
+    for i, url, *_ in pages:
+        found = votes[root(bare(url))]
+        want[i] = rule(url) or ("block" if "block" in found and "allow" not in found else "allow")
+    rows = spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.filter_urls(rows, rules).collect()}
+    assert {i: v for i, (_, v) in got.items()} == want
+    assert sum(r is None and v == "block" for r, v in got.values()) > 5
+
+
 @pytest.mark.parametrize("capacity", [10, 64, 2048])
 def test_packing_is_gapless_and_tight(spark, capacity):
     rng = random.Random(capacity)
