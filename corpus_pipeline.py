@@ -18,7 +18,7 @@ from grantlake.session import shared_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they have no letters."""
+    """Drop documents whose language cannot be told: those without letters or without a likely language."""
     return language_id.with_known_language(docs, queries.language_network(docs))
 
 

@@ -28,6 +28,7 @@ WIDTHS = (2, 3, 4)
 FILTERS_PER_WIDTH = 12
 SAMPLE_PER_LANGUAGE = 1500
 UNKNOWN = "und"
+LEAST_SCORE = 0.3  # among four languages a guess has 0.25; held-out texts of one word reach 0.38 and more
 
 
 class Network(NamedTuple):
@@ -183,9 +184,10 @@ def identify(docs: DataFrame, net: Network) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, net: Network, least: float = 0.0) -> DataFrame:
+def with_known_language(docs: DataFrame, net: Network, least: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs``, all columns, whose language is known with at least that probability.
 
+    The default rejects texts that point about equally to several languages.
     A network that has learned no language rejects only texts without letters.
     """
     if not net.languages:
