@@ -5,14 +5,15 @@ text's word shingles have bit *i* set in their hash.  Texts are near copies
 if their fingerprints differ in at most ``max_distance`` bits, so at least
 ``8 - max_distance`` of the eight bytes agree position by position.
 
-The inverted index therefore has a posting list for each choice of that many
-byte positions and their values.  Pairs within a list have their shared
-positional bytes tallied, those below the guaranteed minimum go, and the rest
-are verified bit by bit.  Only distinct fingerprints are indexed, so copies
-cost nothing, and a list can never hold more than ``256 ** max_distance``
-of them.  Long lists (groups of thousands of slightly different copies) are
-not expanded into pairs: their members are linked through the fingerprints
-one bit away, which connects exactly those within two bits.
+The eight positions fall into ``max_distance + 2`` runs, of which at least two
+agree in full, so the inverted index has a posting list for the bytes of each
+two runs.  Pairs within a list share only those bytes for certain: all their
+positional bytes are tallied, pairs below the guaranteed minimum go, and the
+rest are verified bit by bit.  Only distinct fingerprints are indexed, so
+copies cost nothing.  Long lists (groups of thousands of slightly different
+copies) are neither gathered nor expanded into pairs: their members are linked
+through the fingerprints one bit away, which connects exactly those within two
+bits.
 """
 
 from __future__ import annotations
@@ -82,21 +83,21 @@ def near_links(prints: DataFrame, max_distance: int = 2, long_list: int = LONG_L
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
     least = 8 - max_distance
-    masks = [sum(0xFF << (8 * i) for i in keep) for keep in combinations(range(8), least)]
+    cuts = [8 * i // (max_distance + 2) for i in range(max_distance + 3)]
+    runs = [sum(0xFF << (8 * i) for i in range(*ends)) for ends in zip(cuts, cuts[1:])]
+    masks = [x | y for x, y in combinations(runs, 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = prints.select("bits", F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in signed])).alias("place", "value"))
-    shared = postings.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    lists = checkpointed(
-        postings.join(shared, ["place", "value"]).groupBy("place", "value").agg(F.collect_list("bits").alias("members"))
-        .select("members")
-    )
+    # Stored, so that a list holding very many fingerprints can be split in the join.
+    lists = checkpointed(postings.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    members = checkpointed(postings.join(lists, ["place", "value"]))
     near = lambda x: lambda y: (y > x) & (_shared_bytes(x, y) >= least) & (F.bit_count(x.bitwiseXOR(y)) <= max_distance)
     pairs = (
-        lists.filter(F.size("members") <= long_list)
+        members.filter(F.col("n") <= long_list).groupBy("place", "value").agg(F.collect_list("bits").alias("members"))
         .select(F.explode("members").alias("a"), "members")
         .select("a", F.explode(F.filter("members", near(F.col("a")))).alias("b"))
     )
-    crowded = lists.filter(F.size("members") > long_list).select(F.explode("members").alias("bits")).distinct()
+    crowded = members.filter(F.col("n") > long_list).select("bits").distinct()
     flips = [F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)]
     if max_distance == 2:
         around = F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(f) for f in flips])

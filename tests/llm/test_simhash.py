@@ -71,6 +71,12 @@ def test_links_connect_the_same_groups_as_all_pairs(spark, distance, long_list):
     assert {p: got.get(p, p) for p in signed} == want
 
 
+def test_fingerprints_that_share_only_some_bytes_are_not_linked(spark):
+    prints = [0x0102030405060708, 0x0102030411121314, 0x1112131405060708, 0x0102030405060709]
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "bits long"))
+    assert [tuple(r) for r in links.collect()] == [(prints[0], prints[3])]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
