@@ -2,7 +2,8 @@
 
 Texts are reduced to lower-case words of ASCII letters, digits and non-ASCII
 characters, joined by one space.  Hundreds of regular expressions, written as
-phrase forms times license names, are tried only where their keyword occurs.
+phrase forms times license names and as sentences of license texts, are tried
+only where their keywords occur: one of the phrase form and one of the license.
 Detections overlap, so a rule of higher priority suppresses those of lower
 priority inside its span, and of equal ones the longer span wins.
 """
@@ -22,53 +23,53 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.common import small_batches
 
-# Label and the names (regular expressions over words) a license goes by.
+# Label: keywords of a license, and the names (a regular expression over words) it goes by.
 LICENSES = {
-    "mit": "mit( x11)?|expat",
-    "apache-2": "apache( software)?( license)?( version)?( v)? ?2( 0)?",
-    "apache-1-1": "apache( software)?( license)?( version)? 1 1",
-    "gpl-2": "(gnu )?(gpl|general public license)( version| v)? ?2( 0)?|gplv2",
-    "gpl-3": "(gnu )?(gpl|general public license)( version| v)? ?3( 0)?|gplv3",
-    "lgpl-2-1": "(gnu )?(lgpl|(lesser|library) general public license)( version| v)? ?2( 1)?|lgplv2( 1)?",
-    "lgpl-3": "(gnu )?(lgpl|lesser general public license)( version| v)? ?3( 0)?|lgplv3",
-    "agpl-3": "(gnu )?(agpl|affero general public license)( version| v)? ?3( 0)?|agplv3",
-    "bsd-2-clause": "(bsd 2 clause|2 clause bsd|simplified bsd|freebsd)",
-    "bsd-3-clause": "(bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)",
-    "bsd-4-clause": "(bsd 4 clause|4 clause bsd|original bsd)",
-    "0bsd": "(0bsd|zero clause bsd|bsd zero clause)",
-    "mpl-1-1": "(mpl|mozilla public license)( version| v)? 1 1",
-    "mpl-2": "(mpl|mozilla public license)( version| v)? 2( 0)?",
-    "epl-1": "(epl|eclipse public license)( version| v)? 1( 0)?",
-    "epl-2": "(epl|eclipse public license)( version| v)? 2( 0)?",
-    "cddl-1": "(cddl|common development and distribution license)( version| v)? 1( 0)?",
-    "eupl-1-2": "(eupl|european union public licen[cs]e)( version| v)? 1 2",
-    "isc": "isc|internet systems consortium",
-    "zlib": "zlib( libpng)?",
-    "bsl-1": "boost( software)?( license)?( version)? 1( 0)?",
-    "artistic-2": "artistic( license)?( version)? 2( 0)?",
-    "artistic-1": "artistic( license)?( version)? 1( 0)?",
-    "unlicense": "unlicense",
-    "wtfpl": "wtfpl",
-    "ofl-1-1": "(sil )?(ofl|open font license)( version| v)? 1 1",
-    "psf-2": "(psf|python software foundation)( license)?( version)?( 2( 0)?)?",
-    "postgresql": "postgresql",
-    "php-3": "php( license)?( version)? 3( 0[01])?",
-    "ruby": "ruby",
-    "vim": "vim",
-    "x11": "x11",
-    "ms-pl": "(ms pl|microsoft public license)",
-    "ms-rl": "(ms rl|microsoft reciprocal license)",
-    "odbl-1": "(odbl|open database license)( version| v)?( 1( 0)?)?",
-    "odc-by-1": "(odc by|open data commons attribution license)( version| v)?( 1( 0)?)?",
-    "cc0-1": "(cc0|cc zero|creative commons zero)( 1( 0)?)?",
-    "cc-by": "(cc by|creative commons attribution)( [1-4] 0)?",
-    "cc-by-sa": "(cc by sa|creative commons attribution share ?alike)( [1-4] 0)?",
-    "cc-by-nd": "(cc by nd|creative commons attribution no ?deriv(ative)?s?)( [1-4] 0)?",
-    "cc-by-nc": "(cc by nc|creative commons attribution non ?commercial)( [1-4] 0)?",
-    "cc-by-nc-sa": "(cc by nc sa|creative commons attribution non ?commercial share ?alike)( [1-4] 0)?",
-    "cc-by-nc-nd": "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s?)( [1-4] 0)?",
-    "proprietary": "proprietary|commercial",
-    "public-domain": "public domain",
+    "mit": (" mit | expat ", "mit( x11)?|expat"),
+    "apache-2": ("apache", "apache( software)?( license)?( version)?( v)? ?2( 0)?"),
+    "apache-1-1": ("apache", "apache( software)?( license)?( version)? 1 1"),
+    "gpl-2": (" gpl|general public license", "(gnu )?(gpl|general public license)( version| v)? ?2( 0)?|gplv2"),
+    "gpl-3": (" gpl|general public license", "(gnu )?(gpl|general public license)( version| v)? ?3( 0)?|gplv3"),
+    "lgpl-2-1": (" lgpl|general public license", "(gnu )?(lgpl|(lesser|library) general public license)( version| v)? ?2( 1)?|lgplv2( 1)?"),
+    "lgpl-3": (" lgpl|lesser general", "(gnu )?(lgpl|lesser general public license)( version| v)? ?3( 0)?|lgplv3"),
+    "agpl-3": (" agpl|affero", "(gnu )?(agpl|affero general public license)( version| v)? ?3( 0)?|agplv3"),
+    "bsd-2-clause": ("bsd", "(bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    "bsd-3-clause": ("bsd", "(bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
+    "bsd-4-clause": ("bsd", "(bsd 4 clause|4 clause bsd|original bsd)"),
+    "0bsd": ("bsd", "(0bsd|zero clause bsd|bsd zero clause)"),
+    "mpl-1-1": (" mpl |mozilla", "(mpl|mozilla public license)( version| v)? 1 1"),
+    "mpl-2": (" mpl |mozilla", "(mpl|mozilla public license)( version| v)? 2( 0)?"),
+    "epl-1": (" epl |eclipse", "(epl|eclipse public license)( version| v)? 1( 0)?"),
+    "epl-2": (" epl |eclipse", "(epl|eclipse public license)( version| v)? 2( 0)?"),
+    "cddl-1": (" cddl |common development", "(cddl|common development and distribution license)( version| v)? 1( 0)?"),
+    "eupl-1-2": (" eupl |european union", "(eupl|european union public licen[cs]e)( version| v)? 1 2"),
+    "isc": (" isc |internet systems", "isc|internet systems consortium"),
+    "zlib": (" zlib ", "zlib( libpng)?"),
+    "bsl-1": ("boost", "boost( software)?( license)?( version)? 1( 0)?"),
+    "artistic-2": ("artistic", "artistic( license)?( version)? 2( 0)?"),
+    "artistic-1": ("artistic", "artistic( license)?( version)? 1( 0)?"),
+    "unlicense": (" unlicense ", "unlicense"),
+    "wtfpl": (" wtfpl ", "wtfpl"),
+    "ofl-1-1": (" ofl |open font", "(sil )?(ofl|open font license)( version| v)? 1 1"),
+    "psf-2": (" psf |python software", "(psf|python software foundation)( license)?( version)?( 2( 0)?)?"),
+    "postgresql": ("postgresql", "postgresql"),
+    "php-3": (" php ", "php( license)?( version)? 3( 0[01])?"),
+    "ruby": (" ruby ", "ruby"),
+    "vim": (" vim ", "vim"),
+    "x11": (" x11 ", "x11"),
+    "ms-pl": (" ms pl |microsoft", "(ms pl|microsoft public license)"),
+    "ms-rl": (" ms rl |microsoft", "(ms rl|microsoft reciprocal license)"),
+    "odbl-1": (" odbl |open database", "(odbl|open database license)( version| v)?( 1( 0)?)?"),
+    "odc-by-1": (" odc by |open data commons", "(odc by|open data commons attribution license)( version| v)?( 1( 0)?)?"),
+    "cc0-1": (" cc0 | cc zero |creative commons", "(cc0|cc zero|creative commons zero)( 1( 0)?)?"),
+    "cc-by": (" cc by |creative commons", "(cc by|creative commons attribution)( [1-4] 0)?"),
+    "cc-by-sa": (" cc by |creative commons", "(cc by sa|creative commons attribution share ?alike)( [1-4] 0)?"),
+    "cc-by-nd": (" cc by |creative commons", "(cc by nd|creative commons attribution no ?deriv(ative)?s?)( [1-4] 0)?"),
+    "cc-by-nc": (" cc by |creative commons", "(cc by nc|creative commons attribution non ?commercial)( [1-4] 0)?"),
+    "cc-by-nc-sa": (" cc by |creative commons", "(cc by nc sa|creative commons attribution non ?commercial share ?alike)( [1-4] 0)?"),
+    "cc-by-nc-nd": (" cc by |creative commons", "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s?)( [1-4] 0)?"),
+    "proprietary": ("proprietary|commercial", "proprietary|commercial"),
+    "public-domain": ("public domain", "public domain"),
 }
 
 # Phrase forms: (keyword, regular expression around the name, priority, score).
@@ -89,6 +90,38 @@ SENTENCES = [
     ("apache-2", "apache org", "(?:www )?apache org licenses license 2 0", 6, 1.0),
     ("cc", "creativecommons", "creativecommons org (?:licenses|publicdomain)", 6, 0.9),
     ("unlicense", "public domain", "free and unencumbered software released into the public domain", 6, 1.0),
+    ("mit", "substantial portions", "this permission notice shall be included in all copies or substantial portions of the software", 6, 0.9),
+    ("bsl-1", "permission is hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy", 6, 1.0),
+    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted", 6, 1.0),
+    ("bsd-3-clause", "neither the name", "neither the name of (?:[^ ]+ ){1,20}may be used to endorse or promote products", 6, 1.0),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display", 6, 1.0),
+    ("apache-2", "except in compliance", "you may not use this file except in compliance with the license", 6, 0.9),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?2 0", 6, 1.0),
+    ("gpl-2", "as published by the free", "gnu general public license as published by the free software foundation (?:either )?version 2", 6, 1.0),
+    ("gpl-3", "as published by the free", "gnu general public license as published by the free software foundation (?:either )?version 3", 6, 1.0),
+    ("lgpl-2-1", "as published by the free", "gnu lesser general public license as published by the free software foundation (?:either )?version 2 1", 6, 1.0),
+    ("lgpl-3", "as published by the free", "gnu lesser general public license as published by the free software foundation (?:either )?version 3", 6, 1.0),
+    ("agpl-3", "as published by the free", "gnu affero general public license as published by the free software foundation (?:either )?version 3", 6, 1.0),
+    ("zlib", "authors be held liable", "as is without any express or implied warranty in no event will the authors be held liable", 6, 1.0),
+    ("artistic-1", "intent of this document", "the intent of this document is to state the conditions under which a package may be copied", 6, 1.0),
+    ("ofl-1-1", "font software", "this font software is licensed under the sil open font license", 6, 1.0),
+    ("cc0-1", "with this deed", "the person who associated a work with this deed has dedicated the work to the public domain", 6, 1.0),
+    ("json", "not evil", "the software shall be used for good not evil", 6, 1.0),
+    ("beerware", "buy me a beer", "you can buy me a beer in return", 6, 1.0),
+    ("ms-pl", "accept this license", "if you use the software you accept this license if you do not accept the license do not use the software", 6, 0.9),
+    ("cc-by", "creativecommons", "creativecommons org licenses by [1-4] [05]", 7, 1.0),
+    ("cc-by-sa", "creativecommons", "creativecommons org licenses by sa [1-4] [05]", 7, 1.0),
+    ("cc-by-nd", "creativecommons", "creativecommons org licenses by nd [1-4] [05]", 7, 1.0),
+    ("cc-by-nc", "creativecommons", "creativecommons org licenses by nc [1-4] [05]", 7, 1.0),
+    ("cc-by-nc-sa", "creativecommons", "creativecommons org licenses by nc sa [1-4] [05]", 7, 1.0),
+    ("cc-by-nc-nd", "creativecommons", "creativecommons org licenses by nc nd [1-4] [05]", 7, 1.0),
+    ("cc0-1", "creativecommons", "creativecommons org publicdomain zero 1 0", 7, 1.0),
+    ("gpl-2", "gnu org", "gnu org licenses (?:old licenses )?gpl 2 0", 6, 1.0),
+    ("gpl-3", "gnu org", "gnu org licenses gpl 3 0", 6, 1.0),
+    ("lgpl-3", "gnu org", "gnu org licenses lgpl 3 0", 6, 1.0),
+    ("agpl-3", "gnu org", "gnu org licenses agpl 3 0", 6, 1.0),
+    ("mit", "opensource org", "opensource org licenses? mit", 6, 1.0),
+    ("mpl-2", "mozilla org", "mozilla org (?:en us )?mpl 2 0", 6, 1.0),
     ("all-rights-reserved", "all rights", "all rights reserved", 1, 0.5),
 ]
 
@@ -104,6 +137,7 @@ WORD_BYTES = bytes(
 class Rule(NamedTuple):
     label: str
     keyword: bytes
+    names: tuple[bytes, ...]  # one of them must occur too, if there are any
     pattern: re.Pattern
     priority: int
     score: float
@@ -122,10 +156,10 @@ def signature_rules() -> list[Rule]:
     """All rules, the strongest first."""
     whole = lambda text: re.compile(b"(?<= )(?:" + text.encode() + b")(?= )")
     rules = [
-        Rule(label, key.encode(), whole(form.format(names)), priority, score)
-        for key, form, priority, score in FORMS for label, names in LICENSES.items()
+        Rule(label, key.encode(), tuple(keys.encode().split(b"|")), whole(form.format(names)), priority, score)
+        for key, form, priority, score in FORMS for label, (keys, names) in LICENSES.items()
     ]
-    rules += [Rule(label, key.encode(), whole(text), priority, score) for label, key, text, priority, score in SENTENCES]
+    rules += [Rule(label, key.encode(), (), whole(text), priority, score) for label, key, text, priority, score in SENTENCES]
     return sorted(rules, key=lambda r: -r.priority)
 
 
@@ -138,11 +172,9 @@ def normalised(text: str | None) -> tuple[bytes, int]:
 def detections(joined: bytes) -> list[Hit]:
     """What the signature rules find, without suppressed detections."""
     found: list[Hit] = []
-    present: dict[bytes, bool] = {}
+    occurs = lru_cache(maxsize=None)(joined.__contains__)
     for rule in signature_rules():
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in joined
-        if present[rule.keyword]:
+        if occurs(rule.keyword) and (not rule.names or any(map(occurs, rule.names))):
             found += [Hit(m.start(), m.end(), rule.label, rule.priority, rule.score) for m in rule.pattern.finditer(joined)]
     found.sort(key=lambda h: (-h.priority, h.start, -h.end, h.label))
     kept: list[Hit] = []
@@ -179,7 +211,7 @@ def scan(text: str | None, phrases: Mapping[str, str] = PHRASES) -> tuple:
     joined, n = normalised(text)
     at = places(joined, phrases)
     base = sorted({label for _, label in at})
-    hits = detections(joined) if b"licen" in joined or any(r.keyword in joined for r in _rare_keywords()) else []
+    hits = detections(joined)
     word_of = lambda offset: joined.count(b" ", 0, offset)
     return (
         n, len(at), word_of(at[0][0]) if at else None, word_of(at[-1][0]) if at else None,
@@ -188,12 +220,6 @@ def scan(text: str | None, phrases: Mapping[str, str] = PHRASES) -> tuple:
     )
 
 
-@lru_cache(maxsize=1)
-def _rare_keywords() -> list[Rule]:
-    """One rule for each keyword other than the common one."""
-    return list({r.keyword: r for r in signature_rules() if b"licen" not in r.keyword}.values())
-
-
 SCHEMA = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 )

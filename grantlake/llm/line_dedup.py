@@ -16,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from grantlake.llm.common import checkpointed, same_document, text_key
 
 RARE = 20
+TABLE_BITS = 1 << 28  # 32 MB
 
 
 def lines_of(text: Column) -> Column:
@@ -51,29 +53,59 @@ def patience(matches: list[tuple[int, int]]) -> set[int]:
     return found
 
 
-def common_subsequence(ours: list[int], theirs: list[int]) -> list[int]:
-    """Places in ``ours`` of a longest common subsequence.
+def _growth(ours: list[int], theirs: list[int]) -> Iterator[int]:
+    """The table of longest common subsequences, one integer for each line of ``ours``.
 
-    One row of the table is one integer: a zero bit says that the
-    subsequence grows by one at that place of ``theirs``.
+    A zero bit says that the subsequence grows by one at that place of ``theirs``.
     """
     places: dict[int, int] = defaultdict(int)
     for j, line in enumerate(theirs):
         places[line] |= 1 << j
-    full = (1 << len(theirs)) - 1
-    rows = [full]
+    row = full = (1 << len(theirs)) - 1
     for line in ours:
-        same = rows[-1] & places.get(line, 0)
-        rows.append(((rows[-1] + same) | (rows[-1] - same)) & full)
-    found, i, j = [], len(ours), len(theirs)
-    while i and j:
-        if rows[i] >> (j - 1) & 1:
-            j -= 1
+        same = row & places.get(line, 0)
+        row = ((row + same) | (row - same)) & full
+        yield row
+
+
+def _lengths(ours: list[int], theirs: list[int]) -> list[int]:
+    """Length of the longest common subsequence of ``ours`` and each beginning of ``theirs``."""
+    last = 0
+    for last in _growth(ours, theirs):
+        pass
+    bits = f"{last:0{len(theirs)}b}"[::-1]
+    return list(accumulate((bit == "0" for bit in bits), initial=0))
+
+
+def common_subsequence(ours: list[int], theirs: list[int], most_bits: int = TABLE_BITS) -> list[int]:
+    """Places in ``ours`` of a longest common subsequence.
+
+    Where the table would take more than ``most_bits`` bits, ``ours`` is
+    halved and ``theirs`` cut where the two halves have most in common.
+    """
+    found: list[int] = []
+    parts = [(0, len(ours), 0, len(theirs))]
+    while parts:
+        a, a_end, b, b_end = parts.pop()
+        if a == a_end or b == b_end:
             continue
-        i -= 1
-        if rows[i] >> (j - 1) & 1:
-            found.append(i)
-            j -= 1
+        if a_end - a > 1 and (a_end - a) * (b_end - b) > most_bits:
+            half = (a + a_end) // 2
+            before = _lengths(ours[a:half], theirs[b:b_end])
+            after = _lengths(ours[half:a_end][::-1], theirs[b:b_end][::-1])[::-1]
+            cut = b + max(range(len(before)), key=lambda j: before[j] + after[j])
+            parts += [(a, half, b, cut), (half, a_end, cut, b_end)]
+            continue
+        rows = [(1 << (b_end - b)) - 1, *_growth(ours[a:a_end], theirs[b:b_end])]
+        i, j = a_end - a, b_end - b
+        while i and j:
+            if rows[i] >> (j - 1) & 1:
+                j -= 1
+                continue
+            i -= 1
+            if rows[i] >> (j - 1) & 1:
+                found.append(a + i)
+                j -= 1
     return found
 
 
@@ -160,10 +192,10 @@ def repeated_lines(docs: DataFrame, rare: int = RARE) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [
-                [places[i] for i in aligned(ours, theirs)]
-                for places, ours, theirs in zip(*(batch.column(c).to_pylist() for c in ("places", "lines", "theirs")))
-            ]
+            removed = []
+            for row in zip(*(batch.column(c) for c in ("places", "lines", "theirs"))):  # one pair at a time in memory
+                places, ours, theirs = (x.as_py() for x in row)
+                removed.append([places[i] for i in aligned(ours, theirs)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(removed, pa.list_(pa.int32()))],
                 ["doc_id", "text_key", "removed"],

@@ -163,6 +163,28 @@ def test_contained_weaker_detections_are_suppressed():
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "bad.com/"), ("allow", "com/fr/"))
 
 
+def test_keywords_and_suppression_match_all_rules_on_every_text():
+    rng = random.Random(8)
+    parts = [  # license notices made up for the test
+        "licensed under the", "license", "license is", "spdx license identifier", "under the terms of", "mit", "expat", "gplv3",
+        "gnu general public license version 2", "lgpl 2 1", "apache license version 2 0", "bsd 3 clause", "freebsd", "cc by nc sa 4 0",
+        "creativecommons org licenses by nc sa 4 0", "creative commons attribution", "mozilla public license v 2 0", "isc", "ruby",
+        "neither the name of the owner nor the names of its contributors may be used to endorse or promote products", "word", "the",
+        "all rights reserved", "public domain", "php 3 01", "odc by", "zlib", "general public license 3", "expatriate", "mitten",
+    ]
+    for _ in range(300):
+        joined, _ = license_scan.normalised(" ".join(rng.choices(parts, k=12)))
+        hits = [
+            license_scan.Hit(m.start(), m.end(), r.label, r.priority, r.score)
+            for r in license_scan.signature_rules() for m in r.pattern.finditer(joined)
+        ]
+        kept = []
+        for h in sorted(hits, key=lambda h: (-h.priority, h.start, -h.end, h.label)):
+            if not any(k.start <= h.start and h.end <= k.end for k in kept):
+                kept.append(h)
+        assert sorted(license_scan.detections(joined)) == sorted(kept), joined
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
@@ -389,6 +411,21 @@ def test_lines_in_another_order_go_however_many_documents_hold_them(spark, holde
     assert got == {0: 0, 1: 1} | {i: 10 for i in range(2, holders)}
 
 
+@pytest.mark.parametrize("most_bits", [1, 40, 1 << 20])
+def test_common_subsequences_are_longest_whatever_the_memory(most_bits):
+    rng = random.Random(most_bits)
+    for _ in range(200):
+        ours, theirs = (rng.choices(range(rng.choice([1, 3, 9])), k=rng.randrange(25)) for _ in range(2))
+        best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+        for i, x in enumerate(ours):
+            for j, y in enumerate(theirs):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        places = sorted(line_dedup.common_subsequence(ours, theirs, most_bits))
+        assert len(set(places)) == len(places) == best[-1][-1]
+        rest = iter(theirs)
+        assert all(ours[i] in rest for i in places)
+
+
 def test_moved_lines_are_not_aligned():
     assert line_dedup.patience([(0, 5), (1, 6), (2, 0), (3, 7)]) == {0, 1, 3}
     assert line_dedup.patience([]) == set()
