@@ -31,6 +31,7 @@ PLACE = np.uint64((1 << 24) - 1)
 SLICE = 1 << 23
 MOST_BROADCAST = 4_000_000  # rows of one or two numbers
 CROWDED = 20_000  # blocks with one anchor whose equal windows one task may compare
+PARTS = 8  # tasks that share the windows of an anchor
 
 
 class Scheme(NamedTuple):
@@ -124,11 +125,21 @@ def _order(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1))
 
 
+def _runs_of(steps: str) -> Column:
+    """(low, high) of each run of successive numbers in an ascending array."""
+    beside = lambda x, other: F.coalesce(F.abs(x - other) == 1, F.lit(False))
+    lows = F.filter(steps, lambda x, i: ~beside(x, F.get(steps, i - 1)))
+    highs = F.filter(steps, lambda x, i: ~beside(x, F.get(steps, i + 1)))
+    return F.zip_with(lows, highs, lambda low, high: F.struct(low.alias("low"), high.alias("high")))
+
+
 def _shared_windows(docs: DataFrame, kinds: DataFrame, scheme: Scheme, earlier_only: bool, crowded: bool) -> DataFrame:
     """(anchor, block, step) of the windows of these kinds of block that are repeated in another kind.
 
     Equal windows meet in one task, unless their anchor is ``crowded``: then
     they are counted first, which combines before the shuffle, and looked up.
+    An anchor's windows go to ``PARTS`` tasks, not to all: neighbours that
+    travel together have all but the window's name in common and compress well.
     """
     chosen = stored(kinds.select("first.*", "anchor", "block").groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("anchor", "block", "low", "high")).alias("chosen")  # at most the text's own blocks
@@ -138,7 +149,8 @@ def _shared_windows(docs: DataFrame, kinds: DataFrame, scheme: Scheme, earlier_o
     apart = _window_rows(texts, scheme)
     repeated = "first < owner" if earlier_only else "n > 1"
     if not crowded:
-        equal = Window.partitionBy("anchor", "window")
+        apart = apart.withColumn("part", F.pmod("window", F.lit(PARTS))).repartition("anchor", "part")
+        equal = Window.partitionBy("window", "anchor", "part")
         seen = F.min("owner").over(equal).alias("first") if earlier_only else F.count(F.lit(1)).over(equal).alias("n")
         return apart.select("*", seen).filter(repeated).select("anchor", "block", "step")
     apart = stored(apart)
@@ -169,10 +181,11 @@ def repeated_windows(docs: DataFrame, scheme: Scheme, earlier_only: bool = False
     crowded = mixed.filter(F.col("kinds") > CROWDED)
     if not crowded.isEmpty():
         single = single.unionByName(_shared_windows(docs, crowded, scheme, earlier_only, crowded=True))
-    steps = single.groupBy("anchor", "block").agg(F.collect_set("step").alias("steps"))  # at most a block's windows
+    steps = single.groupBy("anchor", "block").agg(F.sort_array(F.collect_set("step")).alias("steps"))  # at most a block's windows
+    steps = steps.select("anchor", "block", _runs_of("steps").alias("steps"))
     known = stored(kinds.select("anchor", "block", "n", F.col("first.owner").alias("from")).join(steps, ["anchor", "block"], "left"))
     whole = (_order() > F.col("from")) if earlier_only else (F.col("n") > 1)
-    own = F.transform("steps", lambda s: F.struct((F.col("low") + s).alias("low"), (F.col("low") + s).alias("high")))
+    own = F.transform("steps", lambda s: F.struct((F.col("low") + s.low).alias("low"), (F.col("low") + s.high).alias("high")))
     runs = F.when(whole, F.array(F.struct("low", "high"))).otherwise(own)
     return (
         found.join(known, ["anchor", "block"]).select("doc_id", "text_key", runs.alias("runs")).filter("runs IS NOT NULL")
