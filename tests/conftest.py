@@ -24,7 +24,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="grantlake-test-wh-"))
+        .config("spark.sql.warehouse.dir", os.path.join(tempfile.mkdtemp(prefix="grantlake-test-wh-"), "spark-warehouse"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
