@@ -10,6 +10,7 @@ from grantlake.session import shared_root
 
 WRITING_JOBS = [
     "build_synthetic_warehouse",
+    "clean_companies",
 ]
 
 
