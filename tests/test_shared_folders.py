@@ -11,6 +11,7 @@ from grantlake.session import shared_root
 WRITING_JOBS = [
     "build_synthetic_warehouse",
     "clean_companies",
+    "build_warehouse",
 ]
 
 
