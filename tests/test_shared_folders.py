@@ -12,6 +12,7 @@ WRITING_JOBS = [
     "build_synthetic_warehouse",
     "clean_companies",
     "build_warehouse",
+    "clean_cpc",
 ]
 
 
