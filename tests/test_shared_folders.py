@@ -13,6 +13,7 @@ WRITING_JOBS = [
     "clean_companies",
     "build_warehouse",
     "clean_cpc",
+    "clean_inventors",
 ]
 
 
