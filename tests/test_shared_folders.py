@@ -14,6 +14,7 @@ WRITING_JOBS = [
     "build_warehouse",
     "clean_cpc",
     "clean_inventors",
+    "clean_patents",
 ]
 
 
