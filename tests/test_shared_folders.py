@@ -15,6 +15,7 @@ WRITING_JOBS = [
     "clean_cpc",
     "clean_inventors",
     "clean_patents",
+    "company_inventors_by_period",
 ]
 
 
