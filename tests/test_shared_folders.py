@@ -16,6 +16,7 @@ WRITING_JOBS = [
     "clean_inventors",
     "clean_patents",
     "company_inventors_by_period",
+    "full_batch_run",
 ]
 
 
