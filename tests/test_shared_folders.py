@@ -17,6 +17,7 @@ WRITING_JOBS = [
     "clean_patents",
     "company_inventors_by_period",
     "full_batch_run",
+    "export_csv_reports",
 ]
 
 
