@@ -18,6 +18,7 @@ WRITING_JOBS = [
     "company_inventors_by_period",
     "full_batch_run",
     "export_csv_reports",
+    "grant_rejections",
 ]
 
 
