@@ -19,6 +19,7 @@ WRITING_JOBS = [
     "full_batch_run",
     "export_csv_reports",
     "grant_rejections",
+    "json_report",
 ]
 
 
