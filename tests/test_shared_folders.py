@@ -20,6 +20,7 @@ WRITING_JOBS = [
     "export_csv_reports",
     "grant_rejections",
     "json_report",
+    "load_warehouse",
 ]
 
 
