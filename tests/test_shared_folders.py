@@ -21,6 +21,7 @@ WRITING_JOBS = [
     "grant_rejections",
     "json_report",
     "load_warehouse",
+    "publish_dashboard",
 ]
 
 
