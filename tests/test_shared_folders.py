@@ -22,6 +22,7 @@ WRITING_JOBS = [
     "json_report",
     "load_warehouse",
     "publish_dashboard",
+    "patent_themes",
 ]
 
 
