@@ -23,6 +23,7 @@ WRITING_JOBS = [
     "load_warehouse",
     "publish_dashboard",
     "patent_themes",
+    "refresh_warehouse",
 ]
 
 
