@@ -24,6 +24,7 @@ WRITING_JOBS = [
     "publish_dashboard",
     "patent_themes",
     "refresh_warehouse",
+    "write_clean_tables",
 ]
 
 
