@@ -25,6 +25,7 @@ WRITING_JOBS = [
     "patent_themes",
     "refresh_warehouse",
     "write_clean_tables",
+    "run_reports",
 ]
 
 
