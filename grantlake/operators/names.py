@@ -2,46 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import comparable_name
 from grantlake.session import ensure_checkpoint_dir
 
 
+def _letter_bits(name: str) -> list[Column]:
+    """The letters of a name as 128 bits in two numbers; a second "a" has another bit than the first.
+
+    Each insertion, deletion or replacement sets at most one bit more and one less.
+    """
+    letters = f"array_sort(split({name}, ''))"
+    places = f"transform({letters}, (c, i) -> pmod(xxhash64(c, i - array_position({letters}, c)), 128))"
+    return [
+        F.expr(f"aggregate(filter({places}, x -> x div 64 = {half}), 0L, (bits, x) -> bits | shiftleft(1L, int(x % 64)))").alias(f"bits_{half}")
+        for half in (0, 1)
+    ]
+
+
 def company_name_matches(companies: DataFrame) -> DataFrame:
     """Pairs of companies whose names are at least 85% alike, but for case and punctuation.
 
     similarity is 1 - edit distance / length of the longer name.  A name of
     length L can so differ in at most k = 3 L / 20 places.  Cut into k + 1
-    segments, one of them must stand unchanged in the other name, at most k
-    places away: names meet on such segments, and the join itself tests the
-    distance, so only real matches leave it.  No pair is missed.
+    segments, one of them must stand unchanged in the other name, with at most
+    one difference for each segment before it and after it: names meet on such
+    segments.  The join tests them, first by their letters, of which each
+    difference changes one, then by their distance, so only real matches leave
+    it.  No pair is missed.
     """
     ensure_checkpoint_dir(companies.sparkSession)
     named = companies.select("company_id", F.col("name"), comparable_name("name").alias("key")).filter("key <> ''").checkpoint()
-    keys = named.select("key").distinct().select("key", F.length("key").alias("length"))
+    keys = named.select("key").distinct().select("key", F.length("key").alias("length"), *_letter_bits("key")).checkpoint()
     segments = "transform(sequence(0, most), i -> struct(i AS i, i * length div (most + 1) AS start, (i + 1) * length div (most + 1) AS stop))"
     longer = (
         keys.withColumn("most", F.expr("3 * length div 20"))
-        .select("key", "length", "most", F.inline(F.expr(segments)))
-        .select(F.col("key").alias("long"), "length", "i", F.expr("substring(key, int(start + 1), int(stop - start))").alias("piece"))
+        .select("key", "length", "most", "bits_0", "bits_1", F.inline(F.expr(segments)))
+        .select(F.col("key").alias("long"), "length", "most", F.col("bits_0").alias("long_0"), F.col("bits_1").alias("long_1"), "i", F.expr("substring(key, int(start + 1), int(stop - start))").alias("piece"))
     )
     # Each shorter name looks for the segments of every length that it can match.
     shorter = (
-        keys.select(F.col("key").alias("short"), F.col("length").alias("own"), F.explode(F.expr("sequence(length, int(20 * length div 17))")).alias("length"))
+        keys.select(F.col("key").alias("short"), "bits_0", "bits_1", F.col("length").alias("own"), F.explode(F.expr("sequence(length, int(20 * length div 17))")).alias("length"))
         .withColumn("most", F.expr("3 * length div 20"))
-        .select("short", "own", "length", "most", F.inline(F.expr(segments)))
+        .select("short", "bits_0", "bits_1", "own", "length", "most", F.inline(F.expr(segments)))
         .withColumn("at", F.explode(F.expr(
             "sequence(start - (most + length - own) div 2, start + (most - length + own) div 2)")))
         .filter("at >= 0 AND at + stop - start <= own")
-        .select("short", "own", "length", "i", F.expr("substring(short, int(at + 1), int(stop - start))").alias("piece"))
+        .filter("abs(at - start) <= i AND abs(at - start + length - own) <= most - i")
+        .select("short", "bits_0", "bits_1", "own", "length", "i", F.expr("substring(short, int(at + 1), int(stop - start))").alias("piece"))
     )
-    distance = F.levenshtein("short", "long")
     either = (F.col("own") < F.col("length")) | (F.col("short") < F.col("long"))
+    letters = F.expr(
+        "bit_count(bits_0 & ~long_0) + bit_count(bits_1 & ~long_1) <= most"
+        " AND bit_count(long_0 & ~bits_0) + bit_count(long_1 & ~bits_1) <= most"
+    )
+    close = F.expr("levenshtein(short, long, int(most)) >= 0")
+    # A fixed number of partitions: the rows are small, but testing their pairs is most of the work.
+    parts = int(companies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segment = ["length", "i", "piece"]
     alike = (
-        shorter.join(longer, ["length", "i", "piece"]).filter(either & (20 * distance <= 3 * F.col("length")))
-        .select("short", "long", (1 - distance / F.col("length")).alias("similarity")).distinct()
+        shorter.repartition(parts, *segment).join(longer.repartition(parts, *segment), segment)
+        .filter(either & letters & close)
+        .select("short", "long", (1 - F.levenshtein("short", "long") / F.col("length")).alias("similarity")).distinct()
     )
     same = keys.select(F.col("key").alias("short"), F.col("key").alias("long"), F.lit(1.0).alias("similarity"))
     a = named.select(F.col("company_id").alias("id_1"), F.col("name").alias("name_1"), F.col("key").alias("short"))

@@ -80,6 +80,22 @@ def test_name_matches_equal_comparing_all_pairs(spark):
     assert {tuple(r)[:4]: round(r.similarity, 9) for r in got} == want and len(got) == len(want) > 40
 
 
+def test_letters_tell_names_with_the_same_ending_apart(spark):
+    rng, tail = random.Random(5), " electronics corporation"
+    pairs = [("quibbyx" + tail, "hadfams" + tail)]
+    for _ in range(200):
+        a = b = "".join(rng.choices("abcdé ", k=rng.randrange(1, 25)))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(b) + 1)
+            b = b[:at] + rng.choice(["", "a", "z"]) + b[at + rng.randrange(2):]
+        pairs.append((a, b))
+    bits = {r.n: (r.bits_0 % 2**64, r.bits_1 % 2**64) for r in spark.createDataFrame([(n,) for p in pairs for n in p], "n string").select("n", *names._letter_bits("n")).collect()}
+    missing = lambda a, b: sum((x & ~y).bit_count() for x, y in zip(bits[a], bits[b]))
+    least = [max(missing(a, b), missing(b, a)) for a, b in pairs]
+    assert least[0] > 3 * len(pairs[0][0]) // 20  # no distance is needed to rule this pair out
+    assert all(n <= distance(a, b) for n, (a, b) in zip(least, pairs))
+
+
 @pytest.mark.parametrize("least", [1, 3])
 def test_class_sets_equal_counting_all_subsets(spark, least):
     rng = random.Random(4)
