@@ -6,7 +6,7 @@ import pytest
 
 from grantlake import jobs
 from grantlake.schemas import RAW_SCHEMAS
-from grantlake.session import shared_root
+from grantlake.session import shared_root, warehouse_root
 
 WRITING_JOBS = [
     "build_synthetic_warehouse",
@@ -62,5 +62,17 @@ def test_tables_go_to_the_shared_folder_without_a_warehouse_setting(spark, raw_t
     assert any("/wh-" in f for f in _folders(shared_root(spark).removeprefix("file:")))
 
 
+def test_a_later_change_of_the_working_directory_changes_nothing(spark, monkeypatch, tmp_path):
+    beside_program = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    system = spark._jvm.System
+    started_in = system.setProperty("user.dir", os.path.dirname(beside_program))
+    try:
+        monkeypatch.chdir(tmp_path)
+        monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+        assert warehouse_root(spark, "/data/raw").startswith(shared_root(spark))
+    finally:
+        system.setProperty("user.dir", started_in)
+
+
 def _folders(top: str) -> list[str]:
     return [d for d, _, _ in os.walk(top)]
